@@ -128,11 +128,12 @@ def scaled_features(pixels):
     Rows may differ in length; each is converted on its own slice."""
     import numpy as np
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     n = len(pixels)
     if n == 0:
         return pa.array([], type=pa.list_(pa.float64()))
-    lengths = pa.compute.binary_length(pixels).to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(pixels).to_numpy(zero_copy_only=False)
     if pixels.null_count == 0 and np.all(lengths == lengths[0]):
         return list_array(binary_matrix(pixels).astype(np.float64) / 255.0)
     out = []
@@ -174,3 +175,27 @@ def usable_split_pairs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(content.withColumnRenamed("path", "lab_path").withColumnRenamed("content", "labels"), "lab_path")
     )
     return pairs, quarantine
+
+
+def split_records(files: DataFrame, plan: DataFrame) -> DataFrame:
+    """Decode chosen folder splits. ``plan`` rows name (folder, split,
+    img_path, lab_path, n, height, width) of files already validated."""
+    content = _content(files)
+    pairs = (
+        plan.join(content.withColumnRenamed("path", "img_path").withColumnRenamed("content", "images"), "img_path")
+        .join(content.withColumnRenamed("path", "lab_path").withColumnRenamed("content", "labels"), "lab_path")
+    )
+    return decode_split_pairs(pairs)
+
+
+def test_split_plan(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """Plan rows for the t10k pair of every folder in ``folders`` (column
+    ``folder``), with counts and image size from the headers."""
+    headers = idx.idx_headers(files).select("path", "n", "height", "width")
+    f = folders.select("folder").distinct().select(
+        "folder",
+        F.lit("test").alias("split"),
+        F.concat(F.col("folder"), F.lit("/" + idx.TEST_IMAGES)).alias("img_path"),
+        F.concat(F.col("folder"), F.lit("/" + idx.TEST_LABELS)).alias("lab_path"),
+    )
+    return f.join(headers.withColumnRenamed("path", "img_path"), "img_path")
