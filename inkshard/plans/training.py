@@ -304,7 +304,8 @@ def fit(
     """Train every run for ``rounds`` rounds (from ``start_round``).
 
     ``train`` and ``test`` carry ``run``, ``label`` and ``pixels`` or
-    ``features``; ``train`` also a dense ``sample_id`` per run. ``initial`` maps
+    ``features``; ``train`` also a dense ``sample_id`` per run. Without a
+    ``test`` table no evaluation runs and metrics are null. ``initial`` maps
     runs to starting weights (default: each spec's ``init`` or the seeded
     initialisation). ``on_round(r, weights, metrics)`` is called after each
     completed round, for example to record progress.
@@ -322,11 +323,13 @@ def fit(
     layers = {s.run: list(s.layers) for s in specs}
     sharded, info = shard_samples(train, specs)
     sharded = sharded.persist(StorageLevel.MEMORY_AND_DISK)
-    test_rows = test.select("run", "label", "features" if "features" in test.columns else "pixels")
-    test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    test_rows = None
+    if test is not None:
+        test_rows = test.select("run", "label", "features" if "features" in test.columns else "pixels")
+        test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
     history = []
     try:
-        if report_start:
+        if report_start and test_rows is not None:
             metrics = evaluate_params(test_rows, models, layers)
             for run, (n, loss, acc) in metrics.items():
                 history.append((run, start_round - 1, loss, acc))
@@ -336,14 +339,18 @@ def fit(
                 models = {**models, **average(results)}
             finally:
                 release(broadcasts)
-            metrics = evaluate_params(test_rows, models, layers)
+            if test_rows is not None:
+                metrics = evaluate_params(test_rows, models, layers)
+            else:
+                metrics = {run: (0, None, None) for run in models}
             for run, (n, loss, acc) in metrics.items():
                 history.append((run, r, loss, acc))
             if on_round is not None:
                 on_round(r, models, metrics)
     finally:
         sharded.unpersist()
-        test_rows.unpersist()
+        if test_rows is not None:
+            test_rows.unpersist()
     return FitResult(params=models, history=history, info=info)
 
 
