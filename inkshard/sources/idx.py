@@ -25,6 +25,8 @@ from inkshard.functions.columns import (
     folder_of,
 )
 
+# Largest 32-bit signed value; larger header words cannot be image sides.
+INT_MAX = 2**31 - 1
 # Records per Arrow batch when decoding; bounds task memory for large files.
 DECODE_BATCH = 8192
 
@@ -64,7 +66,10 @@ def header_status(kind, readable, actual_len, length, magic, n, height, width) -
     images = kind == "images"
     need = F.when(images, F.lit(IMAGES_HEADER)).otherwise(F.lit(LABELS_HEADER))
     want_magic = F.when(images, F.lit(IMAGES_MAGIC)).otherwise(F.lit(LABELS_MAGIC))
-    expected = F.when(images, IMAGES_HEADER + n * height * width).otherwise(LABELS_HEADER + n)
+    # Decimal arithmetic: a corrupt header can claim sizes whose product
+    # overflows a long, which ANSI mode would turn into an error.
+    wide = n.cast("decimal(38,0)")
+    expected = F.when(images, IMAGES_HEADER + wide * height * width).otherwise(LABELS_HEADER + wide)
     return (
         F.when(~readable, F.lit("unreadable"))
         .when(kind == "other", F.lit("not_idx"))
@@ -103,8 +108,8 @@ def file_facts(files: DataFrame) -> DataFrame:
         "actual_len", "label_max",
         F.when(is_idx, F.col("w0")).alias("magic"),
         F.when(is_idx, F.col("w1")).alias("n"),
-        F.when(images, F.col("w2")).cast("int").alias("height"),
-        F.when(images, F.col("w3")).cast("int").alias("width"),
+        F.when(images & (F.col("w2") <= INT_MAX), F.col("w2")).cast("int").alias("height"),
+        F.when(images & (F.col("w3") <= INT_MAX), F.col("w3")).cast("int").alias("width"),
     ).withColumn(
         "status",
         header_status(
