@@ -64,8 +64,20 @@ def check_folder(files: DataFrame, folder: str, copies: int = 1) -> dict:
     if copies < 1:
         raise InvalidInput(f"copies must be at least 1, got {copies}")
     paths = folder_paths(folder, copies)
-    headers = idx.idx_headers(files).where(F.col("path").isin(list(paths.values())))
-    found = {r["path"]: r for r in headers.collect()}
+    return check_header_rows(header_rows(files, list(paths.values())), folder, copies)
+
+
+def header_rows(files: DataFrame, paths: list[str]) -> dict:
+    """Header facts of the named files, by path. The path filter reaches the
+    scan, so only these files' bytes are read; one small row per file returns."""
+    headers = idx.idx_headers(files.where(F.col("path").isin(paths)))
+    return {r["path"]: r for r in headers.collect()}
+
+
+def check_header_rows(found: dict, folder: str, copies: int = 1) -> dict:
+    """Validate a folder's four files given their header rows; raises
+    ``InvalidInput`` naming the first bad file."""
+    paths = folder_paths(folder, copies)
     facts = {}
     for role, path in paths.items():
         kind = "images" if role.endswith("images") else "labels"

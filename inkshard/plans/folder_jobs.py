@@ -20,23 +20,39 @@ from inkshard.operators import datasets, files as file_ops, models as model_ops
 from inkshard.plans import training
 from inkshard.plans.training import RunSpec
 from inkshard.session import filesystem, job_dir, read_table
+from inkshard.sources import idx
 
 HIDDEN = (50, 10)
 
 
-def pick_folder(files: DataFrame, min_train: int = 8) -> str:
+def pick_folder(files: DataFrame, min_train: int = 8, batch: int = 32) -> str:
     """First folder, in name order, whose train and test splits are both usable
-    and whose training set has at least ``min_train`` records."""
-    row = (
-        file_ops.ready_folders(files)
-        .where((F.col("n_train") >= min_train) & (F.col("n_test") >= 1))
-        .orderBy("folder")
-        .select("folder")
-        .first()
-    )
-    if row is None:
-        raise datasets.InvalidInput("no landing folder is ready for training")
-    return row["folder"]
+    and whose training set has at least ``min_train`` records.
+
+    Candidates (folders holding the four standard file names) come from a scan
+    of the path column alone; they are then validated a batch at a time with a
+    path filter pushed into the scan, so only candidate files' bytes are read."""
+    from inkshard.functions.columns import file_name, folder_of
+
+    names = [idx.TRAIN_IMAGES, idx.TRAIN_LABELS, idx.TEST_IMAGES, idx.TEST_LABELS]
+    candidates = [
+        r["folder"] for r in
+        files.select(folder_of("path").alias("folder"), file_name("path").alias("name"))
+        .where(F.col("name").isin(*names)).groupBy("folder")
+        .agg(F.count_distinct("name").alias("k")).where(F.col("k") == 4).select("folder").collect()
+    ]
+    candidates.sort()
+    for lo in range(0, len(candidates), batch):
+        chunk = candidates[lo:lo + batch]
+        found = datasets.header_rows(files, [f"{f}/{n}" for f in chunk for n in names])
+        for folder in chunk:
+            try:
+                facts = datasets.check_header_rows(found, folder)["facts"]
+            except datasets.InvalidInput:
+                continue
+            if facts["train_images"]["n"] >= min_train and facts["test_images"]["n"] >= 1:
+                return folder
+    raise datasets.InvalidInput("no landing folder is ready for training")
 
 
 def _folder_data(files: DataFrame, folder: str, copies: int):
@@ -47,6 +63,11 @@ def _folder_data(files: DataFrame, folder: str, copies: int):
     return records, layers, checked
 
 
+def _n_train(checked: dict) -> int:
+    """Training records of a checked folder, from its header."""
+    return int(checked["facts"]["train_images"]["n"])
+
+
 def _tagged(records: DataFrame, split: str, runs: list[int]) -> DataFrame:
     rows = records.where(F.col("split") == split).select("sample_id", "label", "pixels")
     if len(runs) == 1:
@@ -86,10 +107,11 @@ def train_digit_classifier(
     The history and the final model are stored under ``out_dir``."""
     files = read_table(spark, root, "idx_files")
     folder = folder or pick_folder(files)
-    records, layers, _ = _folder_data(files, folder, copies)
+    records, layers, checked = _folder_data(files, folder, copies)
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size,
                    meta={"folder": folder, "copies": copies})
-    result = training.fit(_tagged(records, "train", [0]), _tagged(records, "test", [0]), [spec], rounds=rounds)
+    result = training.fit(_tagged(records, "train", [0]), _tagged(records, "test", [0]), [spec], rounds=rounds,
+                          counts={0: _n_train(checked)})
     out_dir = out_dir or job_dir(spark, "train_digit_classifier", fresh=True)
     history_path, _ = training.write_outputs(spark, result, [spec], out_dir)
     return _history_df(spark, history_path)

@@ -93,14 +93,17 @@ def _check_broadcast(models: dict) -> None:
         )
 
 
-def shard_samples(train: DataFrame, specs: list[RunSpec]) -> tuple[DataFrame, dict]:
+def shard_samples(train: DataFrame, specs: list[RunSpec], counts: dict | None = None) -> tuple[DataFrame, dict]:
     """Tag rows (``run``, dense ``sample_id`` 0..N-1) with their shard and a
     global task number, and place task t in partition t.
 
+    ``counts`` gives N per run when it is already known (for IDX input, from
+    the header, as the trainer sizes its shards); otherwise it is counted.
     Returns the sharded rows and per run: N, q and the first task number.
     """
     spark = train.sparkSession
-    counts = {r["run"]: r["count"] for r in train.groupBy("run").count().collect()}
+    if counts is None or any(s.run not in counts for s in specs):
+        counts = {r["run"]: r["count"] for r in train.groupBy("run").count().collect()}
     info, base = {}, 0
     for spec in specs:
         n = int(counts.get(spec.run, 0))
@@ -300,6 +303,7 @@ def fit(
     initial: dict | None = None,
     on_round: Callable[[int, dict, dict], None] | None = None,
     report_start: bool = False,
+    counts: dict | None = None,
 ) -> FitResult:
     """Train every run for ``rounds`` rounds (from ``start_round``).
 
@@ -321,7 +325,7 @@ def fit(
         if models[s.run].size != mlp.num_params(s.layers):
             raise TrainingError(f"run {s.run}: weights do not match layers {s.layers}")
     layers = {s.run: list(s.layers) for s in specs}
-    sharded, info = shard_samples(train, specs)
+    sharded, info = shard_samples(train, specs, counts)
     sharded = sharded.persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = None
     if test is not None:
