@@ -154,3 +154,31 @@ def check_layers(model: dict, first_layer: int, hidden=(50, 10)) -> None:
         raise ModelError(f"model {model['model_id']} has layers {model['layers']}, expected {want}")
     if model["params"].size != mlp.num_params(want):
         raise ModelError(f"model {model['model_id']} has the wrong number of weights")
+
+
+def init_params(spark, layers: list[int], seed: int = 42):
+    """The seeded starting model as a one-row model table (layers, params):
+    kernel entry (i, j) of layer l is (2*H(seed,'w',l,i,j)/2**32 - 1) *
+    sqrt(6/(in+out)), biases are 0. Entries are computed by Spark from
+    ``spark.range`` and gathered once in index order (the row is as large as
+    the network, not the data)."""
+    from inkshard.functions.columns import portable_hash
+
+    parts, offset = [], 0
+    for l, (a, b) in enumerate(zip(layers[:-1], layers[1:]), start=1):
+        limit = float(np.sqrt(6.0 / (a + b)))
+        i = (F.col("id") / F.lit(b)).cast("long")
+        j = F.col("id") % F.lit(b)
+        w = (F.lit(2.0) * portable_hash(seed, "w", l, i, j) / F.lit(2.0**32) - F.lit(1.0)) * F.lit(limit)
+        parts.append(spark.range(a * b).select((F.col("id") + F.lit(offset)).alias("k"), w.alias("w")))
+        offset += a * b
+        parts.append(spark.range(b).select((F.col("id") + F.lit(offset)).alias("k"), F.lit(0.0).alias("w")))
+        offset += b
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    gathered = values.agg(F.sort_array(F.collect_list(F.struct("k", "w"))).alias("kw"))
+    return gathered.select(
+        F.array(*[F.lit(int(x)) for x in layers]).alias("layers"),
+        F.transform("kw", lambda s: s["w"]).alias("params"),
+    )

@@ -144,3 +144,39 @@ def test_parts_concatenate_to_single_file(spark):
 def test_read_range_rejects_reversed_bounds(spark):
     with pytest.raises(ValueError):
         idx_jobs.read_idx_image_range(spark, "/nonexistent", "/x", 3, 1)
+
+
+def test_file_source_reads_ranges_in_parallel(spark):
+    from inkshard.sources import idx_files
+
+    idx_files.register(spark)
+    folder = tempfile.mkdtemp(prefix="inkshard-files-")
+    n = 50
+    images = idx_writer.header("images", n, 2, 3) + bytes((i * 7 + k) % 256 for i in range(n) for k in range(6))
+    labels = idx_writer.header("labels", n) + bytes(i % 10 for i in range(n))
+    open(os.path.join(folder, "train-images-idx3-ubyte"), "wb").write(images)
+    open(os.path.join(folder, "train-labels-idx1-ubyte"), "wb").write(labels)
+    df = (spark.read.format("idx").option("path", os.path.join(folder, "train-images-idx3-ubyte"))
+          .option("records_per_partition", 7).load())
+    assert df.rdd.getNumPartitions() == 8
+    rows = df.orderBy("sample_id").collect()
+    assert [r["sample_id"] for r in rows] == list(range(n))
+    assert all(bytes(r["pixels"]) == images[16 + 6 * r["sample_id"]:22 + 6 * r["sample_id"]] for r in rows)
+    part = (spark.read.format("idx").option("path", os.path.join(folder, "train-images-idx3-ubyte"))
+            .option("start", 10).option("end", 13).load().collect())
+    assert sorted(r["sample_id"] for r in part) == [10, 11, 12]
+    labs = spark.read.format("idx").option("kind", "labels").option("path", os.path.join(folder, "*-idx1-ubyte")).load()
+    assert sorted((r["sample_id"], r["label"]) for r in labs.collect()) == [(i, i % 10) for i in range(n)]
+    heads = spark.read.format("idx").option("mode", "headers").option("path", os.path.join(folder, "*ubyte")).load()
+    assert sorted((r["magic"], r["n"], r["height"]) for r in heads.collect()) == [(2049, n, None), (2051, n, 2)]
+
+
+def test_file_source_names_a_bad_file(spark):
+    from inkshard.sources import idx_files
+
+    idx_files.register(spark)
+    folder = tempfile.mkdtemp(prefix="inkshard-files-")
+    path = os.path.join(folder, "broken-idx3-ubyte")
+    open(path, "wb").write(idx_writer.header("images", 5, 2, 2) + b"\x00" * 3)
+    with pytest.raises(Exception, match="broken-idx3-ubyte"):
+        spark.read.format("idx").option("path", path).load().collect()

@@ -76,3 +76,11 @@ def test_init_layout_and_zero_biases():
     limit = np.sqrt(6 / 5)
     first = (2 * mlp.hashed_value("42:w:1:0:0") / 2**32 - 1) * limit
     assert abs(wb[0][0][0, 0] - first) < 1e-15
+
+
+def test_spark_initialisation_equals_numpy(spark):
+    from inkshard.operators.models import init_params
+
+    row = init_params(spark, [6, 5, 3], 42).first()
+    assert row["layers"] == [6, 5, 3]
+    np.testing.assert_array_equal(np.asarray(row["params"]), mlp.init_params([6, 5, 3], 42))
