@@ -106,18 +106,24 @@ def embeddings_to_idx(spark: SparkSession, root: str, out_dir: str | None = None
     """Quantise embedding vectors to 8x8 grey images (v*256 + 128, clamped to
     0..255) and write train (first 80% of ids) and test IDX file pairs under
     the standard names in one folder."""
+    from inkshard.operators.ranking import dense_index
+
     emb = read_table(spark, root, "embeddings")
     n = emb.count()
     px = F.transform("embedding", lambda v: F.least(F.lit(255), F.greatest(F.lit(0), F.floor(v.cast("double") * 256 + 128))))
     packed = F.unhex(F.concat_ws("", F.transform(px, lambda b: F.lpad(F.hex(b), 2, "0"))))
     is_train = F.col("vec_id") < F.lit(0.8) * F.lit(n)
-    n_train = emb.agg(F.sum(is_train.cast("long")).alias("t")).first()["t"] or 0
-    recs = emb.select(
-        F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("group"),
-        F.when(is_train, F.col("vec_id")).otherwise(F.col("vec_id") - F.lit(n_train)).alias("sample_id"),
+    # A record needs a full 64-value vector and a label that fits the label
+    # byte range 0-9; other rows are skipped, keeping vec_id order.
+    usable = emb.where(
+        (F.size("embedding") == 64) & ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v))
+        & F.col("label").between(0, 9)
+    ).select(
+        F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("group"), "vec_id",
         F.lit(8).alias("height"), F.lit(8).alias("width"),
         packed.alias("pixels"), F.col("label").cast("int").alias("label"),
     )
+    recs = dense_index(usable, ["group"], "vec_id").drop("vec_id")
     sizes = {k[0]: v for k, v in _check_one_size(recs, ["group"]).items()}
     out_dir = out_dir or job_dir(spark, "embeddings_to_idx", fresh=True)
 

@@ -38,19 +38,27 @@ def train_on_captures(spark: SparkSession, root: str, dataset: str = "postal-for
 
 def embedding_samples(embeddings: DataFrame) -> DataFrame:
     """Stand-in samples: features = the embedding as doubles, label = index of
-    the largest of its first ten values (first on ties), the first 80% of ids
-    for training and the rest, rebased to 0, for testing."""
+    the largest of its first ten values (first on ties), ids below 0.8*N for
+    training and the rest for testing. Rows without a full vector cannot be
+    samples and are skipped; sample ids are dense ranks by vec_id within each
+    split, which equal vec_id (train) and vec_id - n_train (test) when none is
+    skipped."""
+    from inkshard.operators.ranking import dense_index
+
     n = embeddings.count()
     is_train = F.col("vec_id") < F.lit(0.8) * F.lit(n)
-    n_train = embeddings.agg(F.sum(is_train.cast("long")).alias("t")).first()["t"] or 0
     feats = F.col("embedding").cast("array<double>")
     head = F.slice(feats, 1, 10)
-    return embeddings.select(
+    usable = embeddings.where(
+        F.col("embedding").isNotNull() & (F.size("embedding") >= 10)
+        & ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v))
+    ).select(
         F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split"),
-        F.when(is_train, F.col("vec_id")).otherwise(F.col("vec_id") - F.lit(n_train)).alias("sample_id"),
+        "vec_id",
         (F.array_position(head, F.array_max(head)) - 1).cast("int").alias("label"),
         feats.alias("features"),
     )
+    return dense_index(usable, ["split"], "vec_id").select("split", "sample_id", "label", "features")
 
 
 def train_on_embeddings(spark: SparkSession, root: str, shards: int = 4, rounds: int = 10, seed: int = 42,
