@@ -255,3 +255,25 @@ def duplicate_pixel_groups(images: DataFrame) -> DataFrame:
     return agg.where(F.col("members") >= 2).select(
         "pixels_md5", "height", "width", "members", "datasets", blank.alias("blank")
     )
+
+
+def label_noise_candidates(images: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled clean captures whose current label disagrees with the most
+    common label among byte-identical clean captures of the same size.
+
+    Identical images should carry one digit, so a minority label inside a
+    content group marks a likely labelling error. Label counts are aggregated
+    per (content, label) first, so a frequent content (such as a blank image)
+    never gathers its rows in one task. Ties for the most common label go to
+    the smaller digit. Groups need at least two labelled members."""
+    pairs = pair_images_labels(images, labels).withColumn("_h", F.sha2("pixels", 256))
+    content = ["height", "width", "_h"]
+    per_label = pairs.groupBy(*content, "label").agg(F.count("*").alias("votes"))
+    majority = per_label.groupBy(*content).agg(
+        F.max_by("label", F.struct("votes", -F.col("label"))).alias("majority_label"),
+        F.max("votes").alias("majority_votes"),
+        F.sum("votes").alias("members"),
+    ).where(F.col("members") >= 2)
+    return pairs.join(majority, content).where(F.col("label") != F.col("majority_label")).select(
+        *KEY, "image_id", "label", "majority_label", "majority_votes", "members"
+    )

@@ -152,6 +152,11 @@ def orphan_labels(spark: SparkSession, root: str) -> DataFrame:
     return captures.orphan_labels(_images(spark, root), _labels(spark, root))
 
 
+def label_noise_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Captures whose label disagrees with the majority of identical images."""
+    return captures.label_noise_candidates(_images(spark, root), _labels(spark, root))
+
+
 def train_test_overlap(spark: SparkSession, root: str) -> DataFrame:
     return captures.train_test_overlap(_images(spark, root))
 
