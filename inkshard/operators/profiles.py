@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inkshard.functions.arrays import binary_matrix
 from inkshard.operators import captures
 from inkshard.operators.ranking import dense_index, nearest_rank_quantiles
 
@@ -25,24 +26,29 @@ PIXEL_MOMENTS = T.StructType([
 @F.arrow_udf(PIXEL_MOMENTS)
 def pixel_moments(pixels: pa.Array) -> pa.Array:
     """Exact integer moments of each image's bytes: count, sum, sum of squares
-    and number of zero bytes."""
-    n, total, squares, zeros = [], [], [], []
-    for v in pixels:
-        b = v.as_buffer()
-        if b is None:
-            n.append(None)
-            total.append(None)
-            squares.append(None)
-            zeros.append(None)
-            continue
-        a = np.frombuffer(b, dtype=np.uint8).astype(np.int64)
-        n.append(int(a.size))
-        total.append(int(a.sum()))
-        squares.append(int((a * a).sum()))
-        zeros.append(int((a == 0).sum()))
+    and number of zero bytes. Rows of equal length are handled as one matrix
+    per batch, so the work is vectorised over images."""
+    import pyarrow.compute as pc
+
+    rows = len(pixels)
+    n = np.zeros(rows, dtype=np.int64)
+    total = np.zeros(rows, dtype=np.int64)
+    squares = np.zeros(rows, dtype=np.int64)
+    zeros = np.zeros(rows, dtype=np.int64)
+    valid = ~pixels.is_null().to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.binary_length(pixels), 0).to_numpy(zero_copy_only=False)
+    for size in np.unique(lengths[valid]):
+        idx = np.flatnonzero(valid & (lengths == size))
+        m = binary_matrix(pixels.take(pa.array(idx)), int(size)).astype(np.int64)
+        n[idx] = size
+        total[idx] = m.sum(axis=1)
+        squares[idx] = (m * m).sum(axis=1)
+        zeros[idx] = (m == 0).sum(axis=1)
+    mask = pa.array(~valid)
     return pa.StructArray.from_arrays(
-        [pa.array(n, pa.int64()), pa.array(total, pa.int64()), pa.array(squares, pa.int64()), pa.array(zeros, pa.int64())],
-        names=["n", "total", "squares", "zeros"],
+        [pa.array(n, mask=~valid), pa.array(total, mask=~valid), pa.array(squares, mask=~valid),
+         pa.array(zeros, mask=~valid)],
+        names=["n", "total", "squares", "zeros"], mask=mask,
     )
 
 
