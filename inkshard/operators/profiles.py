@@ -194,6 +194,6 @@ def approx_writer_heavy_hitters(images: DataFrame, min_share: float = 0.01) -> D
     per_writer = caps.where(F.col("writer_id").isNotNull()).groupBy("dataset", "writer_id").agg(
         F.count("*").alias("estimated_n")
     )
-    return per_writer.join(F.broadcast(totals), "dataset").where(
+    return per_writer.join(totals, "dataset").where(
         F.col("estimated_n") >= F.lit(min_share) * F.col("n_total")
     ).select("dataset", "writer_id", "estimated_n", "n_total")

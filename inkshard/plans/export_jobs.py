@@ -42,19 +42,25 @@ def _check_one_size(records: DataFrame, groups: list[str]) -> dict:
 
 def _single_files(spark, records: DataFrame, sizes: dict, out_dir: str, target_of) -> list[tuple]:
     """Write each group's records as one images and one labels file through
-    parallel part files; returns (group, kind, n, length, md5, target) rows."""
+    parallel part files; returns (group, kind, n, length, md5, target) rows.
+
+    The ordered part list of each output file is gathered by Spark (at most
+    2**32 / RECORDS_PER_PART entries, since an IDX count is 32-bit) and each
+    file is assembled by its own task."""
     parts, staging = idx_writer.write_parts(records, out_dir, complete=False)
-    listing: dict = {}
-    for r in parts.select("group", "kind", "first_id", "file").collect():
-        listing.setdefault((r["group"], r["kind"]), []).append((r["first_id"], r["file"]))
-    plan, meta = [], {}
-    for group, (n, h, w) in sizes.items():
-        for kind in ("images", "labels"):
-            target = target_of(group, kind)
-            srcs = [f for _, f in sorted(listing.get((group, kind), []))]
-            plan.append((target, idx_writer.header(kind, n, h, w), srcs))
-            meta[target] = (group, kind, n)
-    done = idx_writer.concat_files(spark, plan).collect() if plan else []
+    heads = spark.createDataFrame(
+        [(group, kind, target_of(group, kind), idx_writer.header(kind, n, h, w), n)
+         for group, (n, h, w) in sizes.items() for kind in ("images", "labels")],
+        "group string, kind string, target string, head binary, n long",
+    )
+    ordered = parts.groupBy("group", "kind").agg(
+        F.sort_array(F.collect_list(F.struct("first_id", "file"))).alias("p")
+    ).select("group", "kind", F.transform("p", lambda x: x["file"]).alias("sources"))
+    plan = heads.join(ordered, ["group", "kind"], "left").select(
+        "group", "kind", "n", "target", "head", F.coalesce("sources", F.array().cast("array<string>")).alias("sources")
+    )
+    meta = {r["target"]: (r["group"], r["kind"], r["n"]) for r in heads.select("target", "group", "kind", "n").collect()}
+    done = idx_writer.concat_plan(plan.select("target", "head", "sources"), len(meta)).collect()
     idx_writer.remove_staging(staging)
     return [(*meta[r["target"]], r["length"], r["content_md5"], r["target"]) for r in done]
 

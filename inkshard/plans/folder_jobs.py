@@ -35,15 +35,18 @@ def pick_folder(files: DataFrame, min_train: int = 8, batch: int = 32) -> str:
     from inkshard.functions.columns import file_name, folder_of
 
     names = [idx.TRAIN_IMAGES, idx.TRAIN_LABELS, idx.TEST_IMAGES, idx.TEST_LABELS]
-    candidates = [
-        r["folder"] for r in
+    candidates = (
         files.select(folder_of("path").alias("folder"), file_name("path").alias("name"))
         .where(F.col("name").isin(*names)).groupBy("folder")
-        .agg(F.count_distinct("name").alias("k")).where(F.col("k") == 4).select("folder").collect()
-    ]
-    candidates.sort()
-    for lo in range(0, len(candidates), batch):
-        chunk = candidates[lo:lo + batch]
+        .agg(F.count_distinct("name").alias("k")).where(F.col("k") == 4).select("folder")
+    )
+    last = None
+    while True:
+        page = candidates if last is None else candidates.where(F.col("folder") > F.lit(last))
+        chunk = [r["folder"] for r in page.orderBy("folder").limit(batch).collect()]
+        if not chunk:
+            break
+        last = chunk[-1]
         found = datasets.header_rows(files, [f"{f}/{n}" for f in chunk for n in names])
         for folder in chunk:
             try:

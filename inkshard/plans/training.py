@@ -116,6 +116,8 @@ def shard_samples(train: DataFrame, specs: list[RunSpec], counts: dict | None =
         base += spec.shards
     if len(specs) > MAX_BROADCAST_RUNS:
         raise TrainingError("too many runs for one training job")
+    # One small row per run, built from the specs held on the driver, so its
+    # size is known before it is broadcast.
     cfg = spark.createDataFrame(
         [(s.run, info[s.run]["q"], s.shards, info[s.run]["base"], s.seed, s.remainder == "last") for s in specs],
         "run long, q long, shards int, base int, seed int, keep_rest boolean",

@@ -176,6 +176,12 @@ def concat_files(spark: SparkSession, plan: list[tuple[str, bytes, list[str]]])
     return df.repartition(max(1, len(plan))).mapInArrow(_concat_writer, CONCAT_RESULT)
 
 
+def concat_plan(plan: DataFrame, targets: int) -> DataFrame:
+    """Assemble files from a plan table of (target, head, sources), one task
+    per target."""
+    return plan.repartition(max(1, targets), "target").mapInArrow(_concat_writer, CONCAT_RESULT)
+
+
 def publish(staging: str, final: str) -> None:
     """Move a completed staging folder to its final name, which must not exist
     yet, so readers see either no parts or all of them."""
