@@ -127,11 +127,20 @@ def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict
         "folder string, split string, img_path string, lab_path string, n long, height int, width int",
     )
     content = _content(files.where(F.col("path").isin(list(paths.values()))))
-    pairs = (
-        plan.join(content.withColumnRenamed("path", "img_path").withColumnRenamed("content", "images"), "img_path")
-        .join(content.withColumnRenamed("path", "lab_path").withColumnRenamed("content", "labels"), "lab_path")
-    )
-    return decode_split_pairs(pairs)
+    return decode_split_pairs(_attach_content(plan, content, broadcast_plan=True))
+
+
+def _attach_content(plan: DataFrame, content: DataFrame, broadcast_plan: bool) -> DataFrame:
+    """Join image and label file bytes to plan rows (img_path, lab_path, ...).
+    A plan built on the driver is broadcast, so file bytes never are."""
+    def side(df):
+        return F.broadcast(df) if broadcast_plan else df
+
+    with_images = content.withColumnRenamed("path", "img_path").withColumnRenamed("content", "images").join(
+        side(plan), "img_path")
+    labels = content.withColumnRenamed("path", "lab_path").withColumnRenamed("content", "labels").join(
+        side(plan.select("lab_path")), "lab_path")
+    return with_images.join(labels, "lab_path")
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
@@ -181,23 +190,13 @@ def usable_split_pairs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("img.path").alias("img_path"), F.col("lab.path").alias("lab_path"),
         F.col("img.n").alias("n"), F.col("img.height").alias("height"), F.col("img.width").alias("width"),
     )
-    content = _content(files)
-    pairs = (
-        usable.join(content.withColumnRenamed("path", "img_path").withColumnRenamed("content", "images"), "img_path")
-        .join(content.withColumnRenamed("path", "lab_path").withColumnRenamed("content", "labels"), "lab_path")
-    )
-    return pairs, quarantine
+    return _attach_content(usable, _content(files), broadcast_plan=False), quarantine
 
 
 def split_records(files: DataFrame, plan: DataFrame) -> DataFrame:
     """Decode chosen folder splits. ``plan`` rows name (folder, split,
     img_path, lab_path, n, height, width) of files already validated."""
-    content = _content(files)
-    pairs = (
-        plan.join(content.withColumnRenamed("path", "img_path").withColumnRenamed("content", "images"), "img_path")
-        .join(content.withColumnRenamed("path", "lab_path").withColumnRenamed("content", "labels"), "lab_path")
-    )
-    return decode_split_pairs(pairs)
+    return decode_split_pairs(_attach_content(plan, _content(files), broadcast_plan=False))
 
 
 def test_split_plan(files: DataFrame, folders: DataFrame) -> DataFrame:

@@ -125,8 +125,16 @@ def shard_samples(train: DataFrame, specs: list[RunSpec], counts: dict | None =
     shard = F.least(F.floor(F.col("sample_id") / F.col("q")), (F.col("shards") - 1).cast("long")).cast("int")
     keep = F.col("keep_rest") | (F.col("sample_id") < F.col("q") * F.col("shards"))
     x_col = "features" if "features" in train.columns else "pixels"
+    if len(specs) == 1:
+        # A single run needs no join: its settings become literal columns.
+        only = cfg.first()
+        tagged = train.where(F.col("run") == F.lit(only["run"])).select(
+            "*", *[F.lit(only[c]).alias(c) for c in ("q", "shards", "base", "seed", "keep_rest")]
+        )
+    else:
+        tagged = train.join(F.broadcast(cfg), "run")
     sharded = (
-        train.join(F.broadcast(cfg), "run")
+        tagged
         .where(keep)
         .select(
             (F.col("base") + shard).alias("task"),
