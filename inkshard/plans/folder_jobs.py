@@ -21,6 +21,7 @@ from inkshard.plans import training
 from inkshard.plans.training import RunSpec
 from inkshard.session import filesystem, job_dir, read_table
 from inkshard.sources import idx
+from inkshard.sources.attempts import first_committed, write_attempt, write_once
 
 HIDDEN = (50, 10)
 
@@ -288,17 +289,17 @@ def resume_training_after_stop(
     start = max(done, default=0) + 1
     initial = None
     if done:
-        row = spark.read.parquet(f"{state}/round={max(done):05d}").first()
+        row = spark.read.parquet(first_committed(f"{state}/round={max(done):05d}")).first()
         initial = {0: np.asarray(row["params"], dtype=np.float64)}
     last = rounds if max_rounds_per_start is None else min(rounds, start - 1 + max_rounds_per_start)
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size)
 
     def record(r, weights, metrics):
         n, loss, acc = metrics[0]
-        spark.createDataFrame(
+        write_once(spark.createDataFrame(
             [(r, loss, acc, [float(v) for v in weights[0]])],
             "round int, loss double, accuracy double, params array<double>",
-        ).coalesce(1).write.mode("overwrite").parquet(f"{state}/round={r:05d}")
+        ).coalesce(1), f"{state}/round={r:05d}")
 
     if start <= last:
         training.fit(
@@ -306,7 +307,7 @@ def resume_training_after_stop(
             rounds=last, start_round=start, initial=initial, on_round=record,
         )
     done = completed_rounds(state, rounds)
-    paths = [f"{state}/round={r:05d}" for r in sorted(done)]
+    paths = [first_committed(f"{state}/round={r:05d}") for r in sorted(done)]
     if not paths:
         return spark.createDataFrame([], "round int, loss double, accuracy double")
     return spark.read.parquet(*paths).select("round", "loss", "accuracy")
@@ -314,13 +315,9 @@ def resume_training_after_stop(
 
 def completed_rounds(state: str, rounds: int) -> list[int]:
     """Rounds 1..k whose records are committed, stopping at the first gap."""
-    fs, base = filesystem(state)
-    from pyarrow import fs as pafs
-
     out = []
     for r in range(1, rounds + 1):
-        info = fs.get_file_info(f"{base}/round={r:05d}/_SUCCESS")
-        if info.type == pafs.FileType.NotFound:
+        if first_committed(f"{state}/round={r:05d}") is None:
             break
         out.append(r)
     return out
@@ -332,9 +329,9 @@ def cache_prepared_samples(
     """Prepared train and test samples of a folder, stored once and reused.
 
     The stored table lives under a key made of the four files' paths, lengths
-    and modification times and the copies k; it is reused only when its commit
-    marker exists, and any change of an input file gives a new key, so a stale
-    table is never read.
+    and modification times and the copies k; it is reused only when a committed
+    attempt exists, and any change of an input file gives a new key, so a stale
+    table is never read and nothing needs to be deleted.
     """
     files = read_table(spark, root, "idx_files")
     folder = folder or pick_folder(files)
@@ -342,12 +339,9 @@ def cache_prepared_samples(
     key = _input_key(checked, {"copies": copies})
     base = cache_dir or job_dir(spark, "prepared")
     path = f"{base}/{key}"
-    fs, local = filesystem(path)
-    from pyarrow import fs as pafs
-
-    if fs.get_file_info(f"{local}/_SUCCESS").type == pafs.FileType.NotFound:
+    stored = first_committed(path)
+    if stored is None:
         records = datasets.folder_records(files, folder, copies, checked)
-        datasets.prepare(records).select(
-            "split", "sample_id", "label", "features", "target"
-        ).write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select("split", "sample_id", "label", "features", "target")
+        prepared = datasets.prepare(records).select("split", "sample_id", "label", "features", "target")
+        stored = write_attempt(prepared, path, partition_by=["split"])
+    return spark.read.parquet(stored).select("split", "sample_id", "label", "features", "target")

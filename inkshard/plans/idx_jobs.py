@@ -29,8 +29,8 @@ def validate_idx_files(spark: SparkSession, root: str, quarantine_dir: str | Non
     """Quarantine report of unusable folder splits. The report is also stored
     for the trainer and ingest jobs."""
     report = file_ops.validate_idx_files(_files(spark, root))
-    path = quarantine_dir or job_dir(spark, "quarantine", "idx_splits")
-    report.write.mode("overwrite").parquet(path)
+    path = quarantine_dir or job_dir(spark, "quarantine", "idx_splits", fresh=True)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -73,13 +73,14 @@ def read_idx_image_range(spark: SparkSession, root: str, path: str | None = None
 def ingest_idx_drops(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store every sample of every usable folder split as labelled image rows,
     and the unusable splits in a quarantine table beside it. Re-running over
-    unchanged files rewrites the same table."""
+    unchanged files gives the same table (in a new folder; nothing is
+    overwritten)."""
     files = _files(spark, root)
     pairs, quarantine = datasets.usable_split_pairs(files)
-    out_dir = out_dir or job_dir(spark, "ingest_idx_drops")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or job_dir(spark, "ingest_idx_drops", fresh=True)
+    quarantine.write.parquet(f"{out_dir}/quarantine")
     samples = datasets.decode_split_pairs(pairs).select(
         "folder", "split", "sample_id", "height", "width", "pixels", "label"
     )
-    samples.write.mode("overwrite").parquet(f"{out_dir}/samples")
+    samples.write.parquet(f"{out_dir}/samples")
     return spark.read.parquet(f"{out_dir}/samples")

@@ -379,10 +379,10 @@ def write_outputs(spark: SparkSession, result: FitResult, specs: list[RunSpec],
     model_path = f"{out_dir}/model"
     spark.createDataFrame(
         [(int(a), int(b), c, d) for a, b, c, d in result.history], HISTORY_SCHEMA
-    ).coalesce(1).write.mode("overwrite").parquet(history_path)
+    ).coalesce(1).write.parquet(history_path)
     spark.createDataFrame(
         [(s.run, list(s.layers), [float(v) for v in result.params[s.run]]) for s in specs], MODEL_SCHEMA
-    ).write.mode("overwrite").parquet(model_path)
+    ).write.parquet(model_path)
     with open_text(f"{out_dir}/settings.json", "w") as fh:
         fh.write(json.dumps([
             {"run": s.run, "layers": s.layers, "shards": s.shards, "seed": s.seed, "lr": s.lr,

@@ -16,8 +16,8 @@ def test_resumed_training_equals_uninterrupted_run(spark, sf001):
     first = folder_jobs.resume_training_after_stop(spark, sf001, rounds=5, state_dir=state, max_rounds_per_start=2)
     assert sorted(r["round"] for r in first.collect()) == [1, 2]
     # A half-written record of round 3 (no commit marker) must be redone.
-    os.makedirs(os.path.join(state, "round=00003"))
-    open(os.path.join(state, "round=00003", "part-0.parquet"), "wb").write(b"partial")
+    os.makedirs(os.path.join(state, "round=00003", "attempt=crashed"))
+    open(os.path.join(state, "round=00003", "attempt=crashed", "part-0.parquet"), "wb").write(b"partial")
     second = folder_jobs.resume_training_after_stop(spark, sf001, rounds=5, state_dir=state, max_rounds_per_start=2)
     assert sorted(r["round"] for r in second.collect()) == [1, 2, 3, 4]
     final = folder_jobs.resume_training_after_stop(spark, sf001, rounds=5, state_dir=state)
@@ -29,11 +29,12 @@ def test_prepared_samples_are_reused(spark, sf001):
     cache = tempfile.mkdtemp(prefix="inkshard-cache-")
     built = rows_of(folder_jobs.cache_prepared_samples(spark, sf001, cache_dir=cache).collect())
     (entry,) = [d for d in os.listdir(cache)]
-    marker = os.path.join(cache, entry, "_SUCCESS")
+    (attempt,) = os.listdir(os.path.join(cache, entry))
+    marker = os.path.join(cache, entry, attempt, "_SUCCESS")
     stamp = os.stat(marker).st_mtime_ns
     reused = rows_of(folder_jobs.cache_prepared_samples(spark, sf001, cache_dir=cache).collect())
     assert reused == built and os.stat(marker).st_mtime_ns == stamp
-    assert os.listdir(cache) == [entry]
+    assert os.listdir(cache) == [entry] and os.listdir(os.path.join(cache, entry)) == [attempt]
 
 
 def test_unusable_folder_is_refused(spark, sf001):
