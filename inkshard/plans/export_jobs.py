@@ -60,7 +60,7 @@ def _single_files(spark, records: DataFrame, sizes: dict, out_dir: str, target_o
         "group", "kind", "n", "target", "head", F.coalesce("sources", F.array().cast("array<string>")).alias("sources")
     )
     meta = {r["target"]: (r["group"], r["kind"], r["n"]) for r in heads.select("target", "group", "kind", "n").collect()}
-    done = idx_writer.concat_plan(plan.select("target", "head", "sources"), len(meta)).collect()
+    done = idx_writer.concat_plan(plan.select("target", "head", "sources"), list(meta)).collect()
     idx_writer.remove_staging(staging)
     return [(*meta[r["target"]], r["length"], r["content_md5"], r["target"]) for r in done]
 
@@ -148,8 +148,8 @@ def enlarge_idx_dataset(spark: SparkSession, root: str, folder: str | None = Non
                         out_root: str | None = None) -> DataFrame:
     """Repeat a folder's training images and labels ``copies`` times into new
     IDX files named with the '-k' suffix (record j is input record j mod n).
-    Each output file is written by one streaming task; an earlier output for
-    the same k is replaced."""
+    Each output file is written by one streaming task into a fresh landing
+    folder per run; existing files are never written over."""
     if copies < 0:
         raise ValueError("copies must not be negative")
     files = read_table(spark, root, "idx_files")
@@ -171,7 +171,7 @@ def enlarge_idx_dataset(spark: SparkSession, root: str, folder: str | None = Non
     for kind, row in facts.items():
         if int(row["n"]) * copies >= 2**32:
             raise datasets.InvalidInput(f"{paths['train_' + kind]}: {copies} copies overflow the 32-bit count")
-    out_root = out_root or job_dir(spark, "landing")
+    out_root = out_root or job_dir(spark, "landing", fresh=True)
     img, lab = facts["images"], facts["labels"]
     plan = [
         (paths["train_images"], f"{out_root}{folder}/{idx.TRAIN_IMAGES}-{copies}", 16,
@@ -187,6 +187,7 @@ def enlarge_idx_dataset(spark: SparkSession, root: str, folder: str | None = Non
     content = idx.current_versions(
         files.where(F.col("path").isin(paths["train_images"], paths["train_labels"])).select("path", "modified_at", "content")
     )
+    idx_writer.ensure_absent(p[1] for p in plan)
     src = plan_df.join(content, "path").repartition(2)
     written = {r["target"]: r for r in idx_writer.replicate_files(
         src.select("target", "content", "header_len", "copies", "head")).collect()}

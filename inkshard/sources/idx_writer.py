@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 from inkshard.functions.arrays import binary_matrix
 from inkshard.functions.columns import IMAGES_MAGIC, LABELS_MAGIC
+from pyarrow import fs as pafs
+
 from inkshard.session import filesystem
 
 # Records per part file; bounds the memory of one writing task.
@@ -168,18 +170,29 @@ def _concat_writer(batches):
             ]))
 
 
+def ensure_absent(targets) -> None:
+    """Refuse to write over files that exist before a job starts; output never
+    replaces earlier data."""
+    for target in targets:
+        fs, path = filesystem(target)
+        if fs.get_file_info(path).type != pafs.FileType.NotFound:
+            raise FileExistsError(f"{target} already exists")
+
+
 def concat_files(spark: SparkSession, plan: list[tuple[str, bytes, list[str]]]) -> DataFrame:
     """Assemble files: each plan entry is (target uri, header bytes, source
     files in order). One task per target streams the sources; the result rows
     give each target's length and MD5."""
+    ensure_absent(t for t, _, _ in plan)
     df = spark.createDataFrame(plan, "target string, head binary, sources array<string>")
     return df.repartition(max(1, len(plan))).mapInArrow(_concat_writer, CONCAT_RESULT)
 
 
-def concat_plan(plan: DataFrame, targets: int) -> DataFrame:
+def concat_plan(plan: DataFrame, targets: list[str]) -> DataFrame:
     """Assemble files from a plan table of (target, head, sources), one task
     per target."""
-    return plan.repartition(max(1, targets), "target").mapInArrow(_concat_writer, CONCAT_RESULT)
+    ensure_absent(targets)
+    return plan.repartition(max(1, len(targets)), "target").mapInArrow(_concat_writer, CONCAT_RESULT)
 
 
 def publish(staging: str, final: str) -> None:
