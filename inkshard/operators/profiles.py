@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,18 +182,70 @@ def approx_ink_quantiles(images: DataFrame) -> DataFrame:
     ).select("dataset", F.col("z.q").alias("q"), F.col("z.value").alias("value"), "n")
 
 
-def approx_writer_heavy_hitters(images: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Writers holding at least ``min_share`` of a dataset's clean captures.
+SUMMARY = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("writer_id", T.LongType()),
+    T.StructField("count", T.LongType()),
+])
+
 
-    Counts are pre-aggregated per partition by the hash aggregate before any
-    shuffle, so the dominant writer never concentrates raw rows in one task; the
-    result holds only writers above the threshold, so it is small by
-    construction (at most 1/min_share writers per dataset)."""
+def _trim(counts: dict, k: int) -> dict:
+    """Misra-Gries reduction: keep at most k counters by subtracting the
+    (k+1)-th largest count from all and dropping those that reach zero."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {w: c - cut for w, c in counts.items() if c > cut}
+
+
+def _summaries(k: int):
+    def run(batches):
+        per: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            ds = np.asarray(batch.column("dataset").to_pylist(), dtype=object)
+            ws = batch.column("writer_id").to_numpy()
+            for d in np.unique(ds):
+                values, counts = np.unique(ws[ds == d], return_counts=True)
+                cur = per.setdefault(d, {})
+                for w, c in zip(values.tolist(), counts.tolist()):
+                    cur[w] = cur.get(w, 0) + c
+                per[d] = _trim(cur, k)
+        rows = [(d, w, c) for d, cur in per.items() for w, c in cur.items()]
+        if rows:
+            yield pa.RecordBatch.from_pydict({
+                "dataset": pa.array([r[0] for r in rows], pa.string()),
+                "writer_id": pa.array([r[1] for r in rows], pa.int64()),
+                "count": pa.array([r[2] for r in rows], pa.int64()),
+            })
+
+    return run
+
+
+def approx_writer_heavy_hitters(images: DataFrame, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Writers holding at least ``min_share`` of a dataset's clean captures,
+    from mergeable Misra-Gries summaries.
+
+    Every task keeps at most k = ceil(1/error) + 1 counters per dataset,
+    whatever the data size; summaries are merged by summing counters per writer
+    and trimming back to k per dataset. Each estimate undercounts by at most
+    error * n, so a writer is reported when its estimate reaches
+    (min_share - error) * n: every writer at ``min_share`` or more is found,
+    and none under min_share - 2 * error can be. The merged summary table has
+    at most k rows per dataset and partition."""
+    k = int(np.ceil(1.0 / error)) + 1
     caps = captures.clean_captures(images)
     totals = caps.groupBy("dataset").agg(F.count("*").alias("n_total"))
-    per_writer = caps.where(F.col("writer_id").isNotNull()).groupBy("dataset", "writer_id").agg(
-        F.count("*").alias("estimated_n")
-    )
-    return per_writer.join(totals, "dataset").where(
-        F.col("estimated_n") >= F.lit(min_share) * F.col("n_total")
+    known = caps.where(F.col("writer_id").isNotNull()).select("dataset", "writer_id")
+    partial = known.mapInArrow(_summaries(k), SUMMARY)
+    summed = partial.groupBy("dataset", "writer_id").agg(F.sum("count").alias("c"))
+    # Merge: keep the k largest counters per dataset, less the (k+1)-th.
+    ranked = summed.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("dataset").orderBy(F.col("c").desc(), "writer_id")))
+    cut = ranked.where(F.col("_r") == k + 1).select("dataset", F.col("c").alias("_cut"))
+    merged = ranked.where(F.col("_r") <= k).join(cut, "dataset", "left").select(
+        "dataset", "writer_id", (F.col("c") - F.coalesce("_cut", F.lit(0))).alias("estimated_n"))
+    return merged.join(totals, "dataset").where(
+        F.col("estimated_n") >= F.lit(min_share - error) * F.col("n_total")
     ).select("dataset", "writer_id", "estimated_n", "n_total")
