@@ -4,6 +4,7 @@ classifier for test captures."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +25,24 @@ def train_on_captures(spark: SparkSession, root: str, dataset: str = "postal-for
     """Shard-averaged training on one capture dataset's prepared training
     samples, scored on its prepared test samples after every round."""
     images, labels = read_table(spark, root, "digit_images"), read_table(spark, root, "digit_labels")
-    prepared = captures.prepared(images, labels).where(F.col("dataset") == dataset)
-    size = prepared.where(F.col("split") == "train").select((F.col("height") * F.col("width")).alias("s")).distinct().collect()
-    if len(size) != 1:
-        raise ValueError(f"dataset {dataset!r} needs training samples of one size, found {len(size)}")
-    layers = [int(size[0]["s"]), 50, 10]
-    rows = prepared.select("split", "sample_id", "label", "pixels", F.lit(0).cast("long").alias("run"))
-    spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size,
-                   meta={"dataset": dataset})
-    result = training.fit(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), [spec], rounds=rounds)
+    # The job is eager, so the prepared rows are kept for its duration: the
+    # size check, the row count and the shard placement then read them once.
+    prepared = captures.prepared(images, labels).where(F.col("dataset") == dataset).select(
+        "split", "sample_id", "label", "pixels", "height", "width").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = prepared.where(F.col("split") == "train").agg(
+            F.count("*").alias("n"), F.min(F.col("height") * F.col("width")).alias("lo"),
+            F.max(F.col("height") * F.col("width")).alias("hi")).first()
+        if not stats["n"] or stats["lo"] != stats["hi"]:
+            raise ValueError(f"dataset {dataset!r} needs training samples of one size")
+        layers = [int(stats["lo"]), 50, 10]
+        rows = prepared.select("split", "sample_id", "label", "pixels", F.lit(0).cast("long").alias("run"))
+        spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size,
+                       meta={"dataset": dataset})
+        result = training.fit(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), [spec],
+                              rounds=rounds, counts={0: int(stats["n"])})
+    finally:
+        prepared.unpersist()
     return _history(spark, result, spec, "train_on_captures")
 
 
@@ -86,15 +96,21 @@ def classify_test_captures(spark: SparkSession, root: str, dataset: str = "posta
     from inkshard.operators import scoring
 
     images, labels = read_table(spark, root, "digit_images"), read_table(spark, root, "digit_labels")
-    prepared = captures.prepared(images, labels).where((F.col("dataset") == dataset) & (F.col("split") == "train"))
-    size = prepared.select((F.col("height") * F.col("width")).alias("s")).distinct().collect()
-    if len(size) != 1:
-        raise ValueError(f"dataset {dataset!r} needs training samples of one size")
-    layers = [int(size[0]["s"]), 50, 10]
-    train = prepared.select("sample_id", "label", "pixels", F.lit(0).cast("long").alias("run"))
-    shards = max(1, train.count() // rows_per_shard)
-    spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr)
-    result = training.fit(train, None, [spec], rounds=rounds)
+    prepared = captures.prepared(images, labels).where(
+        (F.col("dataset") == dataset) & (F.col("split") == "train")
+    ).select("sample_id", "label", "pixels", "height", "width").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = prepared.agg(F.count("*").alias("n"), F.min(F.col("height") * F.col("width")).alias("lo"),
+                             F.max(F.col("height") * F.col("width")).alias("hi")).first()
+        if not stats["n"] or stats["lo"] != stats["hi"]:
+            raise ValueError(f"dataset {dataset!r} needs training samples of one size")
+        layers = [int(stats["lo"]), 50, 10]
+        train = prepared.select("sample_id", "label", "pixels", F.lit(0).cast("long").alias("run"))
+        shards = max(1, int(stats["n"]) // rows_per_shard)
+        spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr)
+        result = training.fit(train, None, [spec], rounds=rounds, counts={0: int(stats["n"])})
+    finally:
+        prepared.unpersist()
     out_dir = job_dir(spark, "classify_test_captures", fresh=True)
     training.write_outputs(spark, result, [spec], out_dir)
     model = {"params": result.params[0], "layers": layers}
