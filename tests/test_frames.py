@@ -15,6 +15,7 @@ from inkshard.sources import idx_files, idx_writer
 
 
 def samples(spark, n=10, h=2, w=3):
+    # Made-up images: byte patterns generated here, labels cycling 0-9.
     rows = [(i, h, w, bytes((i * 11 + k) % 256 for k in range(h * w)), i % 10) for i in range(n)]
     return spark.createDataFrame(rows, "sample_id long, height int, width int, pixels binary, label int")
 

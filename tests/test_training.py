@@ -30,7 +30,7 @@ def test_bars_pixels(spark):
     assert list(px[:4]) == [0, 17, 34, 51] and int(px.sum()) == 46136
 
 
-def test_bars_first_round_matches_reference_figures(spark):
+def test_bars_first_round_matches_expected_figures(spark):
     result = training.fit(bars(spark, 0, 2000), bars(spark, 2000, 2400), [RunSpec(run=0, layers=[784, 50, 10])],
                           rounds=1, report_start=True)
     hist = {r: (loss, acc) for _, r, loss, acc in result.history}
