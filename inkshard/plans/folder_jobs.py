@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkshard.operators import datasets, files as file_ops, models as model_ops
+from inkshard.operators import datasets, models as model_ops
 from inkshard.plans import training
 from inkshard.plans.training import RunSpec
-from inkshard.session import filesystem, job_dir, read_table
+from inkshard.session import job_dir, read_table
 from inkshard.sources import idx
 from inkshard.sources.attempts import first_committed, write_attempt, write_once
 
