@@ -27,6 +27,7 @@ shard, so a sweep costs the same number of rounds as a single run.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -342,25 +343,40 @@ def fit(
         test_rows = test.select("run", "label", "features" if "features" in test.columns else "pixels")
         test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
     history = []
+
+    def evaluated(r, weights, metrics):
+        for run, (n, loss, acc) in metrics.items():
+            history.append((run, r, loss, acc))
+        if on_round is not None:
+            on_round(r, weights, metrics)
+
+    def metrics_of(weights):
+        if test_rows is None:
+            return {run: (0, None, None) for run in weights}
+        return evaluate_params(test_rows, weights, layers)
+
     try:
         if report_start and test_rows is not None:
-            metrics = evaluate_params(test_rows, models, layers)
-            for run, (n, loss, acc) in metrics.items():
+            for run, (n, loss, acc) in metrics_of(models).items():
                 history.append((run, start_round - 1, loss, acc))
-        for r in range(start_round, rounds + 1):
-            results, broadcasts = train_round(sharded, models, specs, r)
-            try:
-                models = {**models, **average(results)}
-            finally:
-                release(broadcasts)
-            if test_rows is not None:
-                metrics = evaluate_params(test_rows, models, layers)
-            else:
-                metrics = {run: (0, None, None) for run in models}
-            for run, (n, loss, acc) in metrics.items():
-                history.append((run, r, loss, acc))
-            if on_round is not None:
-                on_round(r, models, metrics)
+        # The test evaluation of round r's weights runs in a second driver
+        # thread while round r + 1 trains from the same weights, so the two
+        # jobs share the cluster instead of running one after the other.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = None
+            for r in range(start_round, rounds + 1):
+                results, broadcasts = train_round(sharded, models, specs, r)
+                future = pool.submit(metrics_of, pending[1]) if pending else None
+                try:
+                    averaged = {**models, **average(results)}
+                finally:
+                    release(broadcasts)
+                if future is not None:
+                    evaluated(pending[0], pending[1], future.result())
+                models = averaged
+                pending = (r, averaged)
+            if pending:
+                evaluated(pending[0], pending[1], metrics_of(pending[1]))
     finally:
         sharded.unpersist()
         if test_rows is not None:
