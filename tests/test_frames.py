@@ -95,3 +95,11 @@ def test_write_then_read_idx_is_exact(spark):
     assert sorted((r["first_id"], r["n"]) for r in parts) == [(0, 10), (10, 10), (20, 3)]
     payload = b"".join(open(os.path.join(out, "parts", f), "rb").read()[16:] for f in sorted(os.listdir(os.path.join(out, "parts"))))
     assert payload == data[16:]
+
+
+def test_k_copies_in_k_shards_give_every_shard_the_original_rows(spark):
+    df = samples(spark, 10)
+    sharded = frames.assign_shards(frames.replicate(df, 4), 4).collect()
+    original = sorted(bytes(r["pixels"]) for r in df.collect())
+    for s in range(4):
+        assert sorted(bytes(r["pixels"]) for r in sharded if r["shard"] == s) == original
