@@ -158,7 +158,7 @@ def approx_distinct_images(images: DataFrame, lg_k: int = 14) -> DataFrame:
     (fixed memory per dataset; about 1% error at lg_k 14), with the exact clean
     count. Identical contents hash alike, so copies never inflate it."""
     caps = captures.clean_captures(images)
-    content = F.sha2(F.concat(F.col("height").cast("string"), F.lit("x"), F.col("width").cast("string"), F.lit(":"), F.hex("pixels")), 256)
+    content = F.concat_ws(":", F.col("height").cast("string"), F.col("width").cast("string"), F.sha2("pixels", 256))
     return caps.groupBy("dataset").agg(
         F.count("*").alias("clean"),
         F.hll_sketch_estimate(F.hll_sketch_agg(content, lg_k)).alias("distinct_images"),

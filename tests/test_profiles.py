@@ -35,3 +35,13 @@ def test_heavy_hitters_with_tiny_summaries(spark):
     got = profiles.approx_writer_heavy_hitters(df, min_share=0.1, error=0.05).collect()
     assert [(r["writer_id"]) for r in got] == [7]
     assert abs(got[0]["estimated_n"] - 1000) <= 0.05 * 3000
+
+
+def test_distinct_images_estimate_is_close(spark, sf001):
+    images = read_table(spark, sf001, "digit_images")
+    got = {r["dataset"]: r for r in profiles.approx_distinct_images(images).collect()}
+    caps = captures.clean_captures(images)
+    exact = caps.groupBy("dataset").agg(F.count_distinct("height", "width", "pixels").alias("d"), F.count("*").alias("n"))
+    for r in exact.collect():
+        assert got[r["dataset"]]["clean"] == r["n"]
+        assert abs(got[r["dataset"]]["distinct_images"] - r["d"]) <= 0.05 * r["d"]
