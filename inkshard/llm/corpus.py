@@ -40,17 +40,25 @@ class Workspace:
         self.spark = spark
         self.base = job_dir(spark, "llm", fresh=True)
 
-    def store(self, name: str, df: DataFrame) -> DataFrame:
+    def store(self, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Write a table and read it back. With ``bucket_by`` its rows lie in
+        buckets of that column, and joins on it need not shuffle them."""
+        writer = df.write.option("compression", "zstd")
+        table = f"{self.base.rpartition('/')[2]}_{name}".replace("-", "_")
         before = self.spark.conf.get(CLEANUP, None)
         self.spark.conf.set(CLEANUP, "true")
         try:
-            df.write.option("compression", "zstd").parquet(f"{self.base}/{name}")
+            if bucket_by:
+                count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                writer.bucketBy(count, bucket_by).option("path", f"{self.base}/{name}").saveAsTable(table)
+            else:
+                writer.parquet(f"{self.base}/{name}")
         finally:
             if before is None:
                 self.spark.conf.unset(CLEANUP)
             else:
                 self.spark.conf.set(CLEANUP, before)
-        return self.spark.read.schema(df.schema).parquet(f"{self.base}/{name}")
+        return self.spark.table(table) if bucket_by else self.spark.read.schema(df.schema).parquet(f"{self.base}/{name}")
 
     def drop(self, *names: str) -> None:
         """Delete tables that this run stored and that nothing reads any more."""
