@@ -25,7 +25,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 def powers(base: int, n: int) -> np.ndarray:
     """base^0 ... base^(n-1) modulo 2^64; kept for the next call."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         p = np.full(max(n, 1 << 16), base, np.uint64)
         p[0] = 1
         _powers[base] = np.cumprod(p, dtype=np.uint64)
