@@ -100,9 +100,10 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 40
     def suffixes(chunk, batch, parts):
         data, _ = text_bytes(batch.column("text"))
         sums = hashing.prefix_sums(data)
-        for part in parts:
-            first, count, kind = unpack_columns(part, np.uint32, np.uint16, np.uint8)
-            first, count = (x[kind >= EDGE].astype(np.int64) for x in (first, count))
+        told = [unpack_columns(part, np.uint32, np.uint16, np.uint8) for part in parts]
+        if told:
+            first, count, kind = (np.concatenate(c).astype(np.int64) for c in zip(*told))
+            first, count = first[kind >= EDGE], count[kind >= EDGE]
             at = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
             keys = hashing.spans(sums, at, at + length)
             yield from scatter(chunk, keys, buckets, keys, at.astype(np.uint32))
