@@ -27,6 +27,7 @@ TRAINING_ROWS = 20_000
 LONGEST_WORD = 32
 WORDS_AT_ONCE = 1 << 14
 SMOOTHING = 0.5
+SHORT_BITS = 20
 BASE = np.uint64(hashing.BASE)
 
 
@@ -59,13 +60,21 @@ def fingerprints(pieces: list[str]) -> tuple[np.ndarray, int]:
 
 
 def found_pieces(codes: np.ndarray, keys: np.ndarray, longest: int):
-    """For each length, the number of the piece at every place of every word, or -1."""
+    """For each length, the number of the piece at every place of every word, or -1.
+    A table of short hashes rules out most places before the search for a piece."""
+    short = lambda k: (k * BASE) >> np.uint64(64 - SHORT_BITS)
+    likely = np.zeros(1 << SHORT_BITS, bool)
+    likely[short(keys)] = True
     rolling = np.zeros(codes.shape, np.uint64)
     for size in range(1, min(longest, codes.shape[1]) + 1):
         places = codes.shape[1] - size + 1
         rolling = rolling[:, :places] * BASE + codes[:, size - 1:] + np.uint64(1)
-        at = np.minimum(np.searchsorted(keys, rolling), len(keys) - 1)
-        yield size, np.where((keys[at] == rolling) & (codes[:, size - 1:] > 0), at, -1)
+        piece = np.full(rolling.shape, -1, np.int32)
+        place = np.nonzero(likely[short(rolling)] & (codes[:, size - 1:] > 0))
+        key = rolling[place]
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        piece[place] = np.where(keys[at] == key, at, -1)
+        yield size, piece
 
 
 def word_scores(words: list[str], keys: np.ndarray, longest: int, chances: np.ndarray) -> np.ndarray:
