@@ -46,7 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
     a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself, as Spark's own checkpoint folder below it is new in every
+    # session, and stored state must be found by the next one.
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)

@@ -192,8 +192,14 @@ def split_pairs(headers: DataFrame) -> DataFrame:
     return splits.join(pairs, ["folder", "split"], "left")
 
 
-def split_problem(img: Column, lab: Column) -> tuple[Column, Column]:
-    """(reason, failing file name) for a folder split; reason null when usable."""
+def split_problem(img: Column, lab: Column, split: Column) -> tuple[Column, Column]:
+    """(reason, failing file name) for a folder split; reason null when usable. A
+    missing file has the name that would pair with the other one."""
+    base = lambda train, test: F.when(split == "train", F.lit(train)).otherwise(F.lit(test))
+    img_name = F.coalesce(img["file_name"], F.replace(lab["file_name"], F.lit("labels-idx1"), F.lit("images-idx3")),
+                          base(TRAIN_IMAGES, TEST_IMAGES))
+    lab_name = F.coalesce(lab["file_name"], F.replace(img["file_name"], F.lit("images-idx3"), F.lit("labels-idx1")),
+                          base(TRAIN_LABELS, TEST_LABELS))
     def checks(f: Column):
         return [
             (f.isNull(), "missing"),
@@ -205,10 +211,10 @@ def split_problem(img: Column, lab: Column) -> tuple[Column, Column]:
 
     reason = None
     name = None
-    for f, names in ((img, None), (lab, None)):
+    for f, file_name in ((img, img_name), (lab, lab_name)):
         for cond, r in checks(f):
             reason = F.when(cond, F.lit(r)) if reason is None else reason.when(cond, F.lit(r))
-            name = F.when(cond, f["file_name"]) if name is None else name.when(cond, f["file_name"])
+            name = F.when(cond, file_name) if name is None else name.when(cond, file_name)
     mismatch = img["n"] != lab["n"]
     out_of_range = F.coalesce(lab["label_max"] > 9, F.lit(False))
     reason = reason.when(mismatch, F.lit("count_mismatch")).when(out_of_range, F.lit("label_out_of_range"))
@@ -219,7 +225,7 @@ def split_problem(img: Column, lab: Column) -> tuple[Column, Column]:
 def validate_splits(headers: DataFrame) -> DataFrame:
     """Every folder split with its image and label files and the first problem."""
     pairs = split_pairs(headers)
-    reason, name = split_problem(F.col("img"), F.col("lab"))
+    reason, name = split_problem(F.col("img"), F.col("lab"), F.col("split"))
     return pairs.select("*", reason.alias("reason"), name.alias("failing_file"))
 
 

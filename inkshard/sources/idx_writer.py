@@ -91,7 +91,7 @@ def _part_writer(staging: str, complete: bool, with_labels: bool, per_part: int)
             parts = batch.column("part").to_numpy()
             heights = batch.column("height").to_numpy()
             widths = batch.column("width").to_numpy()
-            pix = binary_matrix(batch.column("pixels"))
+            pix = batch.column("pixels")
             labels = batch.column("label").to_numpy() if with_labels else None
             cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (parts[1:] != parts[:-1])) + 1
             for start, i in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):
@@ -100,7 +100,7 @@ def _part_writer(staging: str, complete: bool, with_labels: bool, per_part: int)
                     flush()
                     current, buf_px, buf_lb = key, [], []
                     dims = (int(heights[start]), int(widths[start]))
-                buf_px.append(pix[start:i])
+                buf_px.append(binary_matrix(pix.slice(start, i - start)))  # sizes differ between groups
                 if with_labels:
                     buf_lb.append(labels[start:i])
         flush()

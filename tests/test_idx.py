@@ -95,7 +95,8 @@ def test_validation_reasons(spark, bad, reason):
 def test_missing_test_split_is_reported(spark):
     files = listing(spark, [(f"{FOLDER}/train-images-idx3-ubyte", IMAGES), (f"{FOLDER}/train-labels-idx1-ubyte", LABELS)])
     got = file_ops.validate_idx_files(files).collect()
-    assert [(r["split"], r["reason"], r["file_name"]) for r in got] == [("test", "missing", None)]
+    assert [(r["split"], r["reason"], r["file_name"]) for r in got] == [
+        ("test", "missing", "t10k-images-idx3-ubyte")]
 
 
 def _root_with(spark, files):
@@ -180,3 +181,17 @@ def test_file_source_names_a_bad_file(spark):
     open(path, "wb").write(idx_writer.header("images", 5, 2, 2) + b"\x00" * 3)
     with pytest.raises(Exception, match="broken-idx3-ubyte"):
         spark.read.format("idx").option("path", path).load().collect()
+
+
+def test_export_mixes_image_sizes_in_one_partition(spark, sf001):
+    """Images of 8x8 and 28x28 can share a task; the files must not depend on it."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for partitions in ("1", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            rows = export_jobs.export_captures_to_idx(spark, sf001).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+        found.append(sorted((r["dataset"], r["split"], r["kind"], r["content_md5"]) for r in rows))
+    assert found[0] and found[0] == found[1]
