@@ -6,6 +6,10 @@ that are similar enough differ in few shingles; cut into more blocks than that,
 sketches must agree on a block. Documents of like size therefore meet by the digests
 of their blocks. Each needs only its rarest blocks for this, so that passages which
 many documents share bring none together. Candidates are then compared exactly.
+
+Many documents can still share a block without being similar. The rarer blocks that
+each has before a shared one all differ, and every one takes a shingle, so a pair with
+too many of them is ruled out before it is made.
 """
 
 from __future__ import annotations
@@ -54,23 +58,35 @@ def fingerprint(shingles: np.ndarray) -> np.int64:
 
 def block_digests(shingles: np.ndarray):
     """For each size band in which a set can meet a similar one: the digests of its
-    sketch's blocks that have a bit set, and how many of them it needs.
+    sketch's blocks that have a bit set, their places and how many of them it needs.
 
     The set of n shingles and one of m are similar (0.8) if they differ in at most
-    (n + m) / 9. Blocks are a third of the band's largest size, far more than that
+    (n + m) / 9. Blocks are half of the band's largest size, far more than that
     even when some stay empty; in small bands every shingle has its own.
     """
     n = len(shingles)
     for band in {(n - 1).bit_length(), (5 * n // 4 - 1).bit_length()}:
         most = 1 << band
-        blocks = most // 3 if most > SMALL_BAND else 1 << 30
+        blocks = most // 2 if most > SMALL_BAND else 1 << 30
         block = (shingles >> np.uint64(33)) * np.uint64(blocks) >> np.uint64(31)  # keeps the order of shingles
         start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         bits = np.bitwise_xor.reduceat(hashing.mix(shingles), start)
-        yield (hashing.mix(bits + block[start] * np.uint64(hashing.BASE) + np.uint64(band)),
+        yield (hashing.mix(bits + block[start] * np.uint64(hashing.BASE) + np.uint64(band)), block[start],
                (n + min(most, 5 * n // 4)) // 9 + 1)
 
 
+def slot_of(digests: np.ndarray) -> np.ndarray:
+    return (digests >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def earlier_places(places: np.ndarray) -> np.ndarray:
+    """For each block, the places of those before it as two words of 64 bits. Places
+    beyond 128 share bits, so the bits never count more blocks than there are."""
+    bits = np.zeros((len(places) + 1, 2), np.uint64)
+    bits[np.arange(1, len(places) + 1), (places >> np.uint64(6) & np.uint64(1)).astype(np.int64)] = np.uint64(1) << (places & np.uint64(63))
+    return np.bitwise_or.accumulate(bits)[:-1]
+
+
 def block_frequencies(spark: SparkSession, chunks: DataFrame) -> np.ndarray:
     """How often digests fall into each of a fixed number of slots, over the whole
     corpus. Any order of blocks gives right results; this one puts common ones last."""
@@ -79,10 +95,9 @@ def block_frequencies(spark: SparkSession, chunks: DataFrame) -> np.ndarray:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for rows in batches:
             for body in rows.column("body"):
-                digests = [d for s in shingle_sets(unpack(body.as_buffer())) if len(s) for d, _ in block_digests(s)]
+                digests = [d for s in shingle_sets(unpack(body.as_buffer())) if len(s) for d, _, _ in block_digests(s)]
                 if digests:
-                    total += np.bincount((np.concatenate(digests) >> np.uint64(64 - SLOT_BITS)).astype(np.int64),
-                                         minlength=len(total))
+                    total += np.bincount(slot_of(np.concatenate(digests)), minlength=len(total))
         if total.any():
             parts = [p.tobytes() for p in np.split(total, SLOT_PARTS)]
             yield pa.RecordBatch.from_pydict({"slots": pa.array(range(SLOT_PARTS), pa.int32()), "part": pa.array(parts)})
@@ -127,27 +142,30 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     nodes = work.store("nodes", each_chunk(chunks, describe, "chunk long, row long, doc_id long, n long, node long"))
 
     def send(chunk, batch):
-        keys, owners, seen = [], [], set()
+        sent, seen = [], set()
         for shingles in shingle_sets(batch):
             node = fingerprint(shingles) if len(shingles) else None
             if node is None or node in seen:
                 continue
             seen.add(node)
-            for digests, needed in block_digests(shingles):
-                often = frequency.value[(digests >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-                keys.append(digests[np.lexsort((digests, often))[:needed]])
-                owners.append(np.full(len(keys[-1]), node))
-        if keys:
-            keys = np.concatenate(keys)
-            yield from scatter(chunk, keys, buckets, keys, np.concatenate(owners))
-
-    def meet(_, keys, nodes):
-        """Members of every block that several sets share, with the first of them.
-        Blocks with the same members count once."""
-        order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
+            for digests, places, needed in block_digests(shingles):
+                often = frequency.value[slot_of(digests)]
+                rarest = np.lexsort((digests, often))[:needed]
+                every = lambda value, dtype: np.full(len(rarest), value, dtype)
+                sent.append((digests[rarest], every(node, np.int64), every(len(shingles), np.int32),
+                             every(-np.log(often).mean(), np.float32), *earlier_places(places[rarest]).T))
+        if sent:
+            columns = [np.concatenate(c) for c in zip(*sent)]
+            yield from scatter(chunk, columns[0], buckets, *columns)
+
+    def meet(_, keys, nodes, sizes, rarity, low, high):
+        """Members of every block that several sets share, with the first of them: the
+        one with the most common content, which edited copies are most likely similar
+        to. Of blocks with the same members, the rarest counts."""
+        order = np.lexsort((nodes, rarity, keys, frequency.value[slot_of(keys)]))
+        keys, nodes, sizes, low, high = (c[order] for c in (keys, nodes, sizes, low, high))
         fresh = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])]
-        keys, nodes = keys[fresh], nodes[fresh]
+        keys, nodes, sizes, low, high = (c[fresh] for c in (keys, nodes, sizes, low, high))
         start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         size = np.diff(np.r_[start, len(keys)])
         start, size = start[size > 1], size[size > 1]
@@ -160,10 +178,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         members = members[np.repeat(once, size)]
         yield pa.RecordBatch.from_pydict({
             "block": pa.array(np.repeat(alike[once], size[once]).view(np.int64)),
-            "first": pa.array(np.repeat(nodes[start[once]], size[once])), "node": pa.array(nodes[members])})
+            "first": pa.array(np.repeat(nodes[start[once]], size[once])), "node": pa.array(nodes[members]),
+            "n": pa.array(sizes[members]), "low": pa.array(low[members].view(np.int64)),
+            "high": pa.array(high[members].view(np.int64))})
 
     sent = each_chunk(chunks, send, BUCKETED)
-    shared = work.store("shared", exchange(sent, buckets, (np.uint64, np.int64), meet, "block long, first long, node long"))
+    shared = work.store("shared", exchange(
+        sent, buckets, (np.uint64, np.int64, np.int32, np.float32, np.uint64, np.uint64), meet,
+        "block long, first long, node long, n int, low long, high long"))
 
     def alike(name: str, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar, by exact comparison."""
@@ -192,13 +214,18 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return links
 
     # The first member of a block is compared with all others. What this leaves in
-    # different components is then compared across them.
-    links = alike("first", shared.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+    # different components is then compared across them, unless the blocks before the
+    # shared one already differ too often. For the first block that a similar pair
+    # shares, they never do.
+    links = alike("first", shared.where("first <> node").select(
+        F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct())
     roots = connected_components(work, "early", links)
-    placed = shared.join(roots, "node", "left").select("block", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-    placed = work.store("placed", placed.join(mixed.where("low < high and n > 2").select("block"), "block"))
-    across = placed.alias("x").join(placed.alias("y"), "block").where("x.root < y.root").select(
+    placed = shared.join(roots, "node", "left").select("block", "node", "n", "low", "high", F.coalesce("root", "node").alias("root"))
+    mixed = placed.groupBy("block").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
+    placed = work.store("placed", placed.join(mixed.where("least < most and members > 2").select("block"), "block"))
+    differing = F.bit_count(F.expr("x.low | y.low")) + F.bit_count(F.expr("x.high | y.high"))
+    across = placed.alias("x").join(placed.alias("y"), "block").where("x.root < y.root").where(
+        "5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n").where(9 * differing <= F.expr("x.n + y.n")).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = links.unionByName(alike("across", across))
     roots = connected_components(work, "final", links)

@@ -47,8 +47,8 @@ def same(found, expected):
     assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
-def test_near_duplicates(spark, docs, rows):
-    found = near_duplicates.near_duplicate_groups(spark, docs).collect()
+def groups_by_force(rows):
+    """(doc_id, set size, smallest id of the group) of each row, and the number of groups."""
     sets = []
     for _, text, *_ in rows:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -59,11 +59,35 @@ def test_near_duplicates(spark, docs, rows):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None), default=None) for g in group}
-    same([(r.doc_id, r.n_shingles, r.component_id) for r in found], [(r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)])
-    assert sum(r.first_of_group for r in found) == len(set(group))
+    return [(r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)], len(set(group))
+
+
+def test_near_duplicates(spark, docs, rows):
+    found = near_duplicates.near_duplicate_groups(spark, docs).collect()
+    expected, groups = groups_by_force(rows)
+    same([(r.doc_id, r.n_shingles, r.component_id) for r in found], expected)
+    assert sum(r.first_of_group for r in found) == groups
     assert "n_removed" in found[0]
 
 
+def test_near_duplicates_among_edited_copies(spark):
+    """Copies edited at one to nine places, and texts around a common passage: most
+    share blocks, and similar and dissimilar pairs lie on both sides of the bound."""
+    rnd = random.Random(11)
+    prose = lambda n: ["".join(rnd.choices("abcde", k=6)) for _ in range(n)]
+    rows = []
+    for length in (40, 100, 260):
+        base = prose(length)
+        for _ in range(70):
+            at = set(rnd.sample(range(length), rnd.randint(1, 9) * length // 100 + 1))
+            rows.append((len(rows), " ".join(prose(1)[0] if i in at else w for i, w in enumerate(base))))
+        rows += [(len(rows) + i, " ".join(base + prose(rnd.randint(length // 20, length // 3)))) for i in range(70)]
+    found = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected, groups = groups_by_force(rows)
+    assert 30 < groups < len(rows) - 30
+    same([(r.doc_id, r.n_shingles, r.component_id) for r in found], expected)
+
+
 def test_repeated_bytes(spark, docs, rows):
     length, data = 400, [(r[0], (r[1] or "").encode()) for r in rows]
     times = Counter(t[i:i + length] for _, t in data for i in range(len(t) - length + 1))
