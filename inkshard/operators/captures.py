@@ -47,11 +47,13 @@ def clean_captures(images: DataFrame) -> DataFrame:
     return latest_per_key(with_split(images).where(well_formed()), CAPTURE_COLUMNS)
 
 
+CAPTURE_TABLE = [*KEY, "image_id", "height", "width", "pixels", "writer_id", "captured_at", "ingested_at"]
+
+
 def upsert_capture_table(images: DataFrame) -> DataFrame:
     """Keyed current-image table: per key the latest ingested version, content
     not validated."""
-    out = latest_per_key(with_split(images), CAPTURE_COLUMNS)
-    return out.select(*KEY, "image_id", "height", "width", "pixels", "writer_id", "captured_at", "ingested_at")
+    return latest_per_key(with_split(images), CAPTURE_COLUMNS).select(*CAPTURE_TABLE)
 
 
 def label_status(label: Column) -> Column:
@@ -114,7 +116,8 @@ def prepared(images: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def malformed_captures(images: DataFrame) -> DataFrame:
-    """Quarantine list: every capture row failing a check, with the first reason."""
+    """Quarantine list: every capture row failing a check, with the first reason
+    and the raw record."""
     h, w, p = F.col("height"), F.col("width"), F.col("pixels")
     split = normalized_split("split")
     reason = (
@@ -127,6 +130,7 @@ def malformed_captures(images: DataFrame) -> DataFrame:
         "image_id", "dataset", "position", reason.alias("reason"),
         (h * w).cast("int").alias("expected_length"),
         F.octet_length(p).cast("int").alias("actual_length"),
+        F.struct(*images.columns).alias("record"),
     ).where(F.col("reason").isNotNull())
 
 

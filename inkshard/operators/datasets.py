@@ -57,14 +57,14 @@ def _file_problem(row, kind: str):
     return None
 
 
-def check_folder(files: DataFrame, folder: str, copies: int = 1) -> dict:
-    """Validate a folder's four files from their headers, raising ``InvalidInput``
-    naming the first bad file. Returns header facts per role. Only four header
-    rows reach the driver."""
+def check_folder(files: DataFrame, folder: str, copies: int = 1, splits: tuple[str, ...] = ("train", "test")) -> dict:
+    """Validate the files of a folder's splits from their headers, raising
+    ``InvalidInput`` naming the first bad file. Returns header facts per role. Only
+    one header row per file reaches the driver."""
     if copies < 1:
         raise InvalidInput(f"copies must be at least 1, got {copies}")
-    paths = folder_paths(folder, copies)
-    return check_header_rows(header_rows(files, list(paths.values())), folder, copies)
+    paths = [p for role, p in folder_paths(folder, copies).items() if role.startswith(splits)]
+    return check_header_rows(header_rows(files, paths), folder, copies, splits)
 
 
 def header_rows(files: DataFrame, paths: list[str]) -> dict:
@@ -74,10 +74,10 @@ def header_rows(files: DataFrame, paths: list[str]) -> dict:
     return {r["path"]: r for r in headers.collect()}
 
 
-def check_header_rows(found: dict, folder: str, copies: int = 1) -> dict:
-    """Validate a folder's four files given their header rows; raises
+def check_header_rows(found: dict, folder: str, copies: int = 1, splits: tuple[str, ...] = ("train", "test")) -> dict:
+    """Validate the files of a folder's splits given their header rows; raises
     ``InvalidInput`` naming the first bad file."""
-    paths = folder_paths(folder, copies)
+    paths = {role: p for role, p in folder_paths(folder, copies).items() if role.startswith(splits)}
     facts = {}
     for role, path in paths.items():
         kind = "images" if role.endswith("images") else "labels"
@@ -86,7 +86,7 @@ def check_header_rows(found: dict, folder: str, copies: int = 1) -> dict:
         if problem:
             raise InvalidInput(f"{path}: {problem}")
         facts[role] = row
-    for split in ("train", "test"):
+    for split in splits:
         n_img, n_lab = facts[f"{split}_images"]["n"], facts[f"{split}_labels"]["n"]
         if n_img != n_lab:
             raise InvalidInput(
@@ -112,7 +112,7 @@ def _content(files: DataFrame) -> DataFrame:
 
 
 def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict | None = None) -> DataFrame:
-    """Paired records of a folder's train and test splits after strict checks."""
+    """Paired records of a folder's checked splits, by default both."""
     checked = checked or check_folder(files, folder, copies)
     paths = checked["paths"]
     facts = checked["facts"]
@@ -122,7 +122,7 @@ def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict
             (folder.rstrip("/"), split, paths[f"{split}_images"], paths[f"{split}_labels"],
              int(facts[f"{split}_images"]["n"]), int(facts[f"{split}_images"]["height"]),
              int(facts[f"{split}_images"]["width"]))
-            for split in ("train", "test")
+            for split in ("train", "test") if f"{split}_images" in paths
         ],
         "folder string, split string, img_path string, lab_path string, n long, height int, width int",
     )

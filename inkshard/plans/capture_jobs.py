@@ -4,6 +4,9 @@ quality reports, profiles and model scoring.
 Jobs that score or slice take a dataset, model or range; when none is given
 they use the largest dataset and the first valid model whose input size fits
 it, so every job can run over the whole tables without extra arguments.
+
+Jobs that sort out unusable rows store them, with what was wrong, in the folder
+``quarantine`` below ``out_dir``, by default a new folder of the job.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from inkshard.functions.columns import reshape
 from inkshard.operators import captures, models as model_ops, profiles, samples, scoring
-from inkshard.session import read_table
+from inkshard.session import job_dir, read_table, stored
+from inkshard.sources.attempts import first_committed, subfolders, write_attempt
 
 DEFAULT_DATASET = "postal-forms"
 
@@ -52,9 +56,16 @@ def pair_images_labels(spark: SparkSession, root: str) -> DataFrame:
     return captures.pair_images_labels(_images(spark, root), _labels(spark, root))
 
 
-def prepare_training_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Trainer input from captures with dense sample ids, features and targets."""
-    return captures.prepare_training_samples(_images(spark, root), _labels(spark, root)).drop("pixels")
+def prepare_training_samples(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Trainer input from captures with dense sample ids, features and targets,
+    stored by dataset and split. Malformed captures and unusable labels go to
+    quarantine."""
+    out_dir = out_dir or job_dir(spark, "prepare_training_samples", fresh=True)
+    images, labels = _images(spark, root), _labels(spark, root)
+    stored(captures.malformed_captures(images), f"{out_dir}/quarantine/captures")
+    stored(captures.one_hot_labels(labels)[1], f"{out_dir}/quarantine/labels")
+    prepared = captures.prepare_training_samples(images, labels).drop("pixels")
+    return stored(prepared, f"{out_dir}/samples", partition_by=("dataset", "split"))
 
 
 def slice_samples(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET, split: str = "train",
@@ -86,9 +97,11 @@ def flatten_image(spark: SparkSession, root: str) -> DataFrame:
     return reshape_image(spark, root).select("dataset", "split", "position", F.flatten("image").alias("features"))
 
 
-def one_hot_labels(spark: SparkSession, root: str) -> DataFrame:
-    """One-hot targets of every usable current label."""
-    ok, _ = captures.one_hot_labels(_labels(spark, root))
+def one_hot_labels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One-hot targets of every usable current label. Keys whose label is null or
+    out of range go to quarantine, with the value seen."""
+    ok, bad = captures.one_hot_labels(_labels(spark, root))
+    stored(bad, f"{out_dir or job_dir(spark, 'one_hot_labels', fresh=True)}/quarantine")
     return ok
 
 
@@ -111,9 +124,25 @@ def shard_label_balance(spark: SparkSession, root: str, dataset: str = DEFAULT_D
     return samples.shard_label_balance(captures.prepared(_images(spark, root), _labels(spark, root)), dataset, shards)
 
 
-def upsert_capture_table(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed current-image table (latest ingested version wins)."""
-    return captures.upsert_capture_table(_images(spark, root))
+def merge_captures(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
+    """Merge capture records into the keyed table below ``table_dir``: the latest
+    ingested version of a key wins, so batches may come in any order and repeat.
+
+    Each merge writes a new version of the table; readers of the one before are not
+    disturbed, and a merge that was stopped leaves no version. One merge may run at
+    a time."""
+    versions = [v for v in subfolders(table_dir, "version=") if first_committed(f"{table_dir}/{v}")]
+    if versions:
+        batch = spark.read.parquet(first_committed(f"{table_dir}/{versions[-1]}")).unionByName(
+            batch.select(*captures.CAPTURE_TABLE))
+    number = int(versions[-1].partition("=")[2]) + 1 if versions else 1
+    return spark.read.parquet(write_attempt(captures.upsert_capture_table(batch), f"{table_dir}/version={number:08d}"))
+
+
+def upsert_capture_table(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The keyed current-image table after merging all captures into it; without
+    ``table_dir``, into a new one."""
+    return merge_captures(spark, _images(spark, root), table_dir or job_dir(spark, "capture_table", fresh=True))
 
 
 def duplicate_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +153,10 @@ def current_labels(spark: SparkSession, root: str) -> DataFrame:
     return captures.current_labels(_labels(spark, root)).drop("last_labelled_at")
 
 
-def malformed_captures(spark: SparkSession, root: str) -> DataFrame:
-    return captures.malformed_captures(_images(spark, root))
+def malformed_captures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Capture rows that cannot become samples; quarantine also holds their records."""
+    out_dir = out_dir or job_dir(spark, "malformed_captures", fresh=True)
+    return stored(captures.malformed_captures(_images(spark, root)), f"{out_dir}/quarantine").drop("record")
 
 
 def count_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -193,8 +224,13 @@ def approx_writer_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return profiles.approx_writer_heavy_hitters(_images(spark, root))
 
 
-def validate_model_params(spark: SparkSession, root: str) -> DataFrame:
-    return model_ops.validate_model_params(_models(spark, root))
+def validate_model_params(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored model with its status; those that are not ok go to quarantine."""
+    models = _models(spark, root)
+    checked = model_ops.validate_model_params(models)
+    bad = models.join(checked.where("status <> 'ok'").select("model_id", "status"), "model_id")
+    stored(bad, f"{out_dir or job_dir(spark, 'validate_model_params', fresh=True)}/quarantine")
+    return checked
 
 
 def explode_model_params(spark: SparkSession, root: str) -> DataFrame:

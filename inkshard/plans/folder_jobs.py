@@ -26,9 +26,9 @@ from inkshard.sources.attempts import first_committed, write_attempt, write_once
 HIDDEN = (50, 10)
 
 
-def pick_folder(files: DataFrame, min_train: int = 8, batch: int = 32) -> str:
+def pick_folder(files: DataFrame, shards: int = 1, batch: int = 32) -> str:
     """First folder, in name order, whose train and test splits are both usable
-    and whose training set has at least ``min_train`` records.
+    and whose training set can be cut into ``shards`` shards.
 
     Candidates (folders holding the four standard file names) come from a scan
     of the path column alone; they are then validated a batch at a time with a
@@ -54,7 +54,7 @@ def pick_folder(files: DataFrame, min_train: int = 8, batch: int = 32) -> str:
                 facts = datasets.check_header_rows(found, folder)["facts"]
             except datasets.InvalidInput:
                 continue
-            if facts["train_images"]["n"] >= min_train and facts["test_images"]["n"] >= 1:
+            if facts["train_images"]["n"] >= shards and facts["test_images"]["n"] >= 1:
                 return folder
     raise datasets.InvalidInput("no landing folder is ready for training")
 
@@ -110,7 +110,7 @@ def train_digit_classifier(
     weight averaging; returns the test loss and accuracy after every round.
     The history and the final model are stored under ``out_dir``."""
     files = read_table(spark, root, "idx_files")
-    folder = folder or pick_folder(files)
+    folder = folder or pick_folder(files, shards)
     records, layers, checked = _folder_data(files, folder, copies)
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size,
                    meta={"folder": folder, "copies": copies})
@@ -136,7 +136,7 @@ def train_shard_round(
     from a stored model; returns each shard's weights and running metrics."""
     files = read_table(spark, root, "idx_files")
     models = read_table(spark, root, "model_params")
-    folder = folder or pick_folder(files)
+    folder = folder or pick_folder(files, shards)
     records, layers, _ = _folder_data(files, folder, 1)
     model_id = model_id if model_id is not None else model_ops.pick_model(models, layers[0], HIDDEN)
     model = model_ops.load_model(models, model_id)
@@ -155,11 +155,15 @@ def train_shard_round(
 def evaluate_model_on_folder(
     spark: SparkSession, root: str, folder: str | None = None, model_id: int | None = None
 ) -> DataFrame:
-    """Test loss and accuracy of a stored model on a folder's t10k files."""
+    """Test loss and accuracy of a stored model on a folder's t10k files; the
+    folder need not hold training files."""
     files = read_table(spark, root, "idx_files")
     models = read_table(spark, root, "model_params")
     folder = folder or pick_folder(files)
-    records, layers, _ = _folder_data(files, folder, 1)
+    checked = datasets.check_folder(files, folder, splits=("test",))
+    records = datasets.folder_records(files, folder, checked=checked)
+    facts = checked["facts"]["test_images"]
+    layers = [int(facts["height"]) * int(facts["width"])]
     model_id = model_id if model_id is not None else model_ops.pick_model(models, layers[0], HIDDEN)
     model = model_ops.load_model(models, model_id)
     if model["layers"][0] != layers[0]:
@@ -169,9 +173,9 @@ def evaluate_model_on_folder(
     return spark.createDataFrame([(n, loss, acc)], "n long, loss double, accuracy double")
 
 
-def _sweep(spark, root, folder, specs_of, label_schema, label_of, rounds=10):
+def _sweep(spark, root, folder, specs_of, label_schema, label_of, rounds=10, shards=1):
     files = read_table(spark, root, "idx_files")
-    folder = folder or pick_folder(files)
+    folder = folder or pick_folder(files, shards)
     records, layers, checked = _folder_data(files, folder, 1)
     n_train = int(checked["facts"]["train_images"]["n"])
     specs = specs_of(layers, n_train)
@@ -207,7 +211,7 @@ def learning_rate_sweep(spark: SparkSession, root: str, folder: str | None = Non
 
     return _sweep(
         spark, root, folder, specs_of, "rate double, loss double, accuracy double",
-        lambda s, n: (s.lr,), rounds,
+        lambda s, n: (s.lr,), rounds, shards=4,
     )
 
 
@@ -223,10 +227,11 @@ def fine_tune_model(
 ) -> DataFrame:
     """Continue training a stored checkpoint on a folder. Round 0 reports the
     checkpoint's own test metrics; the tuned model is stored as a new model row
-    in a models table of its own, leaving the original unchanged."""
+    in a folder named by its id, leaving the original unchanged. The id stands for
+    the inputs and settings, so a repeated run does not store the model again."""
     files = read_table(spark, root, "idx_files")
     models = read_table(spark, root, "model_params")
-    folder = folder or pick_folder(files)
+    folder = folder or pick_folder(files, shards)
     records, layers, _ = _folder_data(files, folder, 1)
     model_id = model_id if model_id is not None else model_ops.pick_model(models, layers[0], HIDDEN)
     model = model_ops.load_model(models, model_id)
@@ -240,11 +245,11 @@ def fine_tune_model(
     store = store_dir or job_dir(spark, "tuned_models")
     digest = hashlib.md5(f"{model_id}:{folder}:{rounds}:{shards}:{seed}".encode()).hexdigest()
     new_id = int(digest[:15], 16)
-    spark.createDataFrame(
+    write_once(spark.createDataFrame(
         [(new_id, f"{model['name']}-tuned", layers, datetime.now(timezone.utc).replace(tzinfo=None),
           f"fine-tuned from {model_id} on {folder}", [float(v) for v in result.params[0]])],
         "model_id long, name string, layers array<int>, created_at timestamp, note string, params array<double>",
-    ).write.mode("append").parquet(store)
+    ), f"{store}/model={new_id}")
     return _history_df(spark, history_path)
 
 
@@ -280,7 +285,7 @@ def resume_training_after_stop(
     ``max_rounds_per_start`` a start runs at most that many rounds and stops.
     """
     files = read_table(spark, root, "idx_files")
-    folder = folder or pick_folder(files)
+    folder = folder or pick_folder(files, shards)
     records, layers, checked = _folder_data(files, folder, copies)
     settings = {"folder": folder, "copies": copies, "shards": shards, "seed": seed, "lr": lr,
                 "batch_size": batch_size, "layers": layers}

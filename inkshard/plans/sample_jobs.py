@@ -107,15 +107,15 @@ def classify_test_captures(spark: SparkSession, root: str, dataset: str = "posta
         layers = [int(stats["lo"]), 50, 10]
         train = prepared.select("sample_id", "label", "pixels", F.lit(0).cast("long").alias("run"))
         shards = max(1, int(stats["n"]) // rows_per_shard)
-        spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr)
+        spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, remainder="last")
         result = training.fit(train, None, [spec], rounds=rounds, counts={0: int(stats["n"])})
     finally:
         prepared.unpersist()
+    tests = captures.clean_captures(images).where((F.col("dataset") == dataset) & (F.col("split") == "test"))
+    if not tests.where(F.col("height") * F.col("width") != layers[0]).isEmpty():
+        raise ValueError(f"dataset {dataset!r} has test captures of another size than its training samples")
     out_dir = job_dir(spark, "classify_test_captures", fresh=True)
     training.write_outputs(spark, result, [spec], out_dir)
     model = {"params": result.params[0], "layers": layers}
-    tests = captures.clean_captures(images).where(
-        (F.col("dataset") == dataset) & (F.col("split") == "test") & (F.col("height") * F.col("width") == layers[0])
-    )
     scored = scoring.predict(tests, model, ["dataset", "position", "image_id"])
     return scored.select("dataset", "position", "image_id", "prediction")

@@ -322,8 +322,8 @@ def fit(
     ``features``; ``train`` also a dense ``sample_id`` per run. Without a
     ``test`` table no evaluation runs and metrics are null. ``initial`` maps
     runs to starting weights (default: each spec's ``init`` or the seeded
-    initialisation). ``on_round(r, weights, metrics)`` is called after each
-    completed round, for example to record progress.
+    initialisation). ``on_round(r, weights, metrics)`` is called as soon as a
+    round is evaluated, while the next one trains, for example to record progress.
     """
     models = {}
     for s in specs:
@@ -344,7 +344,8 @@ def fit(
         test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
     history = []
 
-    def evaluated(r, weights, metrics):
+    def evaluate(r, weights):
+        metrics = metrics_of(weights)
         for run, (n, loss, acc) in metrics.items():
             history.append((run, r, loss, acc))
         if on_round is not None:
@@ -363,20 +364,18 @@ def fit(
         # thread while round r + 1 trains from the same weights, so the two
         # jobs share the cluster instead of running one after the other.
         with ThreadPoolExecutor(max_workers=1) as pool:
-            pending = None
+            evaluation = None
             for r in range(start_round, rounds + 1):
                 results, broadcasts = train_round(sharded, models, specs, r)
-                future = pool.submit(metrics_of, pending[1]) if pending else None
                 try:
-                    averaged = {**models, **average(results)}
+                    models = {**models, **average(results)}
                 finally:
                     release(broadcasts)
-                if future is not None:
-                    evaluated(pending[0], pending[1], future.result())
-                models = averaged
-                pending = (r, averaged)
-            if pending:
-                evaluated(pending[0], pending[1], metrics_of(pending[1]))
+                if evaluation is not None:
+                    evaluation.result()
+                evaluation = pool.submit(evaluate, r, models)
+            if evaluation is not None:
+                evaluation.result()
     finally:
         sharded.unpersist()
         if test_rows is not None:

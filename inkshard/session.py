@@ -70,6 +70,12 @@ def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def stored(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table to a new folder and read it back, with its columns in order."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def filesystem(uri: str):
     """A pyarrow file system and plain path for a folder or file URI, so tasks
     can write files on local disk, HDFS or object stores alike."""
