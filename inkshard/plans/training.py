@@ -315,6 +315,7 @@ def fit(
     on_round: Callable[[int, dict, dict], None] | None = None,
     report_start: bool = False,
     counts: dict | None = None,
+    on_shards: Callable[[int, DataFrame], None] | None = None,
 ) -> FitResult:
     """Train every run for ``rounds`` rounds (from ``start_round``).
 
@@ -324,6 +325,8 @@ def fit(
     runs to starting weights (default: each spec's ``init`` or the seeded
     initialisation). ``on_round(r, weights, metrics)`` is called as soon as a
     round is evaluated, while the next one trains, for example to record progress.
+    ``on_shards(r, results)`` sees each round's shard results, with their weights,
+    before the next round starts.
     """
     models = {}
     for s in specs:
@@ -367,10 +370,16 @@ def fit(
             evaluation = None
             for r in range(start_round, rounds + 1):
                 results, broadcasts = train_round(sharded, models, specs, r)
+                if on_shards is not None:
+                    results = results.persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    models = {**models, **average(results)}
+                    averaged = {**models, **average(results)}
+                    if on_shards is not None:
+                        on_shards(r, results)
+                        results.unpersist()
                 finally:
                     release(broadcasts)
+                models = averaged
                 if evaluation is not None:
                     evaluation.result()
                 evaluation = pool.submit(evaluate, r, models)
