@@ -127,8 +127,10 @@ def walk(work: Workspace, nodes: DataFrame, edges: DataFrame, starts: DataFrame)
     steps = edges.select(F.col("node").alias("other"), F.col("other").alias("next"))
     ends = nodes.select(F.col("node").alias("other"), F.col("short").alias("end"))
     for hop in range(1, HOPS):
-        fresh = found.where("not opened").join(steps, "other").select("node", F.col("next").alias("other")).distinct()
-        fresh = fresh.where("node <> other").join(found, ["node", "other"], "left_anti")
+        met = found.where("not opened").join(steps, "other").select("node", F.col("next").alias("other"), F.lit(False).alias("known"))
+        # One aggregate drops both repeats and what was scored before.
+        fresh = met.where("node <> other").unionByName(found.select("node", "other", F.lit(True).alias("known"))).groupBy(
+            "node", "other").agg(F.max("known").alias("known")).where("not known").drop("known")
         scored = score_pairs(fresh.join(ends, "other").join(nodes, "node"), "short", "end", np.float16, "float")
         every = found.withColumn("opened", F.lit(True)).unionByName(scored.withColumn("opened", F.lit(False)))
         best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
