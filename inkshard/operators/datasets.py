@@ -193,20 +193,17 @@ def usable_split_pairs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _attach_content(usable, _content(files), broadcast_plan=False), quarantine
 
 
-def split_records(files: DataFrame, plan: DataFrame) -> DataFrame:
-    """Decode chosen folder splits. ``plan`` rows name (folder, split,
-    img_path, lab_path, n, height, width) of files already validated."""
-    return decode_split_pairs(_attach_content(plan, _content(files), broadcast_plan=False))
-
-
-def test_split_plan(files: DataFrame, folders: DataFrame) -> DataFrame:
-    """Plan rows for the t10k pair of every folder in ``folders`` (column
-    ``folder``), with counts and image size from the headers."""
-    headers = idx.idx_headers(files).select("path", "n", "height", "width")
-    f = folders.select("folder").distinct().select(
+def test_records(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """Paired records of the t10k files of every folder in ``folders`` (column
+    ``folder``). Other files are left out before any content is read or moved."""
+    pairs = folders.select("folder").distinct().select(
         "folder",
         F.lit("test").alias("split"),
         F.concat(F.col("folder"), F.lit("/" + idx.TEST_IMAGES)).alias("img_path"),
         F.concat(F.col("folder"), F.lit("/" + idx.TEST_LABELS)).alias("lab_path"),
     )
-    return f.join(headers.withColumnRenamed("path", "img_path"), "img_path")
+    named = F.col("path").endswith("/" + idx.TEST_IMAGES) | F.col("path").endswith("/" + idx.TEST_LABELS)
+    chosen = pairs.select(F.explode(F.array("img_path", "lab_path")).alias("path"))
+    own = files.where(named).join(chosen, "path", "left_semi")
+    headers = idx.idx_headers(own).select(F.col("path").alias("img_path"), "n", "height", "width")
+    return decode_split_pairs(_attach_content(pairs.join(headers, "img_path"), _content(own), broadcast_plan=False))

@@ -16,7 +16,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkshard.functions import mlp
 from inkshard.operators import datasets, models as model_ops, reports
 from inkshard.plans import training
 from inkshard.plans.training import RunSpec
@@ -133,40 +132,35 @@ def train_with_shard_validation(
     lr: float = 0.001,
     batch_size: int = 32,
     out_dir: str | None = None,
-    pass_bytes: int = reports.MAX_SCORE_BYTES // 2,
 ) -> DataFrame:
     """Train like ``train_digit_classifier`` and score every shard's own model on the
     whole test set before averaging, to see which shards learn badly.
 
     Returns one row per round and shard. The averaged model's history and the final
-    model are stored under ``out_dir``. Shard models are scored in passes of at most
-    ``pass_bytes`` of weights, so any number of shards can be validated."""
+    model are stored under ``out_dir``."""
     files = read_table(spark, root, "idx_files")
     folder = folder or pick_folder(files, shards)
     records, layers, checked = _folder_data(files, folder, copies)
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size,
                    meta={"folder": folder, "copies": copies})
-    test = _tagged(records, "test", [0]).withColumn("test_key", F.lit(0).cast("long")).persist()
-    per_pass, rows = max(1, pass_bytes // (8 * mlp.num_params(layers))), []
+    test = _tagged(records, "test", [0]).withColumn("folder", F.lit(folder)).persist()
+    out_dir = out_dir or job_dir(spark, "train_with_shard_validation", fresh=True)
 
     def validate(r, results):
-        for first in range(0, shards, per_pass):
-            some = results.where(F.col("shard").between(first, first + per_pass - 1)).collect()
-            models = [(s["shard"], 0, layers, np.asarray(s["params"], dtype=np.float64)) for s in some]
-            scores = {s["model_key"]: s for s in reports.score_on_test_sets(spark, models, test).collect()}
-            rows.extend((r, s["shard"], s["n"], s["train_loss"], s["train_accuracy"],
-                         scores[s["shard"]]["loss"], scores[s["shard"]]["accuracy"]) for s in some)
+        models = results.withColumns({"folder": F.lit(folder), "layers": F.lit(layers)})
+        scores = reports.score_models(models, ["shard"], test).select(
+            "shard", F.col("loss").alias("val_loss"), F.col("accuracy").alias("val_accuracy"))
+        results.select(F.lit(r).alias("round"), "shard", "n", "train_loss", "train_accuracy").join(
+            scores, "shard").write.parquet(f"{out_dir}/shards/part={r}")
 
     try:
         result = training.fit(_tagged(records, "train", [0]), test, [spec], rounds=rounds,
                               counts={0: _n_train(checked)}, on_shards=validate)
     finally:
         test.unpersist()
-    out_dir = out_dir or job_dir(spark, "train_with_shard_validation", fresh=True)
     training.write_outputs(spark, result, [spec], out_dir)
-    return stored(spark.createDataFrame(
-        rows, "round int, shard int, n long, train_loss double, train_accuracy double, val_loss double, val_accuracy double",
-    ), f"{out_dir}/shards")
+    return spark.read.parquet(f"{out_dir}/shards").select(
+        "round", "shard", "n", "train_loss", "train_accuracy", "val_loss", "val_accuracy")
 
 
 def train_shard_round(

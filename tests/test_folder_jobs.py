@@ -45,13 +45,12 @@ def test_unusable_folder_is_refused(spark, sf001):
 
 
 def test_shard_validation_leaves_training_as_it_is(spark, sf001):
-    """With one shard, its own model is the averaged one; with more, each is scored,
-    also when a pass holds a single model."""
+    """With one shard, its own model is the averaged one; with more, each is scored."""
     plain = folder_jobs.train_digit_classifier(spark, sf001, shards=1, rounds=2).collect()
     one = folder_jobs.train_with_shard_validation(spark, sf001, shards=1, rounds=2).collect()
     assert rows_of((r["round"], r["val_loss"], r["val_accuracy"]) for r in one) == rows_of(plain)
     out = tempfile.mkdtemp(prefix="inkshard-validated-")
-    several = folder_jobs.train_with_shard_validation(spark, sf001, rounds=2, out_dir=f"{out}/a", pass_bytes=1).collect()
+    several = folder_jobs.train_with_shard_validation(spark, sf001, rounds=2, out_dir=f"{out}/a").collect()
     assert sorted((r["round"], r["shard"]) for r in several) == [(r, s) for r in (1, 2) for s in range(4)]
     assert len({r["val_loss"] for r in several}) == 8
     history = spark.read.parquet(f"{out}/a/history").select("round", "loss", "accuracy").collect()
