@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from inkshard.functions.columns import reshape
 from inkshard.operators import captures, models as model_ops, profiles, samples, scoring
-from inkshard.session import job_dir, read_table, stored
+from inkshard.session import job_dir, qualified, read_table, stored
 from inkshard.sources.attempts import first_committed, subfolders, write_attempt
 
 DEFAULT_DATASET = "postal-forms"
@@ -60,7 +60,7 @@ def prepare_training_samples(spark: SparkSession, root: str, out_dir: str | None
     """Trainer input from captures with dense sample ids, features and targets,
     stored by dataset and split. Malformed captures and unusable labels go to
     quarantine."""
-    out_dir = out_dir or job_dir(spark, "prepare_training_samples", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "prepare_training_samples", fresh=True)
     images, labels = _images(spark, root), _labels(spark, root)
     stored(captures.malformed_captures(images), f"{out_dir}/quarantine/captures")
     stored(captures.one_hot_labels(labels)[1], f"{out_dir}/quarantine/labels")
@@ -101,7 +101,7 @@ def one_hot_labels(spark: SparkSession, root: str, out_dir: str | None = None) -
     """One-hot targets of every usable current label. Keys whose label is null or
     out of range go to quarantine, with the value seen."""
     ok, bad = captures.one_hot_labels(_labels(spark, root))
-    stored(bad, f"{out_dir or job_dir(spark, 'one_hot_labels', fresh=True)}/quarantine")
+    stored(bad, f"{qualified(spark, out_dir) or job_dir(spark, 'one_hot_labels', fresh=True)}/quarantine")
     return ok
 
 
@@ -142,7 +142,7 @@ def merge_captures(spark: SparkSession, batch: DataFrame, table_dir: str) -> Dat
 def upsert_capture_table(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """The keyed current-image table after merging all captures into it; without
     ``table_dir``, into a new one."""
-    return merge_captures(spark, _images(spark, root), table_dir or job_dir(spark, "capture_table", fresh=True))
+    return merge_captures(spark, _images(spark, root), qualified(spark, table_dir) or job_dir(spark, "capture_table", fresh=True))
 
 
 def duplicate_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +155,7 @@ def current_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_captures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Capture rows that cannot become samples; quarantine also holds their records."""
-    out_dir = out_dir or job_dir(spark, "malformed_captures", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "malformed_captures", fresh=True)
     return stored(captures.malformed_captures(_images(spark, root)), f"{out_dir}/quarantine").drop("record")
 
 
@@ -229,7 +229,7 @@ def validate_model_params(spark: SparkSession, root: str, out_dir: str | None =
     models = _models(spark, root)
     checked = model_ops.validate_model_params(models)
     bad = models.join(checked.where("status <> 'ok'").select("model_id", "status"), "model_id")
-    stored(bad, f"{out_dir or job_dir(spark, 'validate_model_params', fresh=True)}/quarantine")
+    stored(bad, f"{qualified(spark, out_dir) or job_dir(spark, 'validate_model_params', fresh=True)}/quarantine")
     return checked
 
 

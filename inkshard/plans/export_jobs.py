@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inkshard.functions.columns import IMAGES_MAGIC, LABELS_MAGIC
 from inkshard.operators import captures, datasets
-from inkshard.session import job_dir, read_table
+from inkshard.session import job_dir, qualified, read_table
 from inkshard.sources import idx, idx_writer
 
 STANDARD_NAMES = {
@@ -72,7 +72,7 @@ def export_captures_to_idx(spark: SparkSession, root: str, out_dir: str | None =
     recs = captures.prepared(images, labels).withColumn("group", F.concat_ws("/", "dataset", "split"))
     sizes = _check_one_size(recs, ["group"])
     sizes = {k[0]: v for k, v in sizes.items()}
-    out_dir = out_dir or job_dir(spark, "export_captures_to_idx", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "export_captures_to_idx", fresh=True)
 
     def target_of(group, kind):
         return f"{out_dir}/{group}/{kind}.idx"
@@ -96,7 +96,7 @@ def write_idx_parts(spark: SparkSession, root: str, dataset: str = "postal-forms
     recs = captures.prepared(images, labels).where((F.col("dataset") == dataset) & (F.col("split") == split))
     recs = recs.select(F.lit("parts").alias("group"), "sample_id", "height", "width", "pixels")
     sizes = _check_one_size(recs, ["group"])
-    out_dir = out_dir or job_dir(spark, "write_idx_parts", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "write_idx_parts", fresh=True)
     if not sizes:
         size = captures.clean_captures(images).where(F.col("dataset") == dataset).select("height", "width").first()
         h, w = (int(size["height"]), int(size["width"])) if size else (0, 0)
@@ -132,7 +132,7 @@ def embeddings_to_idx(spark: SparkSession, root: str, out_dir: str | None = None
     )
     recs = dense_index(usable, ["group"], "vec_id").drop("vec_id")
     sizes = {k[0]: v for k, v in _check_one_size(recs, ["group"]).items()}
-    out_dir = out_dir or job_dir(spark, "embeddings_to_idx", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "embeddings_to_idx", fresh=True)
 
     def target_of(group, kind):
         return f"{out_dir}/{STANDARD_NAMES[(group, kind)]}"
@@ -171,7 +171,7 @@ def enlarge_idx_dataset(spark: SparkSession, root: str, folder: str | None = Non
     for kind, row in facts.items():
         if int(row["n"]) * copies >= 2**32:
             raise datasets.InvalidInput(f"{paths['train_' + kind]}: {copies} copies overflow the 32-bit count")
-    out_root = out_root or job_dir(spark, "landing", fresh=True)
+    out_root = qualified(spark, out_root) or job_dir(spark, "landing", fresh=True)
     img, lab = facts["images"], facts["labels"]
     plan = [
         (paths["train_images"], f"{out_root}{folder}/{idx.TRAIN_IMAGES}-{copies}", 16,

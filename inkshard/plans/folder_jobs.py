@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from inkshard.operators import datasets, models as model_ops, reports
 from inkshard.plans import training
 from inkshard.plans.training import RunSpec
-from inkshard.session import job_dir, read_table, stored
+from inkshard.session import job_dir, qualified, read_table
 from inkshard.sources import idx
 from inkshard.sources.attempts import first_committed, write_attempt, write_once
 
@@ -116,7 +116,7 @@ def train_digit_classifier(
                    meta={"folder": folder, "copies": copies})
     result = training.fit(_tagged(records, "train", [0]), _tagged(records, "test", [0]), [spec], rounds=rounds,
                           counts={0: _n_train(checked)})
-    out_dir = out_dir or job_dir(spark, "train_digit_classifier", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "train_digit_classifier", fresh=True)
     history_path, _ = training.write_outputs(spark, result, [spec], out_dir)
     return _history_df(spark, history_path)
 
@@ -144,7 +144,7 @@ def train_with_shard_validation(
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size,
                    meta={"folder": folder, "copies": copies})
     test = _tagged(records, "test", [0]).withColumn("folder", F.lit(folder)).persist()
-    out_dir = out_dir or job_dir(spark, "train_with_shard_validation", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "train_with_shard_validation", fresh=True)
 
     def validate(r, results):
         models = results.withColumns({"folder": F.lit(folder), "layers": F.lit(layers)})
@@ -284,7 +284,7 @@ def fine_tune_model(
     )
     out_dir = job_dir(spark, "fine_tune_model", fresh=True)
     history_path, _ = training.write_outputs(spark, result, [spec], out_dir)
-    store = store_dir or job_dir(spark, "tuned_models")
+    store = qualified(spark, store_dir) or job_dir(spark, "tuned_models")
     digest = hashlib.md5(f"{model_id}:{folder}:{rounds}:{shards}:{seed}".encode()).hexdigest()
     new_id = int(digest[:15], 16)
     write_once(spark.createDataFrame(
@@ -331,7 +331,7 @@ def resume_training_after_stop(
     records, layers, checked = _folder_data(files, folder, copies)
     settings = {"folder": folder, "copies": copies, "shards": shards, "seed": seed, "lr": lr,
                 "batch_size": batch_size, "layers": layers}
-    state = state_dir or job_dir(spark, "resume", _input_key(checked, settings))
+    state = qualified(spark, state_dir) or job_dir(spark, "resume", _input_key(checked, settings))
     done = completed_rounds(state, rounds)
     start = max(done, default=0) + 1
     initial = None
@@ -384,7 +384,7 @@ def cache_prepared_samples(
     folder = folder or pick_folder(files)
     checked = datasets.check_folder(files, folder, copies)
     key = _input_key(checked, {"copies": copies})
-    base = cache_dir or job_dir(spark, "prepared")
+    base = qualified(spark, cache_dir) or job_dir(spark, "prepared")
     path = f"{base}/{key}"
     stored = first_committed(path)
     if stored is None:

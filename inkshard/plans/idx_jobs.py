@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkshard.operators import datasets, files as file_ops
-from inkshard.session import job_dir, read_table
+from inkshard.session import job_dir, qualified, read_table
 from inkshard.sources import idx
 
 
@@ -29,7 +29,7 @@ def validate_idx_files(spark: SparkSession, root: str, quarantine_dir: str | Non
     """Quarantine report of unusable folder splits. The report is also stored
     for the trainer and ingest jobs."""
     report = file_ops.validate_idx_files(_files(spark, root))
-    path = quarantine_dir or job_dir(spark, "quarantine", "idx_splits", fresh=True)
+    path = qualified(spark, quarantine_dir) or job_dir(spark, "quarantine", "idx_splits", fresh=True)
     report.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -77,7 +77,7 @@ def ingest_idx_drops(spark: SparkSession, root: str, out_dir: str | None = None)
     overwritten)."""
     files = _files(spark, root)
     pairs, quarantine = datasets.usable_split_pairs(files)
-    out_dir = out_dir or job_dir(spark, "ingest_idx_drops", fresh=True)
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "ingest_idx_drops", fresh=True)
     quarantine.write.parquet(f"{out_dir}/quarantine")
     samples = datasets.decode_split_pairs(pairs).select(
         "folder", "split", "sample_id", "height", "width", "pixels", "label"

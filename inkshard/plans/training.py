@@ -287,15 +287,18 @@ def release(broadcasts) -> None:
 
 
 def average(shard_results: DataFrame) -> dict:
-    """Plain element-wise mean of shard weights per run, computed on executors
-    (partial then final aggregate); one vector per run reaches the driver."""
+    """Plain element-wise mean of shard weights per run; one vector per run reaches
+    the driver. Shards are summed in groups first, so that of P shards no task merges
+    more than about twice the square root of P vectors."""
     rows = (
-        shard_results.select("run", array_to_vector("params").alias("v"))
+        shard_results.select("run", F.floor(F.sqrt("shard")).alias("part"), array_to_vector("params").alias("v"))
+        .groupBy("run", "part")
+        .agg(Summarizer.sum(F.col("v")).alias("v"), F.count(F.lit(1)).alias("n"))
         .groupBy("run")
-        .agg(Summarizer.mean(F.col("v")).alias("mean"))
+        .agg(Summarizer.sum(F.col("v")).alias("total"), F.sum("n").alias("n"))
         .collect()
     )
-    return {int(r["run"]): r["mean"].toArray() for r in rows}
+    return {int(r["run"]): r["total"].toArray() / r["n"] for r in rows}
 
 
 @dataclass

@@ -38,6 +38,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def qualified(spark: SparkSession, path: str | None) -> str | None:
+    """A folder with the scheme of the file system that Spark finds it in. Without
+    one, Spark would look on the default file system and tasks that write files on
+    their own disks."""
+    if not path:
+        return None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(folder).toString().rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
@@ -52,13 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current.rstrip("/")
+        return qualified(spark, current)
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="inkshard-")
     sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
-    return sc.getCheckpointDir().rstrip("/")
+    return qualified(spark, folder)
 
 
 def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
