@@ -1,11 +1,10 @@
-"""Approximate nearest neighbours through a neighbour graph.
-
-NN-descent: every vector starts with the best of a few random groups. Then vectors that
-share a neighbour are compared, as neighbours of neighbours tend to be neighbours,
-and each keeps the nearest it has met. A query walks this graph greedily from its
-own place: it looks at the neighbours of the best vectors found so far. Equal
-vectors are one node of the graph. The walk uses half precision; results are scored
-again on the original vectors.
+"""Exact nearest neighbours by cosine.
+
+Every query is compared with every vector, so no neighbour is missed at any size and
+the work grows with queries times vectors. Vectors travel in packed blocks: a block
+of queries meets a block of vectors in one matrix product. The product has single
+precision and only rules out what cannot be among the best, with room for its
+rounding; what is left is scored again in double precision.
 """
 
 from __future__ import annotations
@@ -18,14 +17,10 @@ from pyspark.sql import functions as F
 from inkshard.llm.corpus import Workspace
 from inkshard.session import read_table
 
-NEIGHBOURS = 32
-ROUNDS = 6
-GROUP = 64
-GROUPINGS = 4
-OFFERS = 5
-WIDTH = 192
-HOPS = 4
-EDGE = "node long, other long, score float"
+QUERIES = 1024
+VECTORS = 2048
+FOLDS = 8
+PAIRS_AT_ONCE = 1 << 16
 
 
 def usable(vector: Column) -> Column:
@@ -34,109 +29,74 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def matrix(column: pa.Array, dtype) -> np.ndarray:
-    """Rows of vectors, given as bytes of ``dtype``, with a length of 1."""
-    rows = np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1).astype(np.float64)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def places(groups: np.ndarray) -> np.ndarray:
+    """The place of each entry within its run of equal, sorted ``groups``, from 0."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
-def nearest(edges: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` best others of each node."""
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    edges = edges.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"))
-    return edges.withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep).drop("place")
+def best_of(row: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best ids of each row, each id once with its best score. Ties go to
+    the smaller id."""
+    order = np.lexsort((-score, ids, row))
+    row, ids, score = row[order], ids[order], score[order]
+    first = np.r_[True, (row[1:] != row[:-1]) | (ids[1:] != ids[:-1])][:len(row)]
+    row, ids, score = row[first], ids[first], score[first]
+    order = np.lexsort((ids, -score, row))
+    order = order[places(row[order]) < k]
+    return row[order], ids[order], score[order]
 
 
-def compare_groups(members: DataFrame) -> DataFrame:
-    """Edges between the members (centre, node, short, worst) of each group: the best
-    few of every member, if they beat the worst neighbour it has."""
+def unit_vectors(batch: pa.RecordBatch) -> np.ndarray:
+    """The embeddings of a batch with a length of 1. Scaling them first keeps squares
+    of very large or small components in range."""
+    rows = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    rows = rows / np.abs(rows).max(1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
-    def compare(rows: pa.Table):
-        nodes, worst = rows.column("node").to_numpy(), rows.column("worst").to_numpy()
-        vectors = matrix(rows.column("short").combine_chunks(), np.float16).astype(np.float32)
-        scores = vectors @ vectors.T
-        scores[nodes[:, None] == nodes] = -2
-        few = min(OFFERS, len(nodes))
-        best = np.argpartition(-scores, few - 1, axis=1)[:, :few]
-        value = np.take_along_axis(scores, best, 1)
-        row, at = np.nonzero((value > worst[:, None]) & (value > -2))
-        return nodes[row], nodes[best[row, at]], value[row, at]
 
-    def run(batches):
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            centre = table.column("centre").to_numpy()
-            cuts = np.r_[0, np.flatnonzero(centre[1:] != centre[:-1]) + 1]
-            found = [compare(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
-            held = table.slice(cuts[-1])
-            if found:
-                yield edges_of(found)
-        if held is not None and held.num_rows:
-            yield edges_of([compare(held)])
-
-    def edges_of(found):
-        node, other, score = map(np.concatenate, zip(*found))
-        return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score, pa.float32())],
-                                          names=["node", "other", "score"])
-
-    return members.repartition("centre").sortWithinPartitions("centre").select(
-        "centre", "node", "short", "worst").mapInArrow(run, EDGE)
-
-
-def neighbour_graph(work: Workspace, nodes: DataFrame) -> DataFrame:
-    """The approximate nearest neighbours (node, other, score) of all ``nodes``
-    (node, short)."""
-    groups = nodes.count() // GROUP + 1
-    # Groups of several groupings overlap at random, which ties the whole graph together.
-    centres = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(groups)) + i * groups for i in range(GROUPINGS)]
-    start = nodes.select(F.explode(F.array(*centres)).alias("centre"), "node", "short",
-                         F.lit(-2.0).cast("float").alias("worst"))
-    edges = work.store("edges0", nearest(compare_groups(start), NEIGHBOURS))
-    sample = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node"))
-    for step in range(1, ROUNDS + 1):
-        back = edges.select(F.col("other").alias("centre"), "node").withColumn("place", F.row_number().over(sample))
-        pairs = edges.select(F.col("node").alias("centre"), F.col("other").alias("node")).unionByName(
-            back.where(F.col("place") <= NEIGHBOURS).drop("place")).distinct()
-        worst = edges.groupBy("node").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n"))
-        known = nodes.join(worst, "node", "left").select(
-            "node", "short", F.when(F.col("n") >= NEIGHBOURS, F.col("worst")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
-        offers = compare_groups(pairs.join(known, "node"))
-        edges = work.store(f"edges{step}", nearest(edges.unionByName(offers), NEIGHBOURS))
-        work.drop(f"edges{step - 1}")
-    return edges
-
-
-def score_pairs(pairs: DataFrame, left: str, right: str, dtype, kind: str) -> DataFrame:
-    """``pairs`` (node, other) with the cosine of two columns of packed vectors."""
+def packed(rows: DataFrame, size: int, copies: int | None = None) -> DataFrame:
+    """Rows (vec_id, embedding) as blocks (ids, vectors) of at most ``size``. With
+    ``copies``, equal vectors of a block stay with that many of their smallest ids."""
 
     def run(batches):
-        for b in batches:
-            if b.num_rows:
-                score = (matrix(b.column(left), dtype) * matrix(b.column(right), dtype)).sum(1)
-                yield pa.RecordBatch.from_arrays([b.column("node"), b.column("other"), pa.array(
-                    score, pa.float32() if kind == "float" else pa.float64())], names=["node", "other", "score"])
-
-    return pairs.select("node", "other", left, right).mapInArrow(run, f"node long, other long, score {kind}")
-
-
-def walk(work: Workspace, nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The best nodes (node, other, score) that a greedy walk from each start finds."""
-    found = edges.join(starts, "node", "left_semi").withColumn("opened", F.lit(False))
-    steps = edges.select(F.col("node").alias("other"), F.col("other").alias("next"))
-    ends = nodes.select(F.col("node").alias("other"), F.col("short").alias("end"))
-    for hop in range(1, HOPS):
-        met = found.where("not opened").join(steps, "other").select("node", F.col("next").alias("other"), F.lit(False).alias("known"))
-        # One aggregate drops both repeats and what was scored before.
-        fresh = met.where("node <> other").unionByName(found.select("node", "other", F.lit(True).alias("known"))).groupBy(
-            "node", "other").agg(F.max("known").alias("known")).where("not known").drop("known")
-        scored = score_pairs(fresh.join(ends, "other").join(nodes, "node"), "short", "end", np.float16, "float")
-        every = found.withColumn("opened", F.lit(True)).unionByName(scored.withColumn("opened", F.lit(False)))
-        best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-        found = work.store(f"found{hop}", every.withColumn("place", F.row_number().over(best)).where(
-            F.col("place") <= WIDTH).drop("place"))
-    return found.drop("opened")
+        for batch in batches:
+            for at in range(0, batch.num_rows, size):
+                part = batch.slice(at, size)
+                ids, vectors = part.column("vec_id").to_numpy(), unit_vectors(part)
+                if copies:
+                    _, first, same = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_index=True, return_inverse=True)
+                    same, ids, _ = best_of(same, ids, np.zeros(len(ids)), copies)
+                    vectors = vectors[first[same]]
+                yield pa.RecordBatch.from_pydict({"ids": pa.array([ids.tobytes()], pa.binary()),
+                                                  "vectors": pa.array([vectors.tobytes()], pa.binary())})
+
+    return rows.mapInArrow(run, "ids binary, vectors binary")
+
+
+def unpacked(ids: pa.Scalar, vectors: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(ids.as_buffer(), np.int64)
+    return ids, np.frombuffer(vectors.as_buffer(), np.float64).reshape(len(ids), -1)
+
+
+def nearest_in_block(asked: np.ndarray, starts: np.ndarray, ids: np.ndarray, ends: np.ndarray, k: int):
+    """The ``k`` nearest ids (row, id, score) in a block of each row of ``starts``,
+    without the row's own id in ``asked``."""
+    rough = starts.astype(np.float32) @ ends.astype(np.float32).T
+    # So many of the best rows hold k ids besides the own one, even if ids repeat.
+    enough = k + 1 + len(ids) - len(np.unique(ids))
+    folds = FOLDS if len(ids) >= 4 * FOLDS * enough else 1
+    width = len(ids) // folds
+    if width > enough:
+        # The best of each fold are values of their own, so this many values reach the bound.
+        best = rough[:, :folds * width].reshape(len(rough), folds, width).max(1)
+        bound = np.partition(best, width - enough, axis=1)[:, width - enough]
+        row, at = np.nonzero(rough >= (bound - (starts.shape[1] + 2) * 2.0 ** -22)[:, None])
+    else:
+        row, at = np.nonzero(np.ones(rough.shape, bool))
+    other = asked[row] != ids[at]
+    row, at = row[other], at[other]
+    score = [(starts[row[i:i + PAIRS_AT_ONCE]] * ends[at[i:i + PAIRS_AT_ONCE]]).sum(1) for i in range(0, len(row), PAIRS_AT_ONCE)]
+    return best_of(row, ids[at], np.concatenate([np.zeros(0), *score]), k)
 
 
 def search(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
@@ -144,42 +104,34 @@ def search(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 5)
     embedding) for which ``queries`` holds: query_id, rank, vec_id and score.
 
     Ties go to the smaller vec_id. Vectors that are null, zero or not finite take no
-    part; all others must have one length. Rows that share a vec_id are candidates of
-    their own, but no row is a candidate for its own id.
+    part; all others must have one length. Rows that share a vec_id count as one
+    candidate with the best of their scores, and never for their own id.
     """
     work = Workspace(spark)
+    embedding = F.col("embedding").cast("array<double>").alias("embedding")
+    rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    asked = rows.where(F.coalesce(queries, F.lit(False))).select(F.col("vec_id").cast("long"), embedding)
+    asked = asked.distinct().coalesce(asked.count() // QUERIES + 1)
+    blocks = work.store("queries", packed(asked, QUERIES).withColumn("block", F.monotonically_increasing_id()))
+    ends = work.store("vectors", packed(rows.select(F.col("vec_id").cast("long"), embedding), VECTORS, k + 1))
 
-    def shorten(batches):
+    def run(batches):
+        found = {}
         for b in batches:
-            rows = [np.array(v, np.float64) for v in b.column("embedding").to_pylist()]
-            unit = [(v / np.abs(v).max()) for v in rows]
-            yield pa.RecordBatch.from_arrays([
-                b.column("vec_id"), b.column("query"), pa.array([v.tobytes() for v in rows], pa.binary()),
-                pa.array([(v / np.linalg.norm(v)).astype(np.float16).tobytes() for v in unit], pa.binary())],
-                names=["vec_id", "query", "vector", "short"])
-
-    rows = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding", F.coalesce(queries, F.lit(False)).alias("query"))
-    rows = rows.mapInArrow(shorten, "vec_id long, query boolean, vector binary, short binary")
-    rows = work.store("rows", rows.withColumn("node", F.xxhash64("vector")))
-    nodes = work.store("nodes", rows.groupBy("node").agg(F.first("short").alias("short"), F.first("vector").alias("vector")))
-    short = nodes.select("node", "short")
-    starts = rows.where("query").select("node").distinct()
-    found = walk(work, short, neighbour_graph(work, short), starts)
-    # More than k nodes, as half precision may have swapped neighbours in rank.
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 4 * k).select("node", "other")
-    found = found.unionByName(starts.select("node", F.col("node").alias("other")))
-    ends = nodes.select(F.col("node").alias("other"), F.col("vector").alias("end"))
-    exact = score_pairs(found.join(ends, "other").join(nodes, "node"), "vector", "end", np.float64, "double")
-    first = Window.partitionBy("node").orderBy("vec_id")
-    members = rows.select("node", "vec_id").withColumn("place", F.row_number().over(first)).where(
-        F.col("place") <= k + 1).select(F.col("node").alias("other"), "vec_id")
-    asked = rows.where("query").select("node", F.col("vec_id").alias("query_id"))
+            for i, block in enumerate(b.column("block").to_pylist()):
+                asked, starts = unpacked(b.column("asked")[i], b.column("starts")[i])
+                new = nearest_in_block(asked, starts, *unpacked(b.column("ids")[i], b.column("vectors")[i]), k)
+                if block in found:
+                    new = best_of(*map(np.concatenate, zip(found[block][1], new)), k)
+                found[block] = asked.copy(), new
+        for asked, (row, ids, score) in found.values():
+            yield pa.RecordBatch.from_pydict({"query_id": pa.array(asked[row]), "vec_id": pa.array(ids), "score": pa.array(score)})
+
+    pairs = ends.crossJoin(blocks.select("block", F.col("ids").alias("asked"), F.col("vectors").alias("starts")))
+    near = pairs.mapInArrow(run, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    near = Window.partitionBy("node").orderBy(F.desc("score"), "vec_id")
-    listed = exact.join(members, "other").withColumn("place", F.row_number().over(near)).where(F.col("place") <= k + 1)
-    return listed.join(asked, "node").where("vec_id <> query_id").withColumn("rank", F.row_number().over(rank)).where(
-        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return near.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

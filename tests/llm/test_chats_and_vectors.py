@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from inkshard.llm import chat_format, nearest_neighbours
@@ -53,3 +54,24 @@ def test_fewer_candidates_than_asked(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours.search(spark, few, F.lit(True)).collect()] in (
         [(0, 1), (1, 0)], [(1, 0), (0, 1)])
+
+
+def nearest_by_force(ids, vectors, query, k=5):
+    """The k nearest other ids of a query id, each with the best of its rows."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = (unit[ids == query] @ unit.T).max(0).round(12)
+    ranked = dict.fromkeys(int(ids[i]) for i in np.lexsort((ids, -score)) if ids[i] != query)
+    return list(ranked)[:k]
+
+
+def listed(found, query):
+    return [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)]
+
+
+def test_no_neighbour_is_missed_in_a_large_table(spark):
+    vectors = np.random.default_rng(6).normal(size=(60_000, 64)).astype(np.float32)
+    ids = np.arange(len(vectors))
+    frame = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(vectors))}))
+    found = nearest_neighbours.search(spark, frame, F.col("vec_id") % 500 == 0).collect()
+    for query in range(0, len(ids), 500):
+        assert listed(found, query) == nearest_by_force(ids, vectors.astype(float), query)
