@@ -75,3 +75,16 @@ def test_no_neighbour_is_missed_in_a_large_table(spark):
     found = nearest_neighbours.search(spark, frame, F.col("vec_id") % 500 == 0).collect()
     for query in range(0, len(ids), 500):
         assert listed(found, query) == nearest_by_force(ids, vectors.astype(float), query)
+
+
+def test_repeated_rows_leave_all_neighbours(spark):
+    rnd = np.random.default_rng(7)
+    ids, vectors = np.arange(300), rnd.normal(size=(300, 16))
+    # Id 50 has twenty equal rows and one other, id 100 two equal rows, and id 7 two different ones.
+    ids = np.r_[ids, [50] * 20, 50, 100, 7]
+    vectors = np.vstack([vectors, [vectors[50]] * 20, rnd.normal(size=16), vectors[100], vectors[50] + 0.01])
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)]
+    found = nearest_neighbours.search(
+        spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+    for query in range(0, 300, 50):
+        assert listed(found, query) == nearest_by_force(ids, vectors, query)
