@@ -28,6 +28,11 @@ LONGEST_WORD = 32
 WORDS_AT_ONCE = 1 << 14
 SMOOTHING = 0.5
 SHORT_BITS = 20
+# In log probability a character: what an unknown word costs at most, the room that a text
+# of one character gets, as short texts vary more, and the room below the labelled texts.
+WORST_FIT = -5.0
+SHORT_TEXT = 3.0
+ROOM = 0.5
 BASE = np.uint64(hashing.BASE)
 
 
@@ -93,7 +98,8 @@ def word_scores(words: list[str], keys: np.ndarray, longest: int, chances: np.nd
                 piece = table[size][:, end - size]
                 used = np.flatnonzero((piece >= 0) | ((size == 1) & (codes[:, end - 1] > 0)))
                 sums[end, used] += sums[end - size, used] * chances[piece[used]]
-        out[part] = np.log(sums[(codes > 0).sum(1), np.arange(len(part))])
+        # Long runs of unknown characters can fall below the least number there is.
+        out[part] = np.log(np.maximum(sums[(codes > 0).sum(1), np.arange(len(part))], np.finfo(float).tiny))
     return out
 
 
@@ -111,13 +117,18 @@ def letter_words(batch: pa.RecordBatch, classes: np.ndarray):
     return words, np.array(owner, np.int64), len(pieces), parts
 
 
+def labelled_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` labelled documents (text, lang) at most, chosen by a hash."""
+    labelled = docs.where("text is not null and lang is not null").select("text", "lang")
+    share = min(1.0, rows / max(1, labelled.count()))
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def learn(spark: SparkSession, docs: DataFrame, pieces: list[str], rows: int = TRAINING_ROWS) -> tuple:
     """Piece probabilities by language from labelled ``docs`` (text, lang): at most
     about ``rows`` of them, chosen by a hash. What returns to the driver is one count
     a piece and language."""
-    labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labelled_sample(docs, rows)
     keys, longest = fingerprints(pieces)
     known = spark.sparkContext.broadcast((pretokens.character_classes(), keys))
 
@@ -146,13 +157,19 @@ def learn(spark: SparkSession, docs: DataFrame, pieces: list[str], rows: int = T
     for lang, piece, n in found:
         counts[piece, languages.index(lang)] += n
     counts[-1] = SMOOTHING / len(keys)
-    return languages, keys, longest, counts / counts.sum(0)
+    chances = counts / counts.sum(0)
+    # What no language has speaks for none of them, not for the one with the fewest texts.
+    unseen = (counts <= SMOOTHING).all(1)
+    chances[unseen] = chances[unseen].min(1, keepdims=True, initial=1.0)
+    return languages, keys, longest, chances
 
 
 def identify(spark: SparkSession, docs: DataFrame, model: tuple) -> DataFrame:
-    """``docs`` with lang_pred and score, the share of that language among all
-    learned ones given the text (0 to 1). A text that is null or has no letter gets
-    ``und`` and 0, and so does every text if no language was learned."""
+    """``docs`` with lang_pred, score and fit. The score is the share of that language
+    among all learned ones given the text (0 to 1). The fit is the log probability a
+    character, with some room for short texts; it is low in a language that was not
+    learned. A text that is null or has no letter gets ``und``, 0 and no fit, and so
+    does every text if no language was learned."""
     known = spark.sparkContext.broadcast((pretokens.character_classes(), model))
 
     def run(batches):
@@ -160,8 +177,12 @@ def identify(spark: SparkSession, docs: DataFrame, model: tuple) -> DataFrame:
         for batch in batches:
             words, owner, n, parts = letter_words(batch, classes)
             scores, lettered = np.zeros((n, max(1, len(languages)))), np.zeros(n, bool)
+            fits, sizes = np.zeros(scores.shape), np.zeros(n)
             if words and languages:
-                np.add.at(scores, owner, word_scores(words, keys, longest, chances))
+                found, size = word_scores(words, keys, longest, chances), np.array([len(w) for w in words])
+                np.add.at(scores, owner, found)
+                np.add.at(fits, owner, np.maximum(found, WORST_FIT * size[:, None]))
+                np.add.at(sizes, owner, size)
                 lettered[owner] = True
             for rows, which, bounds in parts:
                 total = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores[which], 0)])[bounds]
@@ -169,10 +190,24 @@ def identify(spark: SparkSession, docs: DataFrame, model: tuple) -> DataFrame:
                 any_letter = np.diff(np.r_[0, np.cumsum(lettered[which])][bounds]) > 0
                 best = total.argmax(1)
                 share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+                fit = np.diff(np.vstack([np.zeros(fits.shape[1]), np.cumsum(fits[which], 0)])[bounds], axis=0)
+                size = np.maximum(1, np.diff(np.r_[0, np.cumsum(sizes[which])][bounds]))
+                fit = fit[np.arange(len(best)), best] / size + SHORT_TEXT / np.sqrt(size)
                 yield extend(rows, lang_pred=pa.array([languages[b] if ok else UNKNOWN for b, ok in zip(best, any_letter)],
-                                                      pa.string()), score=pa.array(np.where(any_letter, share, 0.0)))
+                                                      pa.string()), score=pa.array(np.where(any_letter, share, 0.0)),
+                             fit=pa.array(fit, mask=~any_letter))
+
+    return docs.mapInArrow(run, extended(docs, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                                         StructField("fit", DoubleType())))
+
 
-    return docs.mapInArrow(run, extended(docs, StructField("lang_pred", StringType()), StructField("score", DoubleType())))
+def least_fits(spark: SparkSession, docs: DataFrame, model: tuple, rows: int = TRAINING_ROWS) -> dict[str, float]:
+    """The least fit by language that a text needs to count as one of it: what all but
+    one in a thousand labelled ``docs`` reach, with some room for other kinds of text,
+    and more room where few texts show the range."""
+    fits = identify(spark, labelled_sample(docs, rows), model).where("fit is not null").groupBy("lang").agg(
+        F.percentile_approx("fit", 0.001), F.count(F.lit(1)))
+    return {lang: least - ROOM - n ** -0.5 for lang, least, n in fits.collect()}
 
 
 def held_out() -> Column:

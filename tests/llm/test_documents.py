@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from inkshard.llm import (
     byte_bpe, language_id, near_duplicates, pretokens, quality_rules, repeated_bytes, repeated_passages, secret_scan,
     sequence_packing,
@@ -195,6 +196,22 @@ def test_languages_held_out(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_only_known_languages_stay(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    known = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    # Sentences made up for the test; the labelled documents are English, German, French and Spanish.
+    clean = ["This morning we went to the market and bought fresh vegetables.", "Thanks a lot for your help!",
+             "Heute Morgen gingen wir auf den Markt und kauften frisches Gemüse.", "Esta mañana fuimos al mercado.",
+             "The Russian word for a sight of the town is достопримечательность, and it is a long one to learn."]
+    foreign = ["Сегодня утром мы пошли на рынок и купили свежие овощи для супа.", "今天早上我们去市场买了新鲜的蔬菜来做汤。" * 5,
+               "Dzisiaj rano poszliśmy na rynek i kupiliśmy świeże warzywa na zupę."]
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(clean + foreign)], known.schema)
+    kept = {r.doc_id for r in corpus_pipeline.known_languages(spark, known.unionByName(more), root).select("doc_id").collect()}
+    assert {i for i in kept if i < 0} == {-1 - i for i in range(len(clean))}
+    labelled = [r.doc_id for r in known.where("lang is not null and text rlike '[a-z]'").collect()]
+    assert len(kept & set(labelled)) >= 0.99 * len(labelled)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_groups(spark, empty).count() == 0
