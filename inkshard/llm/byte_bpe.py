@@ -23,8 +23,8 @@ from inkshard.llm.corpus import (
 )
 from inkshard.session import read_table
 
-WORDS_CHUNK = 32 << 20
-SLICE = 4 << 20
+WORDS_CHUNK = 8 << 20
+SLICE = 1 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:

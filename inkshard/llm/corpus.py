@@ -2,7 +2,7 @@
 
 Operators that compare every position of a corpus with every other one would
 shuffle a row per word or byte. Instead a corpus is stored once as *chunks*:
-rows that hold a few megabytes of documents as one compressed Arrow batch, with
+rows that hold about two megabytes of documents as one compressed Arrow batch, with
 all columns. Tasks compute keys for the positions of a chunk with NumPy and send
 them to buckets as packed arrays; a bucket compares the keys it receives and
 answers each chunk with the positions it found. Chunks have ids of their own, so
@@ -22,8 +22,8 @@ from pyspark.sql.types import StructField, StructType
 
 from inkshard.session import job_dir
 
-CHUNK_BYTES = 8 << 20
-BUCKET_BYTES = 64 << 20
+CHUNK_BYTES = 2 << 20
+BUCKET_BYTES = 16 << 20
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PARTS = "chunk long, part binary"
 BUCKETED = "bucket int, chunk long, part binary"
@@ -130,7 +130,7 @@ def unpack(body: bytes) -> pa.RecordBatch:
 
 def bucket_count(spark: SparkSession, docs: DataFrame, text: str = "text") -> int:
     """Buckets for keys of every position of ``docs``: as many as Spark shuffles
-    into, and more where one would get the keys of over 64 MB of text."""
+    into, and more where one would get the keys of over 16 MB of text."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 

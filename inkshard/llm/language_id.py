@@ -109,7 +109,7 @@ def letter_words(batch: pa.RecordBatch, classes: np.ndarray):
     _, pieces, parts = pieces_of(batch, "text", classes)
     words, owner = [], []
     for i, piece in enumerate(pieces):
-        word = piece.decode("utf-8").lower().replace("̇", "")
+        word = piece.decode("utf-8").lower().replace("̇", "").replace("'", "")
         if word.lstrip(" ").isalpha():
             for at in range(0, len(word), LONGEST_WORD):
                 words.append(word[at:at + LONGEST_WORD])

@@ -23,8 +23,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField
 from inkshard.llm import hashing
 from inkshard.llm.components import connected_components
 from inkshard.llm.corpus import (
-    BUCKETED, Workspace, bucket_count, each_chunk, exchange, extend, extended, pack, scatter, text_bytes, unpack,
-    with_answers,
+    BUCKETED, Workspace, bucket_count, each_chunk, exchange, extend, extended, pack, scatter, slices, text_bytes,
+    unpack, with_answers,
 )
 from inkshard.session import read_table
 
@@ -32,6 +32,7 @@ WORDS = 5
 SLOT_BITS = 18
 SLOT_PARTS = 16
 SMALL_BAND = 64
+SLICE = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -39,15 +40,16 @@ LOWER[65:91] += 32
 def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     """The distinct shingles of each text, as sorted fingerprints. A text with
     fewer words than a shingle has one, of all its words; one without words none."""
-    data, offsets = text_bytes(batch.column("text"))
-    items, bounds = hashing.words(LOWER[data], offsets)
-    runs = hashing.sequences(items, WORDS)
     out = []
-    for a, b in zip(bounds, bounds[1:]):
-        if b - a >= WORDS:
-            out.append(np.unique(runs[a:b - WORDS + 1]))
-        else:
-            out.append(hashing.sequences(items[a:b], b - a) + np.uint64(b - a) if b > a else runs[:0])
+    for rows in slices(batch, "text", SLICE):
+        data, offsets = text_bytes(rows.column("text"))
+        items, bounds = hashing.words(LOWER[data], offsets)
+        runs = hashing.sequences(items, WORDS)
+        for a, b in zip(bounds, bounds[1:]):
+            if b - a >= WORDS:
+                out.append(np.unique(runs[a:b - WORDS + 1]))
+            else:
+                out.append(hashing.sequences(items[a:b], b - a) + np.uint64(b - a) if b > a else runs[:0])
     return out
 
 

@@ -62,7 +62,7 @@ def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndar
 def distinct(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pieces, in the order of their fingerprints: fingerprints, the
     number of a piece with each, and for every piece the number of its fingerprint."""
-    keys = hashing.spans(hashing.prefix_sums(data), starts, np.r_[starts[1:], len(data)][:len(starts)])
+    keys = hashing.segments(data, starts, np.r_[starts[1:], len(data)][:len(starts)])
     return np.unique(keys, return_index=True, return_inverse=True)
 
 

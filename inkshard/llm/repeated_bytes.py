@@ -29,14 +29,22 @@ PHRASE_BITS = 6
 WHOLE, EDGE = 1, 2
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def triggers(data: np.ndarray) -> np.ndarray:
+    """Where strings of a few bytes begin whose hash ends a phrase."""
+    found = [np.zeros(0, np.int64)]
+    for i in range(0, len(data) - TRIGGER_BYTES + 1, hashing.BLOCK):
+        part = np.lib.stride_tricks.sliding_window_view(data[i:i + hashing.BLOCK + TRIGGER_BYTES - 1], TRIGGER_BYTES)
+        short = hashing.mix(np.ascontiguousarray(part).view(np.uint64).ravel())
+        found.append(i + np.flatnonzero(short >> np.uint64(64 - PHRASE_BITS) == 0))
+    return np.concatenate(found)
+
+
+def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings of ``length`` bytes that share their first trigger: first
     start, number of starts and trigger of each run. Strings with no trigger in
     their first three quarters are runs of their own, with no trigger (-1)."""
     reach = length * 3 // 4
-    n = max(0, len(data) - TRIGGER_BYTES + 1)
-    rolling = (sums[TRIGGER_BYTES:] - sums[:n]) * hashing.powers(hashing.INVERSE, len(sums))[:n] if n else sums[:0]
-    trigger = np.flatnonzero(rolling >> np.uint64(64 - PHRASE_BITS) == 0)
+    trigger = triggers(data)
     text = np.searchsorted(offsets, trigger, side="right") - 1
     begin, end = offsets[text], offsets[text + 1]
     before = np.r_[-1, trigger[:-1]] + 1 if len(trigger) else trigger
@@ -71,12 +79,12 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 40
 
     def parse(chunk, batch):
         data, offsets = text_bytes(batch.column("text"))
-        sums = hashing.prefix_sums(data)
-        first, count, trigger = phrases(data, offsets, sums, length)
-        whole = hashing.spans(sums, first, first + count - 1 + length)
+        windows = hashing.Windows(data)
+        first, count, trigger = phrases(data, offsets, length)
+        whole = windows.of(first, first + count - 1 + length)
         follows = whole.copy()
         met = trigger >= 0
-        follows[met] = hashing.spans(sums, trigger[met], trigger[met] + context)
+        follows[met] = windows.of(trigger[met], trigger[met] + context)
         whole = hashing.mix(whole + count.astype(np.uint64))
         yield from scatter(chunk, follows, buckets, follows, whole, first.astype(np.uint32), count.astype(np.uint16))
 
@@ -99,13 +107,12 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 40
 
     def suffixes(chunk, batch, parts):
         data, _ = text_bytes(batch.column("text"))
-        sums = hashing.prefix_sums(data)
         told = [unpack_columns(part, np.uint32, np.uint16, np.uint8) for part in parts]
         if told:
             first, count, kind = (np.concatenate(c).astype(np.int64) for c in zip(*told))
             first, count = first[kind >= EDGE], count[kind >= EDGE]
             at = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-            keys = hashing.spans(sums, at, at + length)
+            keys = hashing.Windows(data).of(at, at + length)
             yield from scatter(chunk, keys, buckets, keys, at.astype(np.uint32))
 
     def compare_suffixes(chunks, keys, places):

@@ -78,16 +78,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
         at = hashing.inside(bounds, window)
         at = at[before[at + window - block + 1] > before[at]]
         keys = hashing.sequences(items, window)[at]
-        yield from scatter(chunk, keys, buckets, keys, at.astype(np.uint32))
-
-    def later(chunks, keys, places):
-        """Windows that an earlier one equals; they come in corpus order."""
-        order = np.argsort(keys, kind="stable")
-        again = order[1:][keys[order][1:] == keys[order][:-1]]
+        more = hashing.sequences(items, window, first=window)[at].astype(np.uint32)
+        yield from scatter(chunk, keys, buckets, keys, more, at.astype(np.uint32))
+
+    def later(chunks, keys, more, places):
+        """Windows that an earlier one equals, by 96 bits; they come in corpus order."""
+        order = np.lexsort((more, keys))
+        keys, more = keys[order], more[order]
+        again = order[1:][(keys[1:] == keys[:-1]) & (more[1:] == more[:-1])]
         yield from answer(chunks[again], places[again])
 
     sent = each_chunk(with_answers(chunks, found), extend_hits, BUCKETED)
-    repeats = work.store("repeats", exchange(sent, buckets, (np.uint64, np.uint32), later))
+    repeats = work.store("repeats", exchange(sent, buckets, (np.uint64, np.uint32, np.uint32), later))
     work.drop("hits")
 
     def cut(chunk, batch, parts):

@@ -71,6 +71,21 @@ def test_near_duplicates(spark, docs, rows):
     assert "n_removed" in found[0]
 
 
+def test_long_words_that_differ_stay_apart(spark):
+    """Two words made up to look alike to hashes that count modulo a power of two: a
+    sequence without a third repeat, and the same with its letters swapped."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    texts = [" ".join([w] * 20 + [str(i) for i in range(5)]) for w in (word, other)] + [word, other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    groups = near_duplicates.near_duplicate_groups(spark, docs).collect()
+    assert sorted(r.component_id for r in groups) == [0, 1, 2, 3]
+    assert {r.n_removed for r in repeated_passages.remove_repeated_passages(spark, docs).collect()} == {0}
+    ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_bpe.decode(spark, byte_bpe.encode(spark, docs, ranks), ranks).collect()
+    assert {r.doc_id: r.text_bytes.decode() for r in decoded} == dict(enumerate(texts))
+
+
 def test_near_duplicates_among_edited_copies(spark):
     """Copies edited at one to nine places, and texts around a common passage: most
     share blocks, and similar and dissimilar pairs lie on both sides of the bound."""
@@ -220,3 +235,10 @@ def test_empty_tables(spark):
     model = language_id.learn(spark, empty.select("text", "lang"), ["a", "b"])
     texts = spark.createDataFrame([(1, "words", None, None)], SCHEMA)
     assert language_id.identify(spark, texts, model).first().lang_pred == language_id.UNKNOWN
+
+
+def test_contractions_have_letters(spark):
+    docs = spark.createDataFrame([("it's the dog's", "en"), ("'s", None), ("l' d'", None), ("' 1 !", None)], "text string, lang string")
+    pieces = ["s", "t", " it", " the", " dog", "l", "d", " d"]
+    found = language_id.identify(spark, docs, language_id.learn(spark, docs, pieces)).collect()
+    assert [r.lang_pred for r in found] == ["en", "en", "en", language_id.UNKNOWN]
