@@ -179,8 +179,8 @@ def load_dataset(files: DataFrame, folder: str, copies: int = 1) -> DataFrame:
     )
 
 
-def usable_split_pairs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pairs with file bytes of every usable folder split, quarantine rows)."""
+def usable_splits(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(every usable folder split with its paths and header facts, quarantine rows)."""
     checked = idx.validate_splits(idx.idx_headers(files))
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "folder", "split", F.col("failing_file").alias("file_name"), "reason"
@@ -190,7 +190,18 @@ def usable_split_pairs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("img.path").alias("img_path"), F.col("lab.path").alias("lab_path"),
         F.col("img.n").alias("n"), F.col("img.height").alias("height"), F.col("img.width").alias("width"),
     )
-    return _attach_content(usable, _content(files), broadcast_plan=False), quarantine
+    return usable, quarantine
+
+
+def with_content(splits: DataFrame, files: DataFrame) -> DataFrame:
+    """Folder splits with the bytes of their files as images and labels."""
+    return _attach_content(splits, _content(files), broadcast_plan=False)
+
+
+def usable_split_pairs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pairs with file bytes of every usable folder split, quarantine rows)."""
+    usable, quarantine = usable_splits(files)
+    return with_content(usable, files), quarantine
 
 
 def test_records(files: DataFrame, folders: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def export_captures_to_idx(spark: SparkSession, root: str, out_dir: str | None =
     rows = _single_files(spark, recs.select("group", "sample_id", "height", "width", "pixels", "label"), sizes,
                          out_dir, target_of)
     return spark.createDataFrame(
-        [(g.split("/", 1)[0], g.split("/", 1)[1], kind, n, length, md5) for g, kind, n, length, md5, _ in rows],
+        [(*g.rsplit("/", 1), kind, n, length, md5) for g, kind, n, length, md5, _ in rows],
         "dataset string, split string, kind string, n long, length long, content_md5 string",
     )
 
@@ -100,7 +100,7 @@ def write_idx_parts(spark: SparkSession, root: str, dataset: str = "postal-forms
     if not sizes:
         size = captures.clean_captures(images).where(F.col("dataset") == dataset).select("height", "width").first()
         h, w = (int(size["height"]), int(size["width"])) if size else (0, 0)
-        n_bytes, md5 = idx_writer._write_bytes(f"{out_dir}/parts/images/part-{0:015d}", [idx_writer.header("images", 0, h, w)])
+        n_bytes, md5 = idx_writer.write_bytes(f"{out_dir}/parts/images/part-{0:015d}", [idx_writer.header("images", 0, h, w)])
         return spark.createDataFrame([(0, 0, n_bytes, md5)], "first_id long, n long, length long, content_md5 string")
     parts, staging = idx_writer.write_parts(recs, out_dir, complete=True, per_part=records_per_part)
     rows = parts.select("first_id", "n", "length", "content_md5").collect()

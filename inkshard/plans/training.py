@@ -94,9 +94,11 @@ def _check_broadcast(models: dict) -> None:
         )
 
 
-def shard_samples(train: DataFrame, specs: list[RunSpec], counts: dict | None = None) -> tuple[DataFrame, dict]:
+def shard_samples(train: DataFrame, specs: list[RunSpec], counts: dict | None = None,
+                  placed: bool = False) -> tuple[DataFrame, dict]:
     """Tag rows (``run``, dense ``sample_id`` 0..N-1) with their shard and a
-    global task number, and place task t in partition t.
+    global task number, and place task t in partition t, unless rows are ``placed``
+    so that no shard spans partitions.
 
     ``counts`` gives N per run when it is already known (for IDX input, from
     the header, as the trainer sizes its shards); otherwise it is counted.
@@ -146,9 +148,8 @@ def shard_samples(train: DataFrame, specs: list[RunSpec], counts: dict | None =
             "label",
             x_col,
         )
-        .repartitionById(max(base, 1), F.col("task"))
     )
-    return sharded, info
+    return (sharded if placed else sharded.repartitionById(max(base, 1), F.col("task"))), info
 
 
 def _train_partition(params_bc, layers_bc, settings_bc):
@@ -319,6 +320,7 @@ def fit(
     report_start: bool = False,
     counts: dict | None = None,
     on_shards: Callable[[int, DataFrame], None] | None = None,
+    placed: bool = False,
 ) -> FitResult:
     """Train every run for ``rounds`` rounds (from ``start_round``).
 
@@ -329,7 +331,8 @@ def fit(
     initialisation). ``on_round(r, weights, metrics)`` is called as soon as a
     round is evaluated, while the next one trains, for example to record progress.
     ``on_shards(r, results)`` sees each round's shard results, with their weights,
-    before the next round starts.
+    before the next round starts. ``placed`` says that each shard's rows lie in one
+    partition of ``train`` already, so that they need not be shuffled.
     """
     models = {}
     for s in specs:
@@ -342,7 +345,7 @@ def fit(
         if models[s.run].size != mlp.num_params(s.layers):
             raise TrainingError(f"run {s.run}: weights do not match layers {s.layers}")
     layers = {s.run: list(s.layers) for s in specs}
-    sharded, info = shard_samples(train, specs, counts)
+    sharded, info = shard_samples(train, specs, counts, placed)
     sharded = sharded.persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = None
     if test is not None:

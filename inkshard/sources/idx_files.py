@@ -11,26 +11,46 @@ returned unchanged, as Arrow batches.
 Options:
 
 * ``path``: one path, a comma-separated list, or a glob.
-* ``kind``: ``images`` (default) or ``labels``; selects the schema, and files
-  whose magic does not match are rejected with an error naming the file.
+* ``kind``: ``images`` (default), ``labels`` or ``pairs``; selects the schema, and
+  files whose magic does not match are rejected with an error naming the file. For
+  pairs, ``path`` names image files and each record comes with its label from the file
+  whose name has ``labels-idx1`` for ``images-idx3``.
 * ``mode``: ``records`` (default) or ``headers`` (one row per file: path, magic,
   n, height, width, read from the first 16 bytes only).
 * ``start`` / ``end``: keep only record ids in [start, end).
 * ``records_per_partition``: records per input partition (default 65536).
+* ``shards``: instead, cut each file into this many equal partitions, and leave out
+  the remainder.
+
+``df.write.format("idx").mode("append").save(folder)`` writes a new folder of part
+files, each a complete IDX file for consecutive ids. ``df`` has sample_id with height,
+width and pixels, or with label, or with all four for pairs of files. Tasks write under
+temporary names outside the folder, which appears when all of them have succeeded, so
+failed and repeated tasks leave nothing in it. Ids within a partition must ascend.
+``records_per_file`` (default 16384) bounds a part. When parts are read, ids go on from
+the number in their name.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyarrow import fs as pafs
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
+from inkshard.functions.arrays import binary_matrix
 from inkshard.functions.columns import IMAGES_HEADER, IMAGES_MAGIC, LABELS_HEADER, LABELS_MAGIC
 from inkshard.session import filesystem
 
 IMAGE_SCHEMA = "path string, sample_id long, height int, width int, pixels binary"
 LABEL_SCHEMA = "path string, sample_id long, label int"
+PAIR_SCHEMA = "path string, sample_id long, height int, width int, pixels binary, label int"
 HEADER_SCHEMA = "path string, magic long, n long, height int, width int"
+READ_RECORDS = 8192
 
 
 class RecordRange(InputPartition):
@@ -48,8 +68,6 @@ def _fs(path: str):
 
 
 def _expand(spec: str) -> list[str]:
-    from pyarrow import fs as pafs
-
     out = []
     for item in [p.strip() for p in spec.split(",") if p.strip()]:
         if any(ch in item for ch in "*?["):
@@ -100,11 +118,28 @@ class IdxDataSource(DataSource):
     def schema(self) -> str:
         if self.options.get("mode", "records") == "headers":
             return HEADER_SCHEMA
-        return LABEL_SCHEMA if self.options.get("kind", "images") == "labels" else IMAGE_SCHEMA
+        return {"images": IMAGE_SCHEMA, "labels": LABEL_SCHEMA, "pairs": PAIR_SCHEMA}[self.options.get("kind", "images")]
 
     def reader(self, schema) -> DataSourceReader:
         return IdxReader(dict(self.options))
 
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        if overwrite:
+            raise ValueError("IDX folders are never overwritten; append to a new one")
+        return IdxWriter(dict(self.options), schema.names)
+
+
+def labels_of(path: str) -> str:
+    """The label file that belongs to an image file."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{name.replace('images-idx3', 'labels-idx1')}"
+
+
+def first_id(path: str) -> int:
+    """The id of a file's first record: the number in the name of a part, else 0."""
+    part = re.match(r"part-([0-9]+)-", path.rpartition("/")[2])
+    return int(part[1]) if part else 0
+
 
 class IdxReader(DataSourceReader):
     def __init__(self, options: dict):
@@ -114,6 +149,7 @@ class IdxReader(DataSourceReader):
         self.start = int(options.get("start", 0))
         self.end = int(options["end"]) if options.get("end") not in (None, "") else None
         self.step = int(options.get("records_per_partition", 65536))
+        self.shards = int(options.get("shards", 0))
         if self.start < 0 or (self.end is not None and self.end < self.start) or self.step < 1:
             raise ValueError("invalid record range or partition size")
 
@@ -121,15 +157,23 @@ class IdxReader(DataSourceReader):
         if self.mode == "headers":
             per = 256
             return [FileGroup(self.paths[i:i + per]) for i in range(0, len(self.paths), per)] or [FileGroup([])]
-        want = IMAGES_MAGIC if self.kind == "images" else LABELS_MAGIC
+        want = LABELS_MAGIC if self.kind == "labels" else IMAGES_MAGIC
         parts = []
         for path in self.paths:
             magic, n, h, w = read_header(path)
             if magic != want:
                 raise ValueError(f"{path}: not an IDX {self.kind} file")
-            lo, hi = self.start, n if self.end is None else min(self.end, n)
-            for s in range(lo, hi, self.step):
-                parts.append(RecordRange(path, s, min(hi, s + self.step), h, w))
+            if self.kind == "pairs":
+                magic, labelled, _, _ = read_header(labels_of(path))
+                if magic != LABELS_MAGIC or labelled != n:
+                    raise ValueError(f"{labels_of(path)}: not the labels of {n} images")
+            first = first_id(path)
+            lo, hi = max(0, self.start - first), n if self.end is None else min(self.end - first, n)
+            step = (hi - lo) // self.shards if self.shards else self.step
+            if self.shards and step < 1:
+                raise ValueError(f"{path}: {hi - lo} records are too few for {self.shards} shards")
+            for s in range(lo, lo + step * self.shards if self.shards else hi, step):
+                parts.append(RecordRange(path, s, min(hi, s + step), h, w))
         return parts or [RecordRange("", 0, 0, 0, 0)]
 
     def read(self, partition):
@@ -146,29 +190,107 @@ class IdxReader(DataSourceReader):
             return
         if partition.end <= partition.start:
             return
-        fs, local = _fs(partition.path)
-        batch = 8192
-        with fs.open_input_file(local) as f:
-            if self.kind == "images":
-                size = partition.height * partition.width
-                for s in range(partition.start, partition.end, batch):
-                    e = min(partition.end, s + batch)
-                    data = f.read_at(size * (e - s), IMAGES_HEADER + s * size)
-                    offsets = pa.py_buffer(np.arange(0, size * (e - s) + 1, size, dtype=np.int32).tobytes())
-                    yield pa.RecordBatch.from_pydict({
-                        "path": pa.array([partition.path] * (e - s), pa.string()),
-                        "sample_id": pa.array(np.arange(s, e, dtype=np.int64)),
-                        "height": pa.array(np.full(e - s, partition.height, dtype=np.int32)),
-                        "width": pa.array(np.full(e - s, partition.width, dtype=np.int32)),
-                        "pixels": pa.Array.from_buffers(pa.binary(), e - s, [None, offsets, pa.py_buffer(data)]),
-                    })
-            else:
-                data = f.read_at(partition.end - partition.start, LABELS_HEADER + partition.start)
-                yield pa.RecordBatch.from_pydict({
-                    "path": pa.array([partition.path] * len(data), pa.string()),
-                    "sample_id": pa.array(np.arange(partition.start, partition.end, dtype=np.int64)),
-                    "label": pa.array(np.frombuffer(data, dtype=np.uint8).astype(np.int32)),
-                })
+        images = None if self.kind == "labels" else partition.path
+        labels = {"images": None, "labels": partition.path, "pairs": labels_of(partition.path)}[self.kind]
+        files = {role: fs.open_input_file(local) for role, (fs, local) in
+                 ((role, _fs(path)) for role, path in (("images", images), ("labels", labels)) if path)}
+        size = partition.height * partition.width
+        for s in range(partition.start, partition.end, READ_RECORDS):
+            n = min(partition.end - s, READ_RECORDS)
+            columns = {"path": pa.array([partition.path] * n, pa.string()),
+                       "sample_id": pa.array(np.arange(s, s + n, dtype=np.int64) + first_id(partition.path))}
+            if images:
+                offsets = pa.py_buffer(np.arange(n + 1, dtype=np.int32) * np.int32(size))
+                data = pa.py_buffer(files["images"].read_at(size * n, IMAGES_HEADER + s * size))
+                columns["height"] = pa.array(np.full(n, partition.height, dtype=np.int32))
+                columns["width"] = pa.array(np.full(n, partition.width, dtype=np.int32))
+                columns["pixels"] = pa.Array.from_buffers(pa.binary(), n, [None, offsets, data])
+            if labels:
+                label = np.frombuffer(files["labels"].read_at(n, LABELS_HEADER + s), np.uint8).astype(np.int32)
+                if self.kind == "pairs" and (label > 9).any():
+                    raise ValueError(f"{labels}: label_out_of_range")
+                columns["label"] = pa.array(label)
+            yield pa.RecordBatch.from_pydict(columns)
+        for file in files.values():
+            file.close()
+
+
+@dataclass
+class Written(WriterCommitMessage):
+    """The part files of one task: first id, kind, records, image size and where they lie."""
+
+    parts: list[tuple[int, str, int, tuple[int, int], str]]
+
+
+class IdxWriter(DataSourceArrowWriter):
+    def __init__(self, options: dict, names: list[str]):
+        self.folder = options["path"].rstrip("/")
+        self.most = int(options.get("records_per_file", 16384))
+        self.kinds = [kind for kind, column in (("images", "pixels"), ("labels", "label")) if column in names]
+        if not self.kinds or "sample_id" not in names or self.most < 1:
+            raise ValueError("IDX files need sample_id with pixels or label, and at least one record a file")
+        fs, local = _fs(self.folder)
+        if fs.get_file_info(local).type != pafs.FileType.NotFound:
+            raise FileExistsError(f"{self.folder} already exists")
+        parent, _, name = self.folder.rpartition("/")
+        self.staging = f"{parent}/_{name}-{uuid.uuid4().hex}"
+
+    def write(self, iterator) -> Written:
+        from inkshard.sources.idx_writer import header, write_bytes
+
+        parts, held, first, size = [], [], None, 0
+
+        def flush():
+            dims = {(h, w) for b in held for h, w in zip(*(b.column(c).unique().to_pylist() for c in ("height", "width")))} if "images" in self.kinds else {(0, 0)}
+            if len(dims) > 1:
+                raise ValueError(f"records from {first} on mix image sizes")
+            dims = dims.pop()
+            for kind in self.kinds:
+                if kind == "images":
+                    data = [binary_matrix(b.column("pixels")).tobytes() for b in held]
+                    if sum(map(len, data)) != size * dims[0] * dims[1]:
+                        raise ValueError(f"records from {first} on do not hold {dims[0]} x {dims[1]} pixels")
+                else:
+                    data = [b.column("label").to_numpy().astype(np.uint8).tobytes() for b in held]
+                path = f"{self.staging}/{uuid.uuid4().hex}"
+                write_bytes(path, [header(kind, size, *dims), *data])
+                parts.append((first, kind, size, dims, path))
+
+        for batch in iterator:
+            ids = batch.column("sample_id").to_numpy()
+            at = 0
+            while at < len(ids):
+                if held and (size == self.most or ids[at] != first + size):
+                    flush()
+                    held, size = [], 0
+                if not held:
+                    first = int(ids[at])
+                jump = np.flatnonzero(np.diff(ids[at:]) != 1)
+                n = min(len(ids) - at, self.most - size, int(jump[0]) + 1 if len(jump) else len(ids))
+                held.append(batch.slice(at, n))
+                at, size = at + n, size + n
+        if held:
+            flush()
+        return Written(parts)
+
+    def commit(self, messages) -> None:
+        parts = sorted(part for m in messages if m is not None for part in m.parts)
+        for (a, kind, n, _, _), (b, other, _, _, _) in zip(parts[::len(self.kinds)], parts[len(self.kinds)::len(self.kinds)]):
+            if a + n > b:
+                self.abort(messages)
+                raise ValueError(f"record {b} was written twice")
+        fs, local = _fs(self.staging)
+        fs.create_dir(f"{local}/whole", recursive=True)
+        for first, kind, _, _, path in parts:
+            suffix = {"images": "images-idx3-ubyte", "labels": "labels-idx1-ubyte"}[kind]
+            fs.move(_fs(path)[1], f"{local}/whole/part-{first:015d}-{suffix}")
+        fs.move(f"{local}/whole", _fs(self.folder)[1])
+        fs.delete_dir(local)
+
+    def abort(self, messages) -> None:
+        fs, local = _fs(self.staging)
+        if fs.get_file_info(local).type != pafs.FileType.NotFound:
+            fs.delete_dir(local)
 
 
 def register(spark) -> None:

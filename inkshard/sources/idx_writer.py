@@ -49,19 +49,37 @@ PART_RESULT = T.StructType([
 ])
 
 
-def _write_bytes(uri: str, chunks) -> tuple[int, str]:
+def write_bytes(uri: str, chunks) -> tuple[int, str]:
+    """Write a file and return its length and MD5. It appears under its name only when
+    complete, and a repeated or parallel attempt of the same task changes nothing."""
     fs, path = filesystem(uri)
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     md5 = hashlib.md5()
     size = 0
-    with fs.open_output_stream(path) as out:
+    unfinished = unfinished_beside(fs, path)
+    with fs.open_output_stream(unfinished) as out:
         for chunk in chunks:
             out.write(chunk)
             md5.update(chunk)
             size += len(chunk)
+    finish(fs, unfinished, path)
     return size, md5.hexdigest()
 
 
+def unfinished_beside(fs, path: str) -> str:
+    """A new name in the folder of ``path``, which readers of the folder skip."""
+    folder = path.rsplit("/", 1)[0]
+    fs.create_dir(folder, recursive=True)
+    return f"{folder}/_{uuid.uuid4().hex}"
+
+
+def finish(fs, unfinished: str, path: str) -> None:
+    """Give a complete file its name, unless another attempt has written it already."""
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        fs.move(unfinished, path)
+    else:
+        fs.delete_file(unfinished)
+
+
 def _part_writer(staging: str, complete: bool, with_labels: bool, per_part: int):
     def run(batches):
         rows = {k: [] for k in PART_RESULT.names}
@@ -80,7 +98,7 @@ def _part_writer(staging: str, complete: bool, with_labels: bool, per_part: int)
             for kind, payload, head in outs:
                 uri = f"{staging}/{group}/{kind}/part-{first:015d}"
                 chunks = [head, payload] if complete else [payload]
-                size, digest = _write_bytes(uri, chunks)
+                size, digest = write_bytes(uri, chunks)
                 for k, v in zip(PART_RESULT.names, (group, kind, first, count, size, digest, uri)):
                     rows[k].append(v)
 
@@ -160,7 +178,7 @@ def _concat_writer(batches):
                                 break
                             yield b
 
-            size, digest = _write_bytes(row["target"], chunks())
+            size, digest = write_bytes(row["target"], chunks())
             out["target"].append(row["target"])
             out["length"].append(size)
             out["content_md5"].append(digest)
@@ -195,6 +213,43 @@ def concat_plan(plan: DataFrame, targets: list[str]) -> DataFrame:
     return plan.repartition(max(1, len(targets)), "target").mapInArrow(_concat_writer, CONCAT_RESULT)
 
 
+MERGED = "target string, place long, n_bytes long, content_md5 string"
+
+
+def _merged_writer(batches):
+    """Write the files whose pieces come in order. A piece's bytes are hashed as they go
+    into the file."""
+    target, out = None, None
+    for batch in batches:
+        rows = []
+        for target_of, head, place, content, skip in zip(*(batch.column(c) for c in ("target", "head", "place", "content", "skip"))):
+            if target_of.as_py() != target:
+                if out is not None:
+                    out.close()
+                    finish(fs, unfinished, path)
+                target = target_of.as_py()
+                fs, path = filesystem(target)
+                unfinished = unfinished_beside(fs, path)
+                out = fs.open_output_stream(unfinished)
+                out.write(head.as_py())
+            payload = content.as_buffer()[skip.as_py():]
+            out.write(payload)
+            rows.append((target, place.as_py(), len(payload), hashlib.md5(payload).hexdigest()))
+        if rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["target", "place", "n_bytes", "content_md5"])
+    if out is not None:
+        out.close()
+        finish(fs, unfinished, path)
+
+
+def merge_files(pieces: DataFrame, targets: int) -> DataFrame:
+    """Write files from pieces (target, head, place, content, skip): each file is its
+    head and then its pieces' content without their first ``skip`` bytes, in the order
+    of ``place``. One task writes a file while its pieces stream through, sorted on disk
+    if need be. Returns each piece's length and MD5 as it stands in the file."""
+    return pieces.repartition(max(1, targets), "target").sortWithinPartitions("target", "place").mapInArrow(_merged_writer, MERGED)
+
+
 def publish(staging: str, final: str) -> None:
     """Move a completed staging folder to its final name, which must not exist
     yet, so readers see either no parts or all of them."""
@@ -237,7 +292,7 @@ def _replica_writer(batches):
                 for _ in range(copies):
                     yield payload
 
-            size, digest = _write_bytes(target, chunks())
+            size, digest = write_bytes(target, chunks())
             out["target"].append(target)
             out["length"].append(size)
             out["content_md5"].append(digest)
