@@ -8,6 +8,8 @@ counts, rankings) is ordinary Spark aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -190,30 +192,42 @@ def _eval_all_fn(bc):
     return run
 
 
-def evaluate_all_models(images, labels, models) -> DataFrame:
-    """Every valid model on every dataset's labelled test captures of fitting
-    size, in one pass over the captures with all valid models broadcast."""
-    spark = images.sparkSession
-    valid = model_ops.valid_models(models).select("model_id", "layers", "params").collect()
-    loaded = [
-        {"model_id": int(r["model_id"]), "layers": [int(x) for x in r["layers"]],
-         "params": np.asarray(r["params"], dtype=np.float64)}
-        for r in valid
-    ]
-    if sum(m["params"].nbytes for m in loaded) > MAX_MODEL_BYTES:
-        raise model_ops.ModelError("stored models too large to broadcast together")
-    bc = spark.sparkContext.broadcast(loaded)
-    pairs = captures.pair_images_labels(images, labels).where(F.col("split") == "test").select(
-        "dataset", "height", "width", "label", "pixels"
-    )
-    parts = pairs.mapInArrow(_eval_all_fn(bc), EVAL_PARTIAL)
-    return parts.groupBy("model_id", "dataset").agg(
+def passes(sizes: list[tuple[int, int]], most: int) -> list[list[int]]:
+    """Ids in runs whose sizes (id, bytes) add up to ``most`` or less, or that hold one."""
+    out, held = [[]], 0
+    for key, size in sizes:
+        if out[-1] and held + size > most:
+            out.append([])
+            held = 0
+        out[-1].append(key)
+        held += size
+    return out
+
+
+def score_all(pairs: DataFrame, models: DataFrame) -> DataFrame:
+    """Loss and accuracy of every valid model on every ``dataset`` of labelled images
+    whose size fits it. Models are broadcast, in as many passes as their size needs."""
+    spark = pairs.sparkSession
+    valid = model_ops.valid_models(models).select("model_id", "layers", "params")
+    sizes = valid.select("model_id", 8 * F.size("params")).orderBy("model_id").collect()
+    parts = []
+    for ids in passes(sizes, MAX_MODEL_BYTES):
+        bc = spark.sparkContext.broadcast([
+            {"model_id": int(r["model_id"]), "layers": [int(x) for x in r["layers"]], "params": np.asarray(r["params"], dtype=np.float64)}
+            for r in valid.where(F.col("model_id").isin(ids)).collect()])
+        parts.append(pairs.select("dataset", "height", "width", "label", "pixels").mapInArrow(_eval_all_fn(bc), EVAL_PARTIAL))
+    return reduce(DataFrame.unionByName, parts).groupBy("model_id", "dataset").agg(
         F.sum("n").alias("n"), F.sum("loss_sum").alias("_l"), F.sum("correct").alias("_c")
     ).where(F.col("n") > 0).select(
         "model_id", "dataset", "n", (F.col("_l") / F.col("n")).alias("loss"), (F.col("_c") / F.col("n")).alias("accuracy")
     )
 
 
+def evaluate_all_models(images, labels, models) -> DataFrame:
+    """Every valid model on every dataset's labelled test captures of fitting size."""
+    return score_all(captures.pair_images_labels(images, labels).where(F.col("split") == "test"), models)
+
+
 def select_best_model(images, labels, models) -> DataFrame:
     """Per dataset the model with the lowest test loss (ties: higher accuracy,
     then smaller id) and how many models were scored."""
