@@ -10,6 +10,7 @@ whose size the vocabulary fixes, so every task holds it.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from inkshard.llm.corpus import (
 )
 from inkshard.session import read_table
 
-WORDS_CHUNK = 8 << 20
+WORDS_CHUNK = 4 << 20
 SLICE = 1 << 20
 
 
@@ -92,10 +93,10 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int], text:
                 for i, j in zip([0, *ends], ends):
                     word = whole[i:j]
                     if word not in seen:
-                        seen[word] = encoder.encode_ordinary(word.decode("utf-8"))
+                        seen[word] = array("I", encoder.encode_ordinary(word.decode("utf-8"))).tobytes()
                     ids.append(seen[word])
-                sizes = np.array([len(x) for x in ids], np.uint32)
-                yield row(None, chunk, b, sizes, np.array([i for x in ids for i in x], np.uint32))
+                sizes = np.array([len(x) // 4 for x in ids], np.uint32)
+                yield row(None, chunk, b, sizes, np.frombuffer(b"".join(ids), np.uint32))
 
     asked = each_chunk(chunks, ask, BUCKETED)
     encoded = work.store("encoded", asked.repartitionById(buckets, F.col("bucket")).mapInArrow(encode_once, PARTS))
