@@ -24,7 +24,10 @@ from inkshard.session import job_dir
 
 CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is stored, Spark deletes shuffle files that nothing needs any more and
+# hands chunks to Python a few at a time.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 PARTS = "chunk long, part binary"
 BUCKETED = "bucket int, chunk long, part binary"
 
@@ -45,8 +48,9 @@ class Workspace:
         buckets of that column, and joins on it need not shuffle them."""
         writer = df.write.option("compression", "zstd")
         table = f"{self.base.rpartition('/')[2]}_{name}".replace("-", "_")
-        before = self.spark.conf.get(CLEANUP, None)
-        self.spark.conf.set(CLEANUP, "true")
+        before = {key: self.spark.conf.get(key, None) for key in SETTINGS}
+        for key, value in SETTINGS.items():
+            self.spark.conf.set(key, value)
         try:
             if bucket_by:
                 count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,10 +58,8 @@ class Workspace:
             else:
                 writer.parquet(f"{self.base}/{name}")
         finally:
-            if before is None:
-                self.spark.conf.unset(CLEANUP)
-            else:
-                self.spark.conf.set(CLEANUP, before)
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
         return self.spark.table(table) if bucket_by else self.spark.read.schema(df.schema).parquet(f"{self.base}/{name}")
 
     def drop(self, *names: str) -> None:

@@ -33,6 +33,7 @@ SLOT_BITS = 18
 SLOT_PARTS = 16
 SMALL_BAND = 64
 SLICE = 1 << 20
+SKETCH_BITS = 1024
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -58,6 +59,24 @@ def fingerprint(shingles: np.ndarray) -> np.int64:
     return hashing.mix(np.array([np.add.reduce(hashing.mix(shingles)) + np.uint64(len(shingles))])).view(np.int64)[0]
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch in which every shingle flips one bit. Two sketches differ in as many bits
+    as the sets differ in shingles, or fewer where two of these flip the same bit."""
+    flips = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def packed_set(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each shingle, which suffice to compare two sets."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+
+
+def unpacked_set(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view("<u8").ravel()
+
+
 def block_digests(shingles: np.ndarray):
     """For each size band in which a set can meet a similar one: the digests of its
     sketch's blocks that have a bit set, their places and how many of them it needs.
@@ -139,9 +158,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pydict({
             "chunk": pa.array(np.full(len(sets), chunk)), "row": pa.array(np.arange(len(sets))),
             "doc_id": batch.column("doc_id").cast(pa.int64()), "n": pa.array([len(s) for s in sets], pa.int64()),
-            "node": pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64())})
+            "node": pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()),
+            "sketch": pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))})
 
-    nodes = work.store("nodes", each_chunk(chunks, describe, "chunk long, row long, doc_id long, n long, node long"))
+    nodes = work.store("nodes", each_chunk(chunks, describe, "chunk long, row long, doc_id long, n long, node long, sketch array<long>"))
 
     def send(chunk, batch):
         sent, seen = [], set()
@@ -190,37 +210,51 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "block long, first long, node long, n int, low long, high long"))
 
     def alike(name: str, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are similar, by exact comparison."""
-        sizes = nodes.where("node is not null").groupBy("node").agg(
-            F.first("n").alias("n"), F.min(F.struct("chunk", "row")).alias("at"))
-        size_of = lambda c: sizes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"))
-        pairs = pairs.join(size_of("a"), "a").join(size_of("b"), "b").where("5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a")
-        pairs = work.store(f"{name}_pairs", pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node").select(
-            "at.chunk", F.struct("at.row", "node").alias("part"))
+        """The pairs (a, b) whose sets are similar. Sketches rule out what differs in too
+        many bits; the others are compared exactly, where b's text lies. A set travels
+        once to every chunk that asks for it, however many pairs it is in there."""
+        known = nodes.where("node is not null").groupBy("node").agg(F.min(F.struct("chunk", "row", "n", "sketch")).alias("at"))
+        side = lambda c: known.select(F.col("node").alias(c), F.col("at").alias(f"at_{c}"))
+        bits = F.zip_with("at_a.sketch", "at_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(
+            "5 * at_a.n >= 4 * at_b.n and 5 * at_b.n >= 4 * at_a.n").where(
+            9 * F.aggregate(bits, F.lit(0), lambda x, y: x + y) <= F.col("at_a.n") + F.col("at_b.n"))
+        pairs = work.store(f"{name}_pairs", pairs.select(
+            "a", "b", F.struct("at_a.chunk", "at_a.row").alias("from"), F.struct("at_b.chunk", "at_b.row").alias("to")))
+        wanted = pairs.select("from.chunk", F.struct("from.row", F.col("a").alias("node")).alias("part")).distinct()
 
         def sets_of(chunk, batch, parts):
             if parts:
-                rows = batch.take(pa.array([p["row"] for p in parts]))
-                sets = [s.view(np.int64) for s in shingle_sets(rows)]
-                yield pa.RecordBatch.from_pydict({"node": pa.array([p["node"] for p in parts], pa.int64()),
-                                                  "shingles": pa.array(sets, pa.list_(pa.int64()))})
-
-        sets = work.store(f"{name}_sets", each_chunk(with_answers(chunks, wanted), sets_of, "node long, shingles array<long>"))
-        side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        links = pairs.join(side("a"), "a").join(side("b"), "b").where(
-            100 * common >= 80 * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
-        links = work.store(f"{name}_links", links)
-        work.drop(f"{name}_sets", f"{name}_pairs")
-        return links
+                sets = shingle_sets(batch.take(pa.array([p["row"] for p in parts])))
+                yield pa.RecordBatch.from_pydict({"a": pa.array([p["node"] for p in parts], pa.int64()),
+                                                  "shingles": pa.array([packed_set(s) for s in sets], pa.binary())})
+
+        sets = each_chunk(with_answers(chunks, wanted), sets_of, "a long, shingles binary")
+        none = lambda kind: F.lit(None).cast(kind)
+        sent = pairs.select("a", "to.chunk").distinct().join(sets, "a").select("chunk", F.struct(
+            "a", none("long").alias("b"), none("long").alias("row"), "shingles").alias("part"))
+        asked = pairs.select("to.chunk", F.struct("a", "b", "to.row", none("binary").alias("shingles")).alias("part"))
+
+        def compare(chunk, batch, parts):
+            far = {p["a"]: unpacked_set(p["shingles"]) for p in parts if p["b"] is None}
+            parts = sorted((p for p in parts if p["b"] is not None), key=lambda p: p["row"])
+            rows = sorted({p["row"] for p in parts})
+            own, found = dict(zip(rows, shingle_sets(batch.take(pa.array(rows, pa.int64()))))), []
+            for p in parts:
+                x, y = own[p["row"]] >> np.uint64(24), far[p["a"]]
+                common = int(np.isin(x, y).sum())
+                if 100 * common >= 80 * (len(x) + len(y) - common):
+                    found.append((p["a"], p["b"]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+        return work.store(f"{name}_links", each_chunk(with_answers(chunks, sent.unionByName(asked)), compare, "a long, b long"))
 
     # The first member of a block is compared with all others. What this leaves in
     # different components is then compared across them, unless the blocks before the
     # shared one already differ too often. For the first block that a similar pair
     # shares, they never do.
-    links = alike("first", shared.where("first <> node").select(
-        F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct())
+    links = alike("first", shared.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     roots = connected_components(work, "early", links)
     placed = shared.join(roots, "node", "left").select("block", "node", "n", "low", "high", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("block").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
@@ -232,7 +266,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = links.unionByName(alike("across", across))
     roots = connected_components(work, "final", links)
 
-    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = nodes.drop("sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "chunk", "row")
     groups = placed.where("root is not null").groupBy("root").agg(F.min(place).alias("least"))
     placed = placed.join(groups, "root", "left").withColumn("least", F.coalesce("least", place))
