@@ -43,6 +43,13 @@ def portable_hash(*parts) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
+def vector_problem(vector, length: int) -> Column:
+    """Why an array is not a vector of ``length`` finite numbers; null if it is one."""
+    v = col(vector)
+    return (F.when(v.isNull(), "null_vector").when(F.size(v) != length, "wrong_length")
+            .when(F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), "not_finite"))
+
+
 def normalized_split(c="split") -> Column:
     """Split name trimmed and lower-cased, as captured rows spell it many ways."""
     return F.lower(F.trim(col(c)))

@@ -97,7 +97,7 @@ def idx_folder_inventory(files: DataFrame) -> DataFrame:
         F.coalesce(F.col("copies"), F.lit(1)).cast("int").alias("copies"),
         "n_train",
         "n_test",
-        F.coalesce(F.col("any_problem") == 0, F.lit(True)).alias("ready"),
+        F.coalesce(F.col("any_problem") == 0, F.lit(False)).alias("ready"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkshard.functions.columns import IMAGES_MAGIC, LABELS_MAGIC
+from inkshard.functions.columns import IMAGES_MAGIC, LABELS_MAGIC, vector_problem
 from inkshard.operators import captures, datasets
 from inkshard.session import job_dir, qualified, read_table
 from inkshard.sources import idx, idx_writer
@@ -112,7 +112,8 @@ def write_idx_parts(spark: SparkSession, root: str, dataset: str = "postal-forms
 def embeddings_to_idx(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Quantise embedding vectors to 8x8 grey images (v*256 + 128, clamped to
     0..255) and write train (first 80% of ids) and test IDX file pairs under
-    the standard names in one folder."""
+    the standard names in one folder. Rows without 64 finite values or a digit as label
+    are skipped and stored with the reason."""
     from inkshard.operators.ranking import dense_index
 
     emb = read_table(spark, root, "embeddings")
@@ -120,19 +121,16 @@ def embeddings_to_idx(spark: SparkSession, root: str, out_dir: str | None = None
     px = F.transform("embedding", lambda v: F.least(F.lit(255), F.greatest(F.lit(0), F.floor(v.cast("double") * 256 + 128))))
     packed = F.unhex(F.concat_ws("", F.transform(px, lambda b: F.lpad(F.hex(b), 2, "0"))))
     is_train = F.col("vec_id") < F.lit(0.8) * F.lit(n)
-    # A record needs a full 64-value vector and a label that fits the label
-    # byte range 0-9; other rows are skipped, keeping vec_id order.
-    usable = emb.where(
-        (F.size("embedding") == 64) & ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v))
-        & F.col("label").between(0, 9)
-    ).select(
+    problem = F.coalesce(vector_problem("embedding", 64), F.when(~F.coalesce(F.col("label").between(0, 9), F.lit(False)), "bad_label"))
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "embeddings_to_idx", fresh=True)
+    emb.select("vec_id", problem.alias("reason")).where("reason is not null").write.parquet(f"{out_dir}/skipped")
+    usable = emb.where(problem.isNull()).select(
         F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("group"), "vec_id",
         F.lit(8).alias("height"), F.lit(8).alias("width"),
         packed.alias("pixels"), F.col("label").cast("int").alias("label"),
     )
     recs = dense_index(usable, ["group"], "vec_id").drop("vec_id")
-    sizes = {k[0]: v for k, v in _check_one_size(recs, ["group"]).items()}
-    out_dir = qualified(spark, out_dir) or job_dir(spark, "embeddings_to_idx", fresh=True)
+    sizes = {"train": (0, 8, 8), "test": (0, 8, 8)} | {k[0]: v for k, v in _check_one_size(recs, ["group"]).items()}
 
     def target_of(group, kind):
         return f"{out_dir}/{STANDARD_NAMES[(group, kind)]}"

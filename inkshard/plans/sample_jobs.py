@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkshard.functions.columns import vector_problem
 from inkshard.operators import captures
 from inkshard.plans import training
 from inkshard.plans.training import RunSpec
@@ -49,7 +50,7 @@ def train_on_captures(spark: SparkSession, root: str, dataset: str = "postal-for
 def embedding_samples(embeddings: DataFrame) -> DataFrame:
     """Stand-in samples: features = the embedding as doubles, label = index of
     the largest of its first ten values (first on ties), ids below 0.8*N for
-    training and the rest for testing. Rows without a full vector cannot be
+    training and the rest for testing. Rows without 64 finite values cannot be
     samples and are skipped; sample ids are dense ranks by vec_id within each
     split, which equal vec_id (train) and vec_id - n_train (test) when none is
     skipped."""
@@ -59,10 +60,7 @@ def embedding_samples(embeddings: DataFrame) -> DataFrame:
     is_train = F.col("vec_id") < F.lit(0.8) * F.lit(n)
     feats = F.col("embedding").cast("array<double>")
     head = F.slice(feats, 1, 10)
-    usable = embeddings.where(
-        F.col("embedding").isNotNull() & (F.size("embedding") >= 10)
-        & ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v))
-    ).select(
+    usable = embeddings.where(vector_problem("embedding", 64).isNull()).select(
         F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split"),
         "vec_id",
         (F.array_position(head, F.array_max(head)) - 1).cast("int").alias("label"),
@@ -75,7 +73,10 @@ def train_on_embeddings(spark: SparkSession, root: str, shards: int = 4, rounds:
                         lr: float = 0.05, batch_size: int = 32) -> DataFrame:
     """Shard-averaged training of a [64, 50, 10] network on stand-in samples
     built from the embeddings table, with a learnable label."""
-    samples = embedding_samples(read_table(spark, root, "embeddings")).withColumn("run", F.lit(0).cast("long"))
+    embeddings = read_table(spark, root, "embeddings")
+    skipped = embeddings.select("vec_id", vector_problem("embedding", 64).alias("reason")).where("reason is not null")
+    skipped.write.parquet(job_dir(spark, "train_on_embeddings_skipped", fresh=True))
+    samples = embedding_samples(embeddings).withColumn("run", F.lit(0).cast("long"))
     spec = RunSpec(run=0, layers=[64, 50, 10], shards=shards, seed=seed, lr=lr, batch_size=batch_size)
     result = training.fit(samples.where(F.col("split") == "train"), samples.where(F.col("split") == "test"), [spec],
                           rounds=rounds)

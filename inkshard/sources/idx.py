@@ -9,6 +9,8 @@ so no payload ever passes through the driver.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,8 @@ INT_MAX = 2**31 - 1
 # Records per Arrow batch when decoding; bounds task memory for large files.
 DECODE_BATCH = 8192
 
+# Stands for a number of copies in a file name that has more digits than any number type.
+MANY_COPIES = Decimal(10**38 - 1)
 IDX_NAME = r"-idx([13])-ubyte(-([0-9]+))?$"
 # Standard file names of a data set: training and test images and labels.
 TRAIN_IMAGES = "train-images-idx3-ubyte"
@@ -148,7 +152,7 @@ def _split_files(headers: DataFrame) -> DataFrame:
         F.regexp_extract("file_name", r"-ubyte-([0-9]+)$", 1).alias("k_text"),
     )
     parsed = parsed.where(F.col("prefix") != "").withColumn(
-        "k", F.when(F.col("k_text") != "", F.col("k_text").cast("long"))
+        "k", F.when(F.col("k_text") != "", F.coalesce(F.col("k_text").try_cast("decimal(38,0)"), F.lit(MANY_COPIES)))
     )
     # The role in the name must agree with the kind (images are idx3, labels idx1).
     parsed = parsed.where(
@@ -162,7 +166,7 @@ def _split_files(headers: DataFrame) -> DataFrame:
             F.max(F.col("k").isNull().cast("int")).alias("has_base"),
             F.min("k").alias("min_k"),
         )
-        .select("folder", F.when(F.col("has_base") == 1, F.lit(None).cast("long")).otherwise(F.col("min_k")).alias("train_k"))
+        .select("folder", F.when(F.col("has_base") == 1, F.lit(None).cast("decimal(38,0)")).otherwise(F.col("min_k")).alias("train_k"))
     )
     tagged = parsed.join(choice, "folder", "left")
     keep = ((F.col("prefix") == "t10k") & F.col("k").isNull()) | (
@@ -171,7 +175,7 @@ def _split_files(headers: DataFrame) -> DataFrame:
     return tagged.where(keep).select(
         "*",
         F.when(F.col("prefix") == "train", F.lit("train")).otherwise(F.lit("test")).alias("split"),
-        F.when(F.col("prefix") == "train", F.coalesce(F.col("train_k"), F.lit(1))).otherwise(F.lit(1)).cast("int").alias("copies"),
+        F.when(F.col("prefix") == "train", F.coalesce(F.col("train_k"), F.lit(1))).otherwise(F.lit(1)).try_cast("int").alias("copies"),
     )
 
 

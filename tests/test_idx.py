@@ -99,6 +99,19 @@ def test_missing_test_split_is_reported(spark):
         ("test", "missing", "t10k-images-idx3-ubyte")]
 
 
+def test_names_with_many_digits(spark):
+    """A made-up file name whose number of copies fits no integer type."""
+    for digits in ("9" * 20, "9" * 50):
+        extra = [(f"{FOLDER}/{name}-{digits}", data) for name, data in (("train-images-idx3-ubyte", IMAGES), ("train-labels-idx1-ubyte", LABELS))]
+        assert file_ops.validate_idx_files(good_folder(spark, extra)).count() == 0
+        assert file_ops.idx_folder_inventory(good_folder(spark, extra)).first()["copies"] == 1
+
+
+def test_folder_without_idx_files_is_not_ready(spark):
+    files = listing(spark, [("/landing/notes/README.txt", b"made up for the test")])
+    assert not file_ops.idx_folder_inventory(files).first()["ready"]
+
+
 def _root_with(spark, files):
     root = tempfile.mkdtemp(prefix="inkshard-idx-")
     files.write.parquet(os.path.join(root, "idx_files.parquet"))
