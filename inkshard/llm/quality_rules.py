@@ -92,8 +92,9 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     base_failed marks texts of under 50 words, or with over half of their words in
     repeated runs of three. Null texts count as empty. Ratios of an empty text are 0.
+    Columns of ``docs`` with one of these names give way.
     """
-    found = docs.withColumn("measured", measures(F.coalesce("text", F.lit(""))))
+    found = docs.drop("ratios", "failed", "base_failed").withColumn("measured", measures(F.coalesce("text", F.lit(""))))
     words, lines = F.col("measured.words"), F.col("measured.lines")
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     ratios = {

@@ -197,7 +197,7 @@ def test_quality_rules(spark, docs, rows):
             again += line in seen and bool(WORD.search(line))
             seen.add(line)
         expected.append((key, len(words), sum(map(len, words)), again, len(covered), len(words) < 50 or 2 * len(covered) > len(words)))
-    found = quality_rules.apply_rules(docs).select(
+    found = quality_rules.apply_rules(docs.selectExpr("*", "'own' AS failed", "1 AS measured")).where("failed is not null").select(
         "doc_id", "measured.words.n_words", "measured.words.word_chars", "measured.lines.n_dup_lines",
         "measured.words.n_repeat_words", "base_failed").collect()
     same(found, expected)
