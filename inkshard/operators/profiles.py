@@ -15,6 +15,9 @@ from inkshard.functions.arrays import binary_matrix
 from inkshard.operators import captures
 from inkshard.operators.ranking import dense_index, nearest_rank_quantiles
 
+# Distinct counts use 2 to this power of registers, a byte each.
+SKETCH_SIZE = 15
+
 PIXEL_MOMENTS = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("total", T.LongType()),
@@ -249,3 +252,24 @@ def approx_writer_heavy_hitters(images: DataFrame, min_share: float = 0.01, erro
     return merged.join(totals, "dataset").where(
         F.col("estimated_n") >= F.lit(min_share - error) * F.col("n_total")
     ).select("dataset", "writer_id", "estimated_n", "n_total")
+
+
+def capture_volume(images: DataFrame) -> DataFrame:
+    """Clean captures with their distinct writers and images: in all (level 0), by dataset
+    (1), by split (2) and by UTC month of capture (3).
+
+    One aggregate over the captures gives each month's sketches, and merging those gives
+    the levels above, so a writer found in many months counts once there. Counts of
+    captures are exact, the distinct ones estimates with a standard error of 0.6%."""
+    usable = captures.with_split(images).where(captures.well_formed())
+    clean = captures.latest_per_key(usable.withColumn("content", F.xxhash64("height", "width", "pixels")),
+                                    ["writer_id", "captured_at", "content"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros("captured_at") / 86_400_000_000).cast("int"))
+    months = clean.groupBy("dataset", "split", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("captures"), F.hll_sketch_agg("writer_id", F.lit(SKETCH_SIZE)).alias("writers"),
+        F.hll_sketch_agg("content", F.lit(SKETCH_SIZE)).alias("images"))
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c)
+    levels = months.rollup("dataset", "split", "month").agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.sum("captures").alias("captures"),
+        distinct("writers"), distinct("images"))
+    return levels.where("captures > 0").select("level", "dataset", "split", "month", "captures", "writers", "images")

@@ -171,6 +171,11 @@ def writer_volume(spark: SparkSession, root: str) -> DataFrame:
     return captures.writer_volume(_images(spark, root))
 
 
+def capture_volume_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Captures, distinct writers and distinct images, in all and by dataset, split and month."""
+    return profiles.capture_volume(_images(spark, root))
+
+
 def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return captures.label_conflicts(_labels(spark, root))
 
