@@ -5,6 +5,8 @@ the work grows with queries times vectors. Vectors travel in packed blocks: a bl
 of queries meets a block of vectors in one matrix product. The product has single
 precision and only rules out what cannot be among the best, with room for its
 rounding; what is left is scored again in double precision.
+
+``neighbour_graph`` searches large tables with less work, and may miss a few neighbours.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkshard.llm.corpus import Workspace
-from inkshard.session import read_table
 
 QUERIES = 1024
 VECTORS = 2048
@@ -132,8 +133,3 @@ def search(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 5)
     rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
-
-
-def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """The five nearest neighbours of every fiftieth embedding."""
-    return search(spark, read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
