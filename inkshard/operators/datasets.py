@@ -52,7 +52,7 @@ def _file_problem(row, kind: str):
         return row["status"]
     if row["kind"] != kind:
         return "not_idx"
-    if kind == "labels" and row["label_max"] is not None and row["label_max"] > 9:
+    if kind == "labels" and row["bad_label"]:
         return "label_out_of_range"
     return None
 
@@ -70,7 +70,7 @@ def check_folder(files: DataFrame, folder: str, copies: int = 1, splits: tuple[s
 def header_rows(files: DataFrame, paths: list[str]) -> dict:
     """Header facts of the named files, by path. The path filter reaches the
     scan, so only these files' bytes are read; one small row per file returns."""
-    headers = idx.idx_headers(files.where(F.col("path").isin(paths)))
+    headers = idx.idx_headers(files.where(F.col("path").isin(paths)), check_labels=True)
     return {r["path"]: r for r in headers.collect()}
 
 
@@ -108,7 +108,7 @@ def decode_split_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _content(files: DataFrame) -> DataFrame:
-    return idx.current_versions(files.select("path", "modified_at", "content")).select("path", "content")
+    return idx.current_files(files).select("path", "content")
 
 
 def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict | None = None) -> DataFrame:
@@ -181,7 +181,7 @@ def load_dataset(files: DataFrame, folder: str, copies: int = 1) -> DataFrame:
 
 def usable_splits(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(every usable folder split with its paths and header facts, quarantine rows)."""
-    checked = idx.validate_splits(idx.idx_headers(files))
+    checked = idx.validate_splits(idx.idx_headers(files, check_labels=True))
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "folder", "split", F.col("failing_file").alias("file_name"), "reason"
     )
@@ -215,6 +215,7 @@ def test_records(files: DataFrame, folders: DataFrame) -> DataFrame:
     )
     named = F.col("path").endswith("/" + idx.TEST_IMAGES) | F.col("path").endswith("/" + idx.TEST_LABELS)
     chosen = pairs.select(F.explode(F.array("img_path", "lab_path")).alias("path"))
-    own = files.where(named).join(chosen, "path", "left_semi")
-    headers = idx.idx_headers(own).select(F.col("path").alias("img_path"), "n", "height", "width")
-    return decode_split_pairs(_attach_content(pairs.join(headers, "img_path"), _content(own), broadcast_plan=False))
+    own = files.where(named)
+    headers = idx.idx_headers(own.join(chosen, "path", "left_semi")).select(F.col("path").alias("img_path"), "n", "height", "width")
+    content = _content(own).join(chosen, "path", "left_semi")
+    return decode_split_pairs(_attach_content(pairs.join(headers, "img_path"), content, broadcast_plan=False))

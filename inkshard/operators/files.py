@@ -1,8 +1,8 @@
 """Catalogue and validation of landed IDX files.
 
 Every function takes the raw listing (``path``, ``modified_at``, ``length``,
-``content``) and works on header facts only; payload bytes are dropped right
-after the first 16 bytes and the label range check are computed in the scan.
+``content``) and works on header facts only. Payload bytes are dropped in the scan,
+where only validation looks behind the first 16 of them, for labels out of range.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def current_idx_catalogue(files: DataFrame) -> DataFrame:
 def validate_idx_files(files: DataFrame) -> DataFrame:
     """Quarantine report: one row per folder split that cannot be trained on,
     with the first failing check and the file it concerns."""
-    checked = idx.validate_splits(idx.idx_headers(files))
+    checked = idx.validate_splits(idx.idx_headers(files, check_labels=True))
     return checked.where(F.col("reason").isNotNull()).select(
         "folder", "split", F.col("failing_file").alias("file_name"), "reason"
     )
@@ -76,7 +76,7 @@ def count_samples_from_headers(files: DataFrame) -> DataFrame:
 def idx_folder_inventory(files: DataFrame) -> DataFrame:
     """Per landing folder: files, bytes, completion marker, copies, header counts
     and whether both splits are ready for training."""
-    headers = idx.idx_headers(files)
+    headers = idx.idx_headers(files, check_labels=True)
     per_folder = headers.groupBy("folder").agg(
         F.count("*").cast("int").alias("n_files"),
         F.sum("length").alias("bytes"),
@@ -104,7 +104,7 @@ def idx_folder_inventory(files: DataFrame) -> DataFrame:
 def ready_folders(files: DataFrame) -> DataFrame:
     """Folders whose train and test splits are both usable, with their counts
     and image size."""
-    checked = idx.validate_splits(idx.idx_headers(files))
+    checked = idx.validate_splits(idx.idx_headers(files, check_labels=True))
     return checked.groupBy("folder").agg(
         F.max(F.col("reason").isNotNull().cast("int")).alias("any_problem"),
         F.max(F.when(F.col("split") == "train", F.col("img.n"))).alias("n_train"),

@@ -182,9 +182,7 @@ def enlarge_idx_dataset(spark: SparkSession, root: str, folder: str | None = Non
     plan_df = spark.createDataFrame(
         plan, "path string, target string, header_len int, head binary, magic long, n long, height int, width int, out_path string"
     ).withColumn("copies", F.lit(copies))
-    content = idx.current_versions(
-        files.where(F.col("path").isin(paths["train_images"], paths["train_labels"])).select("path", "modified_at", "content")
-    )
+    content = idx.current_files(files.where(F.col("path").isin(paths["train_images"], paths["train_labels"]))).select("path", "content")
     idx_writer.ensure_absent(p[1] for p in plan)
     src = plan_df.join(content, "path").repartition(2)
     written = {r["target"]: r for r in idx_writer.replicate_files(

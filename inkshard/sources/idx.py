@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,8 @@ from inkshard.functions.columns import (
 INT_MAX = 2**31 - 1
 # Records per Arrow batch when decoding; bounds task memory for large files.
 DECODE_BATCH = 8192
+# Most listing rows whose places are sent to every task, at some hundred bytes each.
+MOST_SENT = 200_000
 
 # Stands for a number of copies in a file name that has more digits than any number type.
 MANY_COPIES = Decimal(10**38 - 1)
@@ -42,19 +45,6 @@ TEST_IMAGES = "t10k-images-idx3-ubyte"
 TEST_LABELS = "t10k-labels-idx1-ubyte"
 
 
-@F.arrow_udf(T.IntegerType())
-def _max_byte_after_header(content: pa.Array) -> pa.Array:
-    """Largest byte after an 8-byte label header; null for null or header-only input."""
-    out = []
-    for value in content:
-        b = value.as_buffer()
-        if b is None or b.size <= LABELS_HEADER:
-            out.append(None)
-        else:
-            out.append(int(np.frombuffer(b, dtype=np.uint8, offset=LABELS_HEADER).max()))
-    return pa.array(out, type=pa.int32())
-
-
 def idx_kind(name: Column) -> Column:
     digit = F.regexp_extract(name, IDX_NAME, 1)
     return (
@@ -84,9 +74,11 @@ def header_status(kind, readable, actual_len, length, magic, n, height, width) -
     )
 
 
-def file_facts(files: DataFrame) -> DataFrame:
-    """Per listing row: header fields and checks computed from the first bytes,
-    plus the largest label byte of label files. The payload itself is dropped."""
+def file_facts(files: DataFrame, check_labels: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per listing row: header fields and checks computed from the first 16 bytes. With
+    ``check_labels``, ``bad_label`` says whether a label file holds a byte above 9; without
+    it nothing is read behind the headers, and it is null. Of the payload only columns in
+    ``keep`` stay."""
     name = file_name("path")
     kind = idx_kind(name)
     c = F.col("content")
@@ -103,13 +95,15 @@ def file_facts(files: DataFrame) -> DataFrame:
         be_u32(c, 4).alias("w1"),
         be_u32(c, 8).alias("w2"),
         be_u32(c, 12).alias("w3"),
-        _max_byte_after_header(F.when(kind == "labels", c)).alias("label_max"),
+        (F.when(kind == "labels", F.decode(F.substring(c, LABELS_HEADER + 1, INT_MAX), "ISO-8859-1").rlike(r"[^\x00-\x09]"))
+         if check_labels else F.lit(None).cast("boolean")).alias("bad_label"),
+        *keep,
     )
     is_idx = F.col("kind") != "other"
     images = F.col("kind") == "images"
     return facts.select(
         "path", "folder", "file_name", "modified_at", "length", "kind", "readable",
-        "actual_len", "label_max",
+        "actual_len", "bad_label", *keep,
         F.when(is_idx, F.col("w0")).alias("magic"),
         F.when(is_idx, F.col("w1")).alias("n"),
         F.when(images & (F.col("w2") <= INT_MAX), F.col("w2")).cast("int").alias("height"),
@@ -132,12 +126,29 @@ def current_versions(files: DataFrame) -> DataFrame:
     ).select("path", "v.*")
 
 
-def idx_headers(files: DataFrame) -> DataFrame:
+def current_files(files: DataFrame) -> DataFrame:
+    """The latest version of every path, once, with all columns.
+
+    Which rows these are is told from paths, times and the rows' places in the stored
+    listing, so file contents are not shuffled: the places go to the tasks that read the
+    listing, unless there are too many. A listing that is not read from files has no
+    places, and its rows are compared whole."""
+    try:
+        placed = files.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return current_versions(files)
+    latest = placed.groupBy("path").agg(F.max(F.struct("modified_at", "place")).alias("v")).select("v.place")
+    if files.select("path").count() <= MOST_SENT:
+        latest = F.broadcast(latest)
+    return placed.join(latest, "place", "left_semi").select(*files.columns)
+
+
+def idx_headers(files: DataFrame, check_labels: bool = False) -> DataFrame:
     """Header catalogue of every current file, without moving payloads."""
-    facts = current_versions(file_facts(files))
+    facts = current_versions(file_facts(files, check_labels))
     return facts.select(
         "path", "folder", "file_name", "modified_at", "length", "kind",
-        "magic", "n", "height", "width", "status", "label_max", "readable",
+        "magic", "n", "height", "width", "status", "bad_label", "readable",
     )
 
 
@@ -187,7 +198,7 @@ def split_pairs(headers: DataFrame) -> DataFrame:
         .select("folder", F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
     )
     files = _split_files(headers)
-    fact = F.struct("path", "file_name", "readable", "status", "magic", "n", "height", "width", "label_max", "length", "modified_at")
+    fact = F.struct("path", "file_name", "readable", "status", "magic", "n", "height", "width", "bad_label", "length", "modified_at")
     pairs = files.groupBy("folder", "split").agg(
         F.max_by(F.when(F.col("role") == "images", fact), F.when(F.col("role") == "images", F.lit(1))).alias("img"),
         F.max_by(F.when(F.col("role") == "labels", fact), F.when(F.col("role") == "labels", F.lit(1))).alias("lab"),
@@ -220,7 +231,7 @@ def split_problem(img: Column, lab: Column, split: Column) -> tuple[Column, Colu
             reason = F.when(cond, F.lit(r)) if reason is None else reason.when(cond, F.lit(r))
             name = F.when(cond, file_name) if name is None else name.when(cond, file_name)
     mismatch = img["n"] != lab["n"]
-    out_of_range = F.coalesce(lab["label_max"] > 9, F.lit(False))
+    out_of_range = F.coalesce(lab["bad_label"], F.lit(False))
     reason = reason.when(mismatch, F.lit("count_mismatch")).when(out_of_range, F.lit("label_out_of_range"))
     name = name.when(mismatch, F.lit(None).cast("string")).when(out_of_range, lab["file_name"])
     return reason, name
@@ -335,10 +346,8 @@ LABEL_RECORD = T.StructType([
 def usable_file_content(files: DataFrame, kind: str) -> DataFrame:
     """Current versions of files of one kind whose header status is ok, with
     their bytes: path, content, n, height, width."""
-    facts = file_facts(files).select("path", "modified_at", "kind", "status", "n", "height", "width")
-    current = current_versions(files.select("path", "modified_at", "content"))
-    ok = current_versions(facts).where((F.col("status") == "ok") & (F.col("kind") == kind))
-    return ok.join(current, ["path", "modified_at"]).select("path", "content", "n", "height", "width")
+    facts = file_facts(current_files(files), keep=("content",))
+    return facts.where((F.col("status") == "ok") & (F.col("kind") == kind)).select("path", "content", "n", "height", "width")
 
 
 def read_images(files: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:

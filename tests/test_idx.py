@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import struct
 import tempfile
 
 import pytest
@@ -208,3 +209,26 @@ def test_export_mixes_image_sizes_in_one_partition(spark, sf001):
             spark.conf.set("spark.sql.shuffle.partitions", before)
         found.append(sorted((r["dataset"], r["split"], r["kind"], r["content_md5"]) for r in rows))
     assert found[0] and found[0] == found[1]
+
+
+def test_contents_stay_where_they_are_read(spark, tmp_path):
+    """A file that landed twice, the later time twice in the listing, and labels in range
+    and out of range; all made up for the test."""
+    pixels = lambda *values: struct.pack(">4I", 0x803, len(values), 1, 1) + bytes(values)
+    digits = lambda *values: struct.pack(">2I", 0x801, len(values)) + bytes(values)
+    early, late = T0, T0 + dt.timedelta(days=1)
+    rows = [("/a/train-images-idx3-ubyte", early, pixels(1, 2)), ("/a/train-images-idx3-ubyte", late, pixels(3, 4, 5)),
+            ("/a/train-images-idx3-ubyte", late, pixels(3, 4, 5)), ("/a/train-labels-idx1-ubyte", early, digits(9, 0, 9)),
+            ("/b/train-labels-idx1-ubyte", early, digits(0, 10)), ("/c/train-images-idx3-ubyte", late, None)]
+    local = spark.createDataFrame([(p, t, len(c or b""), c) for p, t, c in rows], "path string, modified_at timestamp, length long, content binary")
+    local.repartition(3).write.parquet(f"{tmp_path}/files")
+    for files in (spark.read.parquet(f"{tmp_path}/files"), local):
+        found = idx.read_images(files).orderBy("sample_id").collect()
+        assert [(r.path, r.sample_id, r.pixels[0]) for r in found] == [("/a/train-images-idx3-ubyte", i, 3 + i) for i in range(3)]
+        bad = {r.path: r.bad_label for r in idx.idx_headers(files, check_labels=True).where("kind = 'labels'").collect()}
+        assert bad == {"/a/train-labels-idx1-ubyte": False, "/b/train-labels-idx1-ubyte": True}
+    stored = spark.read.parquet(f"{tmp_path}/files")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan(idx.current_files(stored)).splitlines() if "Exchange hashpartitioning" in line or "Aggregate" in line]
+    assert exchanges and not any("content" in line for line in exchanges)
+    assert not any(word in plan(idx.idx_headers(stored)) for word in ("Python", "Arrow"))
