@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 from datetime import datetime, timezone
 
 import numpy as np
@@ -257,6 +258,40 @@ def learning_rate_sweep(spark: SparkSession, root: str, folder: str | None = Non
     )
 
 
+def training_throughput(spark: SparkSession, root: str, folder: str | None = None, copies: int = 1, rounds: int = 10,
+                        seed: int = 42, shard_counts: tuple[int, ...] = (1, 2, 4)) -> DataFrame:
+    """How fast the classifier trains: the measured seconds of every round, and training
+    rows a second, for several numbers of shards.
+
+    Each number is timed twice: once reading and preparing the samples from the files in
+    every round, once holding them from the first round on, which then bears that cost.
+    A round ends when its averaged model is scored. Losses do not depend on holding."""
+    files = read_table(spark, root, "idx_files")
+    folder = folder or pick_folder(files, max(shard_counts))
+    records, layers, checked = _folder_data(files, folder, copies)
+    n, out = _n_train(checked), []
+    for shards in (s for s in shard_counts if s <= n):
+        shard = F.least(F.floor(F.col("sample_id") / (n // shards)), F.lit(shards - 1)).cast("int")
+        spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed)
+        for cached in (False, True):
+            train, test = _tagged(records, "train", [0]).repartitionById(shards, shard), _tagged(records, "test", [0])
+            if cached:
+                train, test = train.persist(), test.persist()
+            weights = None
+            for r in range(1, rounds + 1):
+                begin = time.perf_counter()
+                result = training.fit(train, test, [spec], rounds=r, start_round=r, initial=weights, counts={0: n},
+                                      placed=True, keep=False)
+                seconds, weights = time.perf_counter() - begin, result.params
+                (_, _, loss, accuracy), rows = result.history[0], n // shards * shards
+                out.append((shards, cached, r, rows, seconds, rows / seconds, loss, accuracy))
+            if cached:
+                train.unpersist()
+                test.unpersist()
+    return spark.createDataFrame(out, "shards int, cached boolean, round int, rows long, seconds double, rows_per_second double, "
+                                      "loss double, accuracy double")
+
+
 def fine_tune_model(
     spark: SparkSession,
     root: str,

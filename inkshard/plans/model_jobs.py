@@ -1,5 +1,5 @@
-"""Jobs that judge and renew capture classifiers: cross-validation over writers and
-regular retraining of every dataset's model."""
+"""Jobs that judge and renew capture classifiers: cross-validation over writers, training
+without labels that look wrong, and regular retraining of every dataset's model."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from inkshard.functions.columns import portable_hash
 from inkshard.operators import captures
 from inkshard.operators.ranking import dense_index
-from inkshard.operators.scoring import passes, score_all
+from inkshard.operators.scoring import passes, predict, score_all
 from inkshard.plans import training
 from inkshard.plans.folder_jobs import HIDDEN
 from inkshard.session import job_dir, qualified, read_table, stored
@@ -45,12 +45,9 @@ def cross_validate_by_writer(spark: SparkSession, root: str, dataset: str = "pos
     runs = [f for f in range(folds) if f in stats and others[f] >= shards]
     scores = {}
     if runs:
-        models = F.array(*(F.lit(f).cast("long") for f in runs))
-        train = rows.select("position", "label", "pixels", F.explode(F.filter(models, lambda run: run != F.col("fold"))).alias("run"))
         specs = [training.RunSpec(run=f, layers=[stats[f]["size"], *HIDDEN], shards=shards, seed=seed, lr=lr, batch_size=batch_size,
                                   meta={"dataset": dataset}) for f in runs]
-        result = training.fit(dense_index(train, ["run"], "position"), rows.withColumn("run", F.col("fold")), specs,
-                              rounds=rounds, counts={f: others[f] for f in runs})
+        result = fit_without_fold(rows, rows.withColumn("run", F.col("fold")), specs, rounds, others)
         training.write_outputs(spark, result, specs, out_dir)
         scores = {run: (loss, accuracy) for run, r, loss, accuracy in result.history if r == rounds}
     return spark.createDataFrame(
@@ -58,6 +55,63 @@ def cross_validate_by_writer(spark: SparkSession, root: str, dataset: str = "pos
          for f in range(folds)], "fold int, writers long, test_rows long, train_rows long, loss double, accuracy double")
 
 
+def fit_without_fold(rows: DataFrame, test: DataFrame | None, specs: list[training.RunSpec], rounds: int, counts: dict) -> training.FitResult:
+    """Train the model of every fold, which its run names, on the rows of all other folds,
+    in the order of their positions. ``counts`` holds the number of those rows."""
+    models = F.array(*(F.lit(s.run).cast("long") for s in specs))
+    train = rows.select("position", "label", "pixels", F.explode(F.filter(models, lambda run: run != F.col("fold"))).alias("run"))
+    return training.fit(dense_index(train, ["run"], "position"), test, specs, rounds=rounds, counts={s.run: counts[s.run] for s in specs})
+
+
+def train_on_cleaned_labels(spark: SparkSession, root: str, dataset: str = "postal-forms", folds: int = 5, shards: int = 4,
+                            rounds: int = 10, seed: int = 42, lr: float = 0.001, batch_size: int = 32,
+                            out_dir: str | None = None) -> DataFrame:
+    """Whether a classifier gets better when training labels that look wrong are left out.
+
+    Training captures are dealt to folds, and each is read by a model that was trained on
+    the other folds. Its label is suspect if that model gives another digit more than half
+    of the probability. Two models are then trained side by side, on all rows and on those
+    that are not suspect, and scored on all test captures. Suspects and the model of the
+    cleaned labels are stored in ``out_dir``."""
+    images, labels = read_table(spark, root, "digit_images"), read_table(spark, root, "digit_labels")
+    out_dir = qualified(spark, out_dir) or job_dir(spark, "train_on_cleaned_labels", fresh=True)
+    fold = F.when(F.col("split") == "train", (portable_hash(seed, "v", F.col("position")) % folds).cast("long"))
+    rows = stored(captures.pair_images_labels(images, labels).where(F.col("dataset") == dataset).select(
+        "split", "position", "image_id", "label", "pixels", "height", "width", fold.alias("fold")), f"{out_dir}/samples")
+    sizes = rows.agg(F.min(F.struct("height", "width")).alias("least"), F.max(F.struct("height", "width")).alias("most")).first()
+    if sizes["least"] != sizes["most"]:
+        raise ValueError(f"dataset {dataset!r} mixes image sizes")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    held = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    total = sum(held.values())
+    spec = lambda run: training.RunSpec(run=run, layers=[sizes["least"]["height"] * sizes["least"]["width"], *HIDDEN], shards=shards,
+                                        seed=seed, lr=lr, batch_size=batch_size, meta={"dataset": dataset})
+
+    judges = [spec(f) for f, n in sorted(held.items()) if total - n >= shards]
+    judged = train.select("position", "image_id", "label", F.lit(0).alias("digit"), F.lit(0.0).alias("probability")).where("false")
+    if judges:
+        models = fit_without_fold(train, None, judges, rounds, {f: total - n for f, n in held.items()}).params
+        for s in judges:
+            read = predict(train.where(F.col("fold") == s.run), {"layers": s.layers, "params": models[s.run]}, ["position", "image_id", "label"])
+            judged = judged.unionByName(read.select("position", "image_id", "label", F.col("prediction").alias("digit"),
+                                                    F.array_max("probability").alias("probability")))
+    suspects = stored(judged.where("digit <> label and probability > 0.5"), f"{out_dir}/suspects")
+
+    counts = {0: total, 1: total - suspects.count()}
+    finals = [spec(run) for run, n in counts.items() if n >= shards]
+    scores = {}
+    if finals:
+        kept = train.join(suspects.select("position", F.lit(True).alias("suspect")), "position", "left")
+        runs = lambda *which: F.explode(F.array(*(F.lit(run).cast("long") for run in which))).alias("run")
+        both = kept.select("position", "label", "pixels", "suspect", runs(*(s.run for s in finals))).where("run = 0 or suspect is null")
+        result = training.fit(dense_index(both, ["run"], "position"), test.select("label", "pixels", runs(*(s.run for s in finals))),
+                              finals, rounds=rounds, counts=counts)
+        training.write_outputs(spark, result, [s for s in finals if s.run == 1], out_dir)
+        scores = {run: (loss, accuracy) for run, r, loss, accuracy in result.history if r == rounds}
+    return spark.createDataFrame([(name, counts[run], *scores.get(run, (None, None))) for run, name in enumerate(("all", "cleaned"))],
+                                 "labels string, train_rows long, loss double, accuracy double")
+
+
 def refresh_dataset_models(spark: SparkSession, root: str, shards: int = 4, rounds: int = 10, seed: int = 42, lr: float = 0.001,
                            batch_size: int = 32, store_dir: str | None = None) -> DataFrame:
     """Train a new model for every capture dataset and image size, and store it if it reads

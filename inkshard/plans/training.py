@@ -321,6 +321,7 @@ def fit(
     counts: dict | None = None,
     on_shards: Callable[[int, DataFrame], None] | None = None,
     placed: bool = False,
+    keep: bool = True,
 ) -> FitResult:
     """Train every run for ``rounds`` rounds (from ``start_round``).
 
@@ -332,7 +333,8 @@ def fit(
     round is evaluated, while the next one trains, for example to record progress.
     ``on_shards(r, results)`` sees each round's shard results, with their weights,
     before the next round starts. ``placed`` says that each shard's rows lie in one
-    partition of ``train`` already, so that they need not be shuffled.
+    partition of ``train`` already, so that they need not be shuffled. Without ``keep``
+    the samples are not held between rounds, and every round computes them anew.
     """
     models = {}
     for s in specs:
@@ -346,11 +348,11 @@ def fit(
             raise TrainingError(f"run {s.run}: weights do not match layers {s.layers}")
     layers = {s.run: list(s.layers) for s in specs}
     sharded, info = shard_samples(train, specs, counts, placed)
-    sharded = sharded.persist(StorageLevel.MEMORY_AND_DISK)
+    hold = lambda rows: rows.persist(StorageLevel.MEMORY_AND_DISK) if keep else rows
+    sharded = hold(sharded)
     test_rows = None
     if test is not None:
-        test_rows = test.select("run", "label", "features" if "features" in test.columns else "pixels")
-        test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        test_rows = hold(test.select("run", "label", "features" if "features" in test.columns else "pixels"))
     history = []
 
     def evaluate(r, weights):
@@ -392,9 +394,9 @@ def fit(
             if evaluation is not None:
                 evaluation.result()
     finally:
-        sharded.unpersist()
-        if test_rows is not None:
-            test_rows.unpersist()
+        for rows in (sharded, test_rows) if keep else ():
+            if rows is not None:
+                rows.unpersist()
     return FitResult(params=models, history=history, info=info)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from conftest import rows_of
 from inkshard.plans import folder_jobs
+from inkshard.session import read_table
 
 
 def test_resumed_training_equals_uninterrupted_run(spark, sf001):
@@ -55,3 +56,14 @@ def test_shard_validation_leaves_training_as_it_is(spark, sf001):
     assert len({r["val_loss"] for r in several}) == 8
     history = spark.read.parquet(f"{out}/a/history").select("round", "loss", "accuracy").collect()
     assert rows_of(history) == rows_of(folder_jobs.train_digit_classifier(spark, sf001, rounds=2).collect())
+
+
+def test_throughput_changes_no_result(spark, sf001):
+    found = folder_jobs.training_throughput(spark, sf001, rounds=2, shard_counts=(1, 2)).collect()
+    assert [(r.shards, r.cached, r["round"]) for r in found] == [(p, c, i) for p in (1, 2) for c in (False, True) for i in (1, 2)]
+    folder = folder_jobs.pick_folder(read_table(spark, sf001, "idx_files"), 2)
+    for shards in (1, 2):
+        alone = {r["round"]: (pytest.approx(r.loss), r.accuracy) for r in folder_jobs.train_digit_classifier(
+            spark, sf001, folder, shards=shards, rounds=2).collect()}
+        assert all((r.loss, r.accuracy) == alone[r["round"]] for r in found if r.shards == shards)
+    assert all(r.seconds > 0 and r.rows_per_second == r.rows / r.seconds for r in found)

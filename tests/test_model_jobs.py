@@ -8,9 +8,11 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from inkshard.functions import mlp
 from inkshard.plans import model_jobs, training
 from inkshard.sources.attempts import subfolders
 
@@ -68,3 +70,43 @@ def test_only_better_models_are_stored(spark, root, tmp_path):
     second = {r.dataset: r for r in model_jobs.refresh_dataset_models(spark, root, rounds=1, lr=0.0001, store_dir=store).collect()}
     assert not second["forms"].replaced and second["forms"].champion_loss == pytest.approx(first["forms"].challenger_loss)
     assert {n: os.stat(f"{store}/{n}").st_mtime_ns for n in subfolders(store, "model=")} == before
+
+
+def test_labels_that_look_wrong(spark, tmp_path):
+    """Clear images made up for the test, of which every eleventh has a wrong label."""
+    rnd, images, labels = random.Random(5), [], []
+    for i in range(330):
+        digit, split = rnd.randint(0, 9), "test" if i % 5 == 4 else "train"
+        pixels = bytes(rnd.randint(0, 40) + 200 * (k // 3 == digit) for k in range(30))
+        images.append((i, "forms", split, 7 * i, 10, 3, pixels, 1, START, START))
+        labels.append((i, "forms", split, 7 * i, (digit + (i % 11 == 0)) % 10, START))
+    spark.createDataFrame(images, "image_id long, dataset string, split string, position long, height int, width int, pixels binary, "
+                          "writer_id long, captured_at timestamp, ingested_at timestamp").write.parquet(f"{tmp_path}/digit_images.parquet")
+    spark.createDataFrame(labels, "label_id long, dataset string, split string, position long, label int, labelled_at timestamp").write.parquet(
+        f"{tmp_path}/digit_labels.parquet")
+    settings = dict(rounds=8, lr=0.05, shards=2)
+    found = {r.labels: r for r in model_jobs.train_on_cleaned_labels(spark, str(tmp_path), "forms", out_dir=f"{tmp_path}/out", **settings).collect()}
+    suspects = {r.image_id: r for r in spark.read.parquet(f"{tmp_path}/out/suspects").collect()}
+    wrong = {r[0] for r in labels if r[2] == "train" and r[0] % 11 == 0}
+    assert len(wrong & set(suspects)) > 0.8 * len(wrong) and len(set(suspects) - wrong) < 10
+    assert all(suspects[i].digit == (suspects[i].label - 1) % 10 and suspects[i].position == 7 * i for i in wrong & set(suspects))
+
+    table = lambda rs: spark.createDataFrame([(0, i, r[0][4], r[1][6]) for i, r in enumerate(rs)], "run long, sample_id long, label int, pixels binary")
+    rows = list(zip(labels, images))
+    train, test = ([r for r in rows if r[0][2] == s] for s in ("train", "test"))
+    fold = lambda r: int(hashlib.md5(f"42:v:{r[0][3]}".encode()).hexdigest()[:8], 16) % 5
+    spec = training.RunSpec(run=0, layers=[30, 50, 10], shards=2, lr=0.05)
+    model = training.fit(table([r for r in train if fold(r) != 3]), None, [spec], rounds=8).params[0]
+    own = [r for r in train if fold(r) == 3]
+    read = mlp.forward(np.array([list(r[1][6]) for r in own]) / 255, mlp.unpack(model, spec.layers))[-1]
+    expected = {r[0][0] for r, p in zip(own, read) if p.max() > 0.5 and p.argmax() != r[0][4]}
+    assert expected == {r[0][0] for r in own} & set(suspects)
+    for name, rows in (("all", train), ("cleaned", [r for r in train if r[0][0] not in suspects])):
+        alone = training.fit(table(rows), table(test), [spec], rounds=8).history[-1]
+        assert (found[name].train_rows, found[name].loss, found[name].accuracy) == (len(rows), pytest.approx(alone[2]), pytest.approx(alone[3]))
+
+
+def test_few_captures_give_no_models(spark, root):
+    for dataset, n in (("tiny", 3), ("absent", 0)):
+        found = model_jobs.train_on_cleaned_labels(spark, root, dataset, rounds=1).collect()
+        assert [tuple(r) for r in found] == [("all", n, None, None), ("cleaned", n, None, None)]

@@ -106,3 +106,17 @@ def test_merged_drops(spark, sf001, tmp_path):
         assert (folder / f"{prefix}-images-idx3-ubyte").read_bytes() == idx(
             0x803, len(merged), height, width, payload=b"".join(r.pixels for r in merged))
         assert (folder / f"{prefix}-labels-idx1-ubyte").read_bytes() == idx(0x801, len(merged), payload=bytes(r.label for r in merged))
+
+
+def test_one_model_for_all_drops(spark, sf001, tmp_path):
+    found = storage_jobs.train_on_all_drops(spark, sf001, rounds=2, out_dir=str(tmp_path / "out")).collect()
+    records = idx_jobs.ingest_idx_drops(spark, sf001).groupBy("height", "width", "folder").pivot("split", ["train", "test"]).count().fillna(0).collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted(map(tuple, records))
+    sizes = {(r.height, r.width) for r in found if r.loss is not None}
+    assert sizes
+    for height, width in sizes:
+        own = [r for r in found if (r.height, r.width) == (height, width) and r.test_rows]
+        alone = storage_jobs.train_stored(spark, str(tmp_path / "out" / "merged" / f"{height}x{width}"), rounds=2).where("round = 2").first()
+        for score in ("loss", "accuracy"):
+            assert sum(r[score] * r.test_rows for r in own) / sum(r.test_rows for r in own) == pytest.approx(alone[score])
+    assert all(r.loss is None for r in found if not r.test_rows)
