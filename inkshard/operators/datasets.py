@@ -111,8 +111,9 @@ def _content(files: DataFrame) -> DataFrame:
     return idx.current_files(files).select("path", "content")
 
 
-def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict | None = None) -> DataFrame:
-    """Paired records of a folder's checked splits, by default both."""
+def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict | None = None,
+                   splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
+    """Paired records of those of a folder's ``splits`` that were checked."""
     checked = checked or check_folder(files, folder, copies)
     paths = checked["paths"]
     facts = checked["facts"]
@@ -122,11 +123,11 @@ def folder_records(files: DataFrame, folder: str, copies: int = 1, checked: dict
             (folder.rstrip("/"), split, paths[f"{split}_images"], paths[f"{split}_labels"],
              int(facts[f"{split}_images"]["n"]), int(facts[f"{split}_images"]["height"]),
              int(facts[f"{split}_images"]["width"]))
-            for split in ("train", "test") if f"{split}_images" in paths
+            for split in splits if f"{split}_images" in paths
         ],
         "folder string, split string, img_path string, lab_path string, n long, height int, width int",
     )
-    content = _content(files.where(F.col("path").isin(list(paths.values()))))
+    content = _content(files.where(F.col("path").isin([p for role, p in paths.items() if role.startswith(splits)])))
     return decode_split_pairs(_attach_content(plan, content, broadcast_plan=True))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from inkshard.functions.columns import flatten_matrix, one_hot as one_hot_column, reshape
 from inkshard.operators import scoring
 from inkshard.operators.datasets import scaled_features
-from inkshard.operators.samples import shard_of
 from inkshard.sources import idx_writer
 
 
@@ -44,24 +43,34 @@ def _dense_count(df: DataFrame) -> int:
     return n
 
 
-def replicate(df: DataFrame, copies: int) -> DataFrame:
+def replicate(df: DataFrame, copies: int, n: int | None = None) -> DataFrame:
     """``copies`` whole copies in order: output row j is input row j mod N,
-    with ``sample_id`` = copy * N + input id and ``copy`` recorded."""
+    with ``sample_id`` = copy * N + input id and ``copy`` recorded. Copies come from a
+    generator on each row, so the work spreads with the input partitions. ``n`` is the
+    number of rows if they are known to be dense; otherwise that is checked."""
     if copies < 0:
         raise ValueError("copies must not be negative")
-    n = _dense_count(df)
+    n = _dense_count(df) if n is None else n
     if copies == 0:
         return df.where(F.lit(False)).withColumn("copy", F.lit(0))
     out = df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     return out.withColumn("sample_id", F.col("copy").cast("long") * F.lit(n) + F.col("sample_id"))
 
 
-def assign_shards(df: DataFrame, num_shards: int = 4, remainder: str = "drop") -> DataFrame:
+def shard_of(sample_id, q: int, shards: int, remainder: str):
+    """Shard number of a dense id, or null for a dropped remainder row."""
+    base = F.floor(sample_id / F.lit(q)).cast("int")
+    if remainder == "last":
+        return F.least(base, F.lit(shards - 1))
+    return F.when(sample_id < F.lit(q * shards), base)
+
+
+def assign_shards(df: DataFrame, num_shards: int = 4, remainder: str = "drop", n: int | None = None) -> DataFrame:
     """Contiguous shards [s*q, (s+1)*q) with q = floor(N/P); the last N - q*P
-    rows are dropped ('drop') or join the last shard ('last')."""
+    rows are dropped ('drop') or join the last shard ('last'). ``n`` as in ``replicate``."""
     if remainder not in ("drop", "last"):
         raise ValueError(f"unknown remainder rule {remainder!r}")
-    n = _dense_count(df)
+    n = _dense_count(df) if n is None else n
     if num_shards < 1 or num_shards > n:
         raise ValueError(f"shard count {num_shards} must lie in 1..{n}")
     q = n // num_shards

@@ -1,5 +1,5 @@
-"""Operators on prepared samples with dense ids: ranges, replication and
-contiguous shards. Shard boundaries are a function of the dense sample id alone,
+"""Ranges, copies and contiguous shards of one dataset split of prepared samples,
+whose ids are dense. Shard boundaries are a function of the dense sample id alone,
 never of Spark's physical partitioning."""
 
 from __future__ import annotations
@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkshard.operators import frames
+
 
 def _split_rows(prepared: DataFrame, dataset: str, split: str) -> DataFrame:
     return prepared.where((F.col("dataset") == dataset) & (F.col("split") == split))
@@ -14,56 +16,23 @@ def _split_rows(prepared: DataFrame, dataset: str, split: str) -> DataFrame:
 
 def slice_samples(prepared: DataFrame, dataset: str, split: str, start: int, end: int | None) -> DataFrame:
     """Samples with start <= sample_id < end (ids are not rebased)."""
-    if start < 0 or (end is not None and start > end):
-        raise ValueError(f"invalid range [{start}, {end})")
-    rows = _split_rows(prepared, dataset, split).where(F.col("sample_id") >= start)
-    if end is not None:
-        rows = rows.where(F.col("sample_id") < end)
-    return rows.select("sample_id", "position", "image_id", "label", "pixels")
+    return frames.slice_samples(_split_rows(prepared, dataset, split), start, end).select(
+        "sample_id", "position", "image_id", "label", "pixels")
 
 
 def replicate(prepared: DataFrame, dataset: str, split: str, copies: int) -> DataFrame:
-    """``copies`` whole copies in order: copy c of row i gets id c*N + i, so
-    output row j is input row j mod N. Copies come from a generator on each
-    row, so the work spreads with the input partitions."""
-    if copies < 0:
-        raise ValueError("copies must not be negative")
+    """``copies`` whole copies in order, each row with the id it had before."""
     rows = _split_rows(prepared, dataset, split)
-    out_cols = "sample_id long, source_sample_id long, copy int, position long, label int, pixels binary"
-    if copies == 0:
-        return prepared.sparkSession.createDataFrame([], out_cols)
-    n = rows.count()
-    return rows.select(
-        F.col("sample_id").alias("source_sample_id"), "position", "label", "pixels",
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
-    ).select(
-        (F.col("copy").cast("long") * F.lit(n) + F.col("source_sample_id")).alias("sample_id"),
-        "source_sample_id", F.col("copy").cast("int").alias("copy"), "position", "label", "pixels",
-    )
-
-
-def shard_of(sample_id, q: int, shards: int, remainder: str):
-    """Shard number of a dense id, or null for a dropped remainder row."""
-    base = F.floor(sample_id / F.lit(q)).cast("int")
-    if remainder == "last":
-        return F.least(base, F.lit(shards - 1))
-    return F.when(sample_id < F.lit(q * shards), base)
+    return frames.replicate(rows.withColumn("source_sample_id", F.col("sample_id")), copies, rows.count()).select(
+        "sample_id", "source_sample_id", "copy", "position", "label", "pixels")
 
 
 def assign_shards(prepared: DataFrame, dataset: str, split: str = "train", shards: int = 4,
                   remainder: str = "drop") -> DataFrame:
-    """Contiguous shards [s*q, (s+1)*q) with q = floor(N/P); the remainder is
-    dropped ('drop') or added to the last shard ('last')."""
-    if remainder not in ("drop", "last"):
-        raise ValueError(f"unknown remainder rule {remainder!r}")
+    """Contiguous shards of equal size; the remainder is dropped ('drop') or added to
+    the last shard ('last')."""
     rows = _split_rows(prepared, dataset, split)
-    n = rows.count()
-    if shards < 1 or shards > n:
-        raise ValueError(f"shard count {shards} must lie in 1..{n}")
-    q = n // shards
-    return rows.select(
-        "sample_id", "position", "label", shard_of(F.col("sample_id"), q, shards, remainder).alias("shard")
-    ).where(F.col("shard").isNotNull())
+    return frames.assign_shards(rows, shards, remainder, rows.count()).select("sample_id", "position", "label", "shard")
 
 
 def shard_label_balance(prepared: DataFrame, dataset: str, shards: int = 4, num_classes: int = 10) -> DataFrame:

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkshard.functions.columns import reshape
-from inkshard.operators import captures, models as model_ops, profiles, samples, scoring
+from inkshard.operators import captures, frames, models as model_ops, profiles, samples, scoring
 from inkshard.session import job_dir, qualified, read_table, stored
 from inkshard.sources.attempts import first_committed, subfolders, write_attempt
 
@@ -78,23 +77,19 @@ def slice_samples(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET
 
 def normalize_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Every clean capture's pixels as features in [0, 1]."""
-    from inkshard.operators.datasets import scaled_features
-
     caps = captures.clean_captures(_images(spark, root))
-    return caps.select("dataset", "split", "position", "image_id", scaled_features("pixels").alias("features"))
+    return frames.normalize_pixels(caps).select("dataset", "split", "position", "image_id", "features")
 
 
 def reshape_image(spark: SparkSession, root: str) -> DataFrame:
     """Every clean capture's features as a height x width matrix."""
-    from inkshard.operators.datasets import scaled_features
-
-    caps = captures.clean_captures(_images(spark, root)).withColumn("features", scaled_features("pixels"))
-    return caps.select("dataset", "split", "position", reshape("features", "height", "width").alias("image"))
+    caps = frames.normalize_pixels(captures.clean_captures(_images(spark, root)))
+    return frames.reshape_image(caps).select("dataset", "split", "position", "image")
 
 
 def flatten_image(spark: SparkSession, root: str) -> DataFrame:
     """The reshaped matrices flattened back into feature vectors."""
-    return reshape_image(spark, root).select("dataset", "split", "position", F.flatten("image").alias("features"))
+    return frames.flatten_image(reshape_image(spark, root)).select("dataset", "split", "position", "features")
 
 
 def one_hot_labels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def pick_folder(files: DataFrame, shards: int = 1, batch: int = 32) -> str:
 
 def _folder_data(files: DataFrame, folder: str, copies: int):
     checked = datasets.check_folder(files, folder, copies)
-    records = datasets.folder_records(files, folder, copies, checked)
+    records = {split: datasets.folder_records(files, folder, copies, checked, (split,)) for split in ("train", "test")}
     facts = checked["facts"]["train_images"]
     layers = [int(facts["height"]) * int(facts["width"]), *HIDDEN]
     return records, layers, checked
@@ -73,8 +73,8 @@ def _n_train(checked: dict) -> int:
     return int(checked["facts"]["train_images"]["n"])
 
 
-def _tagged(records: DataFrame, split: str, runs: list[int]) -> DataFrame:
-    rows = records.where(F.col("split") == split).select("sample_id", "label", "pixels")
+def _tagged(records: dict[str, DataFrame], split: str, runs: list[int]) -> DataFrame:
+    rows = records[split].select("sample_id", "label", "pixels")
     if len(runs) == 1:
         return rows.withColumn("run", F.lit(runs[0]).cast("long"))
     return rows.withColumn("run", F.explode(F.array(*[F.lit(r).cast("long") for r in runs])))
@@ -180,12 +180,12 @@ def train_shard_round(
     files = read_table(spark, root, "idx_files")
     models = read_table(spark, root, "model_params")
     folder = folder or pick_folder(files, shards)
-    records, layers, _ = _folder_data(files, folder, 1)
+    records, layers, checked = _folder_data(files, folder, 1)
     model_id = model_id if model_id is not None else model_ops.pick_model(models, layers[0], HIDDEN)
     model = model_ops.load_model(models, model_id)
     model_ops.check_layers(model, layers[0], HIDDEN)
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, lr=lr, batch_size=batch_size)
-    sharded, _ = training.shard_samples(_tagged(records, "train", [0]), [spec])
+    sharded, _ = training.shard_samples(_tagged(records, "train", [0]), [spec], {0: _n_train(checked)})
     results, broadcasts = training.train_round(sharded, {0: model["params"]}, [spec], round_no)
     path = job_dir(spark, "train_shard_round", fresh=True)
     try:
@@ -204,7 +204,7 @@ def evaluate_model_on_folder(
     models = read_table(spark, root, "model_params")
     folder = folder or pick_folder(files)
     checked = datasets.check_folder(files, folder, splits=("test",))
-    records = datasets.folder_records(files, folder, checked=checked)
+    records = {"test": datasets.folder_records(files, folder, checked=checked)}
     facts = checked["facts"]["test_images"]
     layers = [int(facts["height"]) * int(facts["width"])]
     model_id = model_id if model_id is not None else model_ops.pick_model(models, layers[0], HIDDEN)
@@ -223,7 +223,8 @@ def _sweep(spark, root, folder, specs_of, label_schema, label_of, rounds=10, sha
     n_train = int(checked["facts"]["train_images"]["n"])
     specs = specs_of(layers, n_train)
     runs = [s.run for s in specs]
-    result = training.fit(_tagged(records, "train", runs), _tagged(records, "test", runs), specs, rounds=rounds)
+    result = training.fit(_tagged(records, "train", runs), _tagged(records, "test", runs), specs, rounds=rounds,
+                          counts=dict.fromkeys(runs, n_train))
     last = {run: (loss, acc) for run, r, loss, acc in result.history if r == rounds}
     rows = [label_of(s, n_train) + last[s.run] for s in specs]
     out = job_dir(spark, "sweep", fresh=True)
@@ -309,18 +310,19 @@ def fine_tune_model(
     files = read_table(spark, root, "idx_files")
     models = read_table(spark, root, "model_params")
     folder = folder or pick_folder(files, shards)
-    records, layers, _ = _folder_data(files, folder, 1)
+    records, layers, checked = _folder_data(files, folder, 1)
     model_id = model_id if model_id is not None else model_ops.pick_model(models, layers[0], HIDDEN)
     model = model_ops.load_model(models, model_id)
     model_ops.check_layers(model, layers[0], HIDDEN)
     spec = RunSpec(run=0, layers=layers, shards=shards, seed=seed, init=model["params"])
     result = training.fit(
-        _tagged(records, "train", [0]), _tagged(records, "test", [0]), [spec], rounds=rounds, report_start=True
+        _tagged(records, "train", [0]), _tagged(records, "test", [0]), [spec], rounds=rounds, report_start=True,
+        counts={0: _n_train(checked)},
     )
     out_dir = job_dir(spark, "fine_tune_model", fresh=True)
     history_path, _ = training.write_outputs(spark, result, [spec], out_dir)
     store = qualified(spark, store_dir) or job_dir(spark, "tuned_models")
-    digest = hashlib.md5(f"{model_id}:{folder}:{rounds}:{shards}:{seed}".encode()).hexdigest()
+    digest = _input_key(checked, {"model": model_id, "rounds": rounds, "shards": shards, "seed": seed})
     new_id = int(digest[:15], 16)
     write_once(spark.createDataFrame(
         [(new_id, f"{model['name']}-tuned", layers, datetime.now(timezone.utc).replace(tzinfo=None),
@@ -386,7 +388,7 @@ def resume_training_after_stop(
     if start <= last:
         training.fit(
             _tagged(records, "train", [0]), _tagged(records, "test", [0]), [spec],
-            rounds=last, start_round=start, initial=initial, on_round=record,
+            rounds=last, start_round=start, initial=initial, on_round=record, counts={0: _n_train(checked)},
         )
     done = completed_rounds(state, rounds)
     paths = [first_committed(f"{state}/round={r:05d}") for r in sorted(done)]

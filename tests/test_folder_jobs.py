@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of
+from inkshard.functions import mlp
+from inkshard.operators import datasets, models as model_ops
 from inkshard.plans import folder_jobs
 from inkshard.session import read_table
 
@@ -67,3 +72,30 @@ def test_throughput_changes_no_result(spark, sf001):
             spark, sf001, folder, shards=shards, rounds=2).collect()}
         assert all((r.loss, r.accuracy) == alone[r["round"]] for r in found if r.shards == shards)
     assert all(r.seconds > 0 and r.rows_per_second == r.rows / r.seconds for r in found)
+
+
+def test_one_round_of_every_shard_matches_numpy(spark, sf001):
+    files, models = read_table(spark, sf001, "idx_files"), read_table(spark, sf001, "model_params")
+    folder = folder_jobs.pick_folder(files, 3)
+    records = datasets.folder_records(files, folder, splits=("train",)).orderBy("sample_id").collect()
+    layers = [records[0].height * records[0].width, *folder_jobs.HIDDEN]
+    start = np.array(models.where(F.col("model_id") == model_ops.pick_model(models, layers[0], folder_jobs.HIDDEN)).first().params)
+    found = {r.shard: r for r in folder_jobs.train_shard_round(spark, sf001, folder, shards=3, round_no=2).collect()}
+    size = len(records) // 3
+    assert sorted(found) == [0, 1, 2] and {r.n for r in found.values()} == {size}
+    for shard, r in found.items():
+        order = sorted(range(shard * size, shard * size + size), key=lambda i: (hashlib.md5(f"42:s:2:{i}".encode()).hexdigest()[:8], i))
+        x = np.array([list(records[i].pixels) for i in order]) / 255
+        y, weights = np.array([records[i].label for i in order]), start.copy()
+        first, second = np.zeros(len(start)), np.zeros(len(start))
+        loss = right = 0
+        for step, at in enumerate(range(0, size, 32), 1):
+            layout = mlp.unpack(weights, layers)
+            states = mlp.forward(x[at:at + 32], layout)
+            loss += mlp.row_losses(states[-1], y[at:at + 32]).sum()
+            right += mlp.row_correct(states[-1], y[at:at + 32]).sum()
+            slope = mlp.gradients(states, layout, y[at:at + 32], 10)
+            first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
+            weights -= 0.001 * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step) * first / (np.sqrt(second) + 1e-7)
+        np.testing.assert_allclose(r.params, weights, atol=1e-9)
+        assert (r.train_loss, r.train_accuracy) == (pytest.approx(loss / size), pytest.approx(right / size))
