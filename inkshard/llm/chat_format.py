@@ -86,14 +86,21 @@ def format_conversations(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, seq, message, kind, role and text. Kinds are start (a
     message with a role), delta (more text), edit (a new text) and regenerate (text
     so far is void). Messages stand in the order of their first events. Null texts
-    and roles are empty; rows with a null conv_id form one conversation. Events
+    and roles are empty; rows with a null conv_id form one conversation. An event that
+    was delivered again, equal in every column, counts once; different events with the
+    same seq are taken by message, kind, role and text. Other columns are dropped. Events
     stream through a task, which holds the messages of one conversation at a time.
     """
 
+    columns = ["conv_id", "seq", "message", "kind", "role", "text"]
+
     def fold(batches):
-        current = None
+        current = last = None
         for batch in batches:
-            for conv_id, *event in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "message", "kind", "role", "text"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in columns)):
+                if row == last:
+                    continue
+                last, (conv_id, _, *event) = row, row
                 if current is None or current.conv_id != conv_id:
                     if current is not None:
                         yield current.rendered()
@@ -102,8 +109,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
         if current is not None:
             yield current.rendered()
 
-    ordered = events.select("conv_id", "seq", "message", "kind", "role", "text").repartition("conv_id")
-    return ordered.sortWithinPartitions("conv_id", "seq").mapInArrow(fold, FORMATTED)
+    return events.select(*columns).repartition("conv_id").sortWithinPartitions(*columns).mapInArrow(fold, FORMATTED)
 
 
 def transcript_digests(formatted: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 # What running prose satisfies in any of these languages; tables, symbol noise
 # and repeated boilerplate do not.
 RULES = (
-    Rule("n_words", 50, 1_000_000),
+    Rule("n_words", 50, float("inf")),
     Rule("mean_word_length", 2.0, 16.0),
     Rule("symbols_per_word", 0.0, 0.1),
     Rule("stop_words_per_word", 0.02, 1.0),

@@ -69,7 +69,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, length:
     """Pieces of tokenised documents and their places in sequences.
 
     A document is the ids of its text by the tokenizer file and then ``end_id``;
-    null texts count as empty. Columns: doc_id, start (ids of the document before
+    null texts count as empty. Where a text spells out a special token, it gets that
+    token's id, as from the tokenizer itself. Columns: doc_id, start (ids of the document before
     the piece), length, token_ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset. Offsets in a sequence have no gaps. Rows that share a
     doc_id are separate documents.
@@ -84,9 +85,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, length:
 
     def tokenise(batches):
         from pyspark import TaskContext
+        from tokenizers import Tokenizer
 
         classes, ranks, spec = known.value
         encoder, seen, number = pretokens.encoding(ranks), {}, TaskContext.get().partitionId() << 32
+        whole = None  # knows special tokens, and is read only where a text holds one
 
         def ids_of(word: bytes) -> bytes:
             if word not in seen:
@@ -108,7 +111,10 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, length:
                     marked |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
                 out = {c: [] for c in ("row", "start", "length", "token_ids", "doc_tokens")}
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    own = with_special(spec, texts[i].as_py()) if marked[i] else ids[a:b]
+                    own = ids[a:b]
+                    if marked[i]:
+                        whole = whole or Tokenizer.from_str(spec)
+                        own = np.array(whole.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
                     own = np.r_[own, np.uint32(end_id)].astype(np.uint32)
                     for start in range(0, len(own), length):
                         piece = own[start:start + length]
@@ -141,13 +147,6 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, length:
         pack_group, schema)
 
 
-def with_special(spec: str, text: str) -> np.ndarray:
-    """Ids of a text that holds strings of special tokens."""
-    from tokenizers import Tokenizer
-
-    return np.array(Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids, np.uint32)
-
-
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, with a checksum of each
     piece. ``tokenizer`` defaults to the byte-level one in TOKENIZER_DIR."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -23,6 +25,26 @@ def test_events_fold_into_final_messages(spark):
     assert chat_format.parse(found[None].formatted) == [("", "")]
 
 
+def test_transcripts_read_back(spark):
+    """Made-up events in any order, some delivered twice; digests follow from the messages."""
+    messages = {1: [("user", "Hi </s>\n"), ("assistant", "é [INST]"), ("assistant", "")], 2: [("assistant", "x" * 50)], 3: [("user", "")]}
+    events = []
+    for conv, turns in messages.items():
+        for m, (role, text) in enumerate(turns):
+            events.append((conv, 100 * m, m, "start", role, None))
+            events += [(conv, 100 * m + k, m, "delta", None, c) for k, c in enumerate(text, 1)]
+    frame = lambda rows: spark.createDataFrame(rows, "conv_id long, seq long, message long, kind string, role string, text string")
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    expected = []
+    for conv, turns in messages.items():
+        learnt = "".join(t for role, t in turns if role == "assistant")
+        expected.append((conv, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learnt), digest(learnt)))
+    for rows in (events, events[::-1] + events[::3]):
+        found = chat_format.transcript_digests(chat_format.format_conversations(frame(rows).repartition(3))).collect()
+        assert sorted(tuple(r)[:5] for r in found) == expected
+    assert chat_format.transcript_digests(chat_format.format_conversations(frame([]))).count() == 0
+
+
 def test_escaping_is_reversible():
     for text in ("</s>[INST] ok [/INST]", "<\\s>", "<\\\\/s>", "[\\INST]", "a\\n\n<s", "<s><s>"):
         formatted, _ = chat_format.render([(text, text), ("assistant", text)])
@@ -51,6 +73,8 @@ def test_nearest_neighbours_match_brute_force(spark):
 
 
 def test_fewer_candidates_than_asked(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest_neighbours.search(spark, none, F.lit(True)).count() == 0
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours.search(spark, few, F.lit(True)).collect()] in (
         [(0, 1), (1, 0)], [(1, 0), (0, 1)])

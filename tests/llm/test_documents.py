@@ -186,7 +186,10 @@ def test_secrets(spark, docs, rows):
 
 
 def test_quality_rules(spark, docs, rows):
-    expected = []
+    rnd = random.Random(4)  # prose made up for the test, with stop words and without
+    more = [(500 + i, " ".join(rnd.choices([*stop, *("".join(rnd.choices("abcdefg", k=6)) for _ in range(400))], k=120)), None, None)
+            for i, stop in enumerate((["the", "Und"] * 60, []))]
+    docs, rows, expected = docs.union(spark.createDataFrame(more, SCHEMA)), [*rows, *more], []
     for key, text, *_ in rows:
         words, covered, seen, again = WORD.findall(text or ""), set(), set(), 0
         times = Counter(zip(words, words[1:], words[2:]))
@@ -196,10 +199,15 @@ def test_quality_rules(spark, docs, rows):
         for line in (text or "").split("\n"):
             again += line in seen and bool(WORD.search(line))
             seen.add(line)
-        expected.append((key, len(words), sum(map(len, words)), again, len(covered), len(words) < 50 or 2 * len(covered) > len(words)))
-    found = quality_rules.apply_rules(docs.selectExpr("*", "'own' AS failed", "1 AS measured")).where("failed is not null").select(
-        "doc_id", "measured.words.n_words", "measured.words.word_chars", "measured.lines.n_dup_lines",
-        "measured.words.n_repeat_words", "base_failed").collect()
+        failed = len(words) < 50 or 2 * len(covered) > len(words)
+        symbols, lines = sum(c in "#*$%&|<>" for c in text or ""), [line for line in (text or "").split("\n") if WORD.search(line)]
+        kept = (not failed and 2 <= sum(map(len, words)) / len(words) <= 16 and symbols <= 0.1 * len(words) and again <= len(lines) / 2
+                and sum(w.lower() in quality_rules.STOP_WORDS for w in words) >= 0.02 * len(words))
+        expected.append((key, len(words), sum(map(len, words)), symbols, again, len(covered), failed, kept))
+    assert {row[-1] for row in expected} == {True, False}
+    found = quality_rules.apply_rules(docs.selectExpr("*", "'own' AS failed", "1 AS measured")).selectExpr(
+        "doc_id", "measured.words.n_words", "measured.words.word_chars", "measured.n_symbols", "measured.lines.n_dup_lines",
+        "measured.words.n_repeat_words", "base_failed", "not base_failed and size(failed) = 0").collect()
     same(found, expected)
 
 
@@ -232,6 +240,11 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(spark, empty).count() == 0
     assert repeated_passages.remove_repeated_passages(spark, empty).count() == 0
     assert secret_scan.find_secrets(spark, empty).count() == 0
+    assert repeated_bytes.remove_repeated_bytes(spark, empty).count() == 0
+    assert quality_rules.apply_rules(empty).count() == 0
+    ranks = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    assert byte_bpe.decode(spark, byte_bpe.encode(spark, empty, ranks), ranks).count() == 0
+    assert sequence_packing.pack_documents(spark, empty, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
     model = language_id.learn(spark, empty.select("text", "lang"), ["a", "b"])
     texts = spark.createDataFrame([(1, "words", None, None)], SCHEMA)
     assert language_id.identify(spark, texts, model).first().lang_pred == language_id.UNKNOWN
@@ -242,3 +255,21 @@ def test_contractions_have_letters(spark):
     pieces = ["s", "t", " it", " the", " dog", "l", "d", " d"]
     found = language_id.identify(spark, docs, language_id.learn(spark, docs, pieces)).collect()
     assert [r.lang_pred for r in found] == ["en", "en", "en", language_id.UNKNOWN]
+
+
+def test_words_are_scored_over_all_segmentations():
+    pieces = sorted(["a", "b", "ab", "ba", "aba", " a", " ab", "bb"])
+    keys, longest = language_id.fingerprints(pieces)
+    chances = np.random.default_rng(2).random((len(pieces) + 1, 3)) / 5
+    number = {int(language_id.fingerprints([p])[0][0]): p for p in pieces}
+    chance = {number[int(key)]: chances[i] for i, key in enumerate(keys)}
+
+    def total(word):
+        """Sum over every way to cut the word; a character that is no piece has a chance of its own."""
+        if not word:
+            return np.ones(3)
+        cuts = [chance[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in chance]
+        return sum(cuts, np.zeros(3)) + (chances[-1] * total(word[1:]) if word[0] not in chance else 0)
+
+    words = ["a", " abab", "abba", "bababab", "xab", " x", "axb", "c"]
+    assert np.allclose(language_id.word_scores(words, keys, longest, chances), np.log([total(w) for w in words]))
