@@ -16,21 +16,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField
 
 from inkshard.llm import hashing
 from inkshard.llm.components import connected_components
 from inkshard.llm.corpus import (
-    BUCKETED, Workspace, bucket_count, each_chunk, exchange, extend, extended, pack, scatter, slices, text_bytes,
-    unpack, with_answers,
+    BUCKETED, Workspace, answer, bucket_count, each_chunk, exchange, extend, extended, pack, scatter, slices, text_bytes,
+    unpack_columns, with_answers,
 )
 from inkshard.session import read_table
 
 WORDS = 5
-SLOT_BITS = 18
-SLOT_PARTS = 16
 SMALL_BAND = 64
 SLICE = 1 << 20
 SKETCH_BITS = 1024
@@ -54,6 +52,10 @@ def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     return out
 
 
+def sets_at(batch: pa.RecordBatch, rows: list[int]) -> list[np.ndarray]:
+    return shingle_sets(batch.take(pa.array(rows, pa.int64())))
+
+
 def fingerprint(shingles: np.ndarray) -> np.int64:
     """One number for a whole set."""
     return hashing.mix(np.array([np.add.reduce(hashing.mix(shingles)) + np.uint64(len(shingles))])).view(np.int64)[0]
@@ -61,11 +63,23 @@ def fingerprint(shingles: np.ndarray) -> np.int64:
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """A sketch in which every shingle flips one bit. Two sketches differ in as many bits
-    as the sets differ in shingles, or fewer where two of these flip the same bit."""
-    flips = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+    as the sets differ in shingles, or fewer where two of these flip the same bit. There
+    are two to four bits a shingle, so that this is seldom the case."""
+    bits = max(SKETCH_BITS, 2 << (len(shingles) - 1).bit_length()) if len(shingles) else SKETCH_BITS
+    flips = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
+def differing_bits(x: Column, y: Column) -> Column:
+    """In how many bits two sketches differ. One may be twice as wide as the other; its
+    halves on top of each other are its set's sketch of half the width."""
+    width = F.least(F.size(x), F.size(y))
+    fold = lambda s: F.when(F.size(s) > width, F.zip_with(
+        F.slice(s, 1, width), F.slice(s, width + 1, width), lambda a, b: a.bitwiseXOR(b))).otherwise(s)
+    bits = F.zip_with(fold(x), fold(y), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(bits, F.lit(0), lambda a, b: a + b)
+
+
 def packed_set(shingles: np.ndarray) -> bytes:
     """The upper 40 bits of each shingle, which suffice to compare two sets."""
     return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
@@ -96,10 +110,6 @@ def block_digests(shingles: np.ndarray):
                (n + min(most, 5 * n // 4)) // 9 + 1)
 
 
-def slot_of(digests: np.ndarray) -> np.ndarray:
-    return (digests >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def earlier_places(places: np.ndarray) -> np.ndarray:
     """For each block, the places of those before it as two words of 64 bits. Places
     beyond 128 share bits, so the bits never count more blocks than there are."""
@@ -108,35 +118,26 @@ def earlier_places(places: np.ndarray) -> np.ndarray:
     return np.bitwise_or.accumulate(bits)[:-1]
 
 
-def block_frequencies(spark: SparkSession, chunks: DataFrame) -> np.ndarray:
-    """How often digests fall into each of a fixed number of slots, over the whole
-    corpus. Any order of blocks gives right results; this one puts common ones last."""
-
-    def count(batches):
-        total = np.zeros(1 << SLOT_BITS, np.int64)
-        for rows in batches:
-            for body in rows.column("body"):
-                digests = [d for s in shingle_sets(unpack(body.as_buffer())) if len(s) for d, _, _ in block_digests(s)]
-                if digests:
-                    total += np.bincount(slot_of(np.concatenate(digests)), minlength=len(total))
-        if total.any():
-            parts = [p.tobytes() for p in np.split(total, SLOT_PARTS)]
-            yield pa.RecordBatch.from_pydict({"slots": pa.array(range(SLOT_PARTS), pa.int32()), "part": pa.array(parts)})
-
-    def add(batches):
-        total, slots = 0, None
-        for rows in batches:
-            for slots, part in zip(rows.column("slots").to_pylist(), rows.column("part").to_pylist()):
-                total = total + np.frombuffer(part, np.int64)
-        if slots is not None:
-            yield pa.RecordBatch.from_pydict({"slots": pa.array([slots], pa.int32()), "part": pa.array([total.tobytes()])})
-
-    schema = "slots int, part binary"
-    parts = chunks.mapInArrow(count, schema).repartitionById(SLOT_PARTS, F.col("slots")).mapInArrow(add, schema).collect()
-    total = np.zeros((SLOT_PARTS, (1 << SLOT_BITS) // SLOT_PARTS), np.int64)
-    for slots, part in parts:
-        total[slots] = np.frombuffer(part, np.int64)
-    return total.ravel()
+def shared_blocks(chunks: DataFrame, buckets: int) -> DataFrame:
+    """The digests of blocks that several sets have, with the number of these sets, for
+    each chunk that has them. Of ``chunks``, the rows named in their parts count."""
+
+    def offer(chunk, batch, rows):
+        digests = [d for s in sets_at(batch, rows) if len(s) for d, _, _ in block_digests(s)]
+        if digests:
+            digests = np.concatenate(digests)
+            yield from scatter(chunk, digests, buckets, digests)
+
+    def count(chunks, digests):
+        order = np.argsort(digests, kind="stable")
+        digests, chunks = digests[order], chunks[order]
+        start = np.flatnonzero(np.r_[True, digests[1:] != digests[:-1]])
+        size = np.diff(np.r_[start, len(digests)])
+        told = np.repeat(size > 1, size)
+        told[1:] &= (digests[1:] != digests[:-1]) | (chunks[1:] != chunks[:-1])
+        yield from answer(chunks[told], digests[told], np.repeat(size, size)[told].astype(np.uint32))
+
+    return exchange(each_chunk(chunks, offer, BUCKETED), buckets, (np.uint64,), count)
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -151,7 +152,6 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     work = Workspace(spark)
     buckets = bucket_count(spark, docs)
     chunks = work.store("chunks", pack(docs), bucket_by="chunk")
-    frequency = spark.sparkContext.broadcast(block_frequencies(spark, chunks))
 
     def describe(chunk, batch):
         sets = shingle_sets(batch)
@@ -163,28 +163,34 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     nodes = work.store("nodes", each_chunk(chunks, describe, "chunk long, row long, doc_id long, n long, node long, sketch array<long>"))
 
-    def send(chunk, batch):
-        sent, seen = [], set()
-        for shingles in shingle_sets(batch):
-            node = fingerprint(shingles) if len(shingles) else None
-            if node is None or node in seen:
-                continue
-            seen.add(node)
+    # Equal sets meet by their fingerprint; the first row with each stands for all.
+    chosen = with_answers(chunks, work.store("chosen", nodes.where("node is not null").groupBy("node").agg(
+        F.min(F.struct("chunk", "row")).alias("at")).select("at.chunk", F.col("at.row").alias("part"))))
+    often = work.store("often", shared_blocks(chosen, buckets))
+
+    def send(chunk, batch, rows, parts):
+        """The rarest blocks of each set, without those that no other set has."""
+        known, times = (np.concatenate(c) for c in zip(*(unpack_columns(p, np.uint64, np.uint32) for p in parts)))
+        order, sent = np.argsort(known), []
+        known, times = known[order], times[order]
+        for shingles in sets_at(batch, rows):
             for digests, places, needed in block_digests(shingles):
-                often = frequency.value[slot_of(digests)]
+                at = np.minimum(np.searchsorted(known, digests), len(known) - 1)
+                often = np.where(known[at] == digests, times[at], 1).astype(np.uint32)
                 rarest = np.lexsort((digests, often))[:needed]
-                every = lambda value, dtype: np.full(len(rarest), value, dtype)
-                sent.append((digests[rarest], every(node, np.int64), every(len(shingles), np.int32),
-                             every(-np.log(often).mean(), np.float32), *earlier_places(places[rarest]).T))
-        if sent:
-            columns = [np.concatenate(c) for c in zip(*sent)]
-            yield from scatter(chunk, columns[0], buckets, *columns)
-
-    def meet(_, keys, nodes, sizes, rarity, low, high):
+                met = often[rarest] > 1
+                every = lambda value, dtype: np.full(met.sum(), value, dtype)
+                sent.append((digests[rarest][met], often[rarest][met], every(fingerprint(shingles), np.int64),
+                             every(len(shingles), np.int32), every(-np.log(often[rarest]).mean(), np.float32),
+                             *earlier_places(places[rarest])[met].T))
+        columns = [np.concatenate(c) for c in zip(*sent)]
+        yield from scatter(chunk, columns[0], buckets, *columns)
+
+    def meet(_, keys, often, nodes, sizes, rarity, low, high):
         """Members of every block that several sets share, with the first of them: the
         one with the most common content, which edited copies are most likely similar
         to. Of blocks with the same members, the rarest counts."""
-        order = np.lexsort((nodes, rarity, keys, frequency.value[slot_of(keys)]))
+        order = np.lexsort((nodes, rarity, keys, often))
         keys, nodes, sizes, low, high = (c[order] for c in (keys, nodes, sizes, low, high))
         fresh = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])]
         keys, nodes, sizes, low, high = (c[fresh] for c in (keys, nodes, sizes, low, high))
@@ -204,9 +210,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
             "n": pa.array(sizes[members]), "low": pa.array(low[members].view(np.int64)),
             "high": pa.array(high[members].view(np.int64))})
 
-    sent = each_chunk(chunks, send, BUCKETED)
+    asked = with_answers(chosen.withColumnRenamed("parts", "rows"), often).where("parts is not null")
+    sent = each_chunk(asked, send, BUCKETED)
     shared = work.store("shared", exchange(
-        sent, buckets, (np.uint64, np.int64, np.int32, np.float32, np.uint64, np.uint64), meet,
+        sent, buckets, (np.uint64, np.uint32, np.int64, np.int32, np.float32, np.uint64, np.uint64), meet,
         "block long, first long, node long, n int, low long, high long"))
 
     def alike(name: str, pairs: DataFrame) -> DataFrame:
@@ -215,10 +222,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         once to every chunk that asks for it, however many pairs it is in there."""
         known = nodes.where("node is not null").groupBy("node").agg(F.min(F.struct("chunk", "row", "n", "sketch")).alias("at"))
         side = lambda c: known.select(F.col("node").alias(c), F.col("at").alias(f"at_{c}"))
-        bits = F.zip_with("at_a.sketch", "at_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(
             "5 * at_a.n >= 4 * at_b.n and 5 * at_b.n >= 4 * at_a.n").where(
-            9 * F.aggregate(bits, F.lit(0), lambda x, y: x + y) <= F.col("at_a.n") + F.col("at_b.n"))
+            9 * differing_bits(F.col("at_a.sketch"), F.col("at_b.sketch")) <= F.col("at_a.n") + F.col("at_b.n"))
         pairs = work.store(f"{name}_pairs", pairs.select(
             "a", "b", F.struct("at_a.chunk", "at_a.row").alias("from"), F.struct("at_b.chunk", "at_b.row").alias("to")))
         wanted = pairs.select("from.chunk", F.struct("from.row", F.col("a").alias("node")).alias("part")).distinct()

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -104,6 +105,33 @@ def test_near_duplicates_among_edited_copies(spark):
     same([(r.doc_id, r.n_shingles, r.component_id) for r in found], expected)
 
 
+def test_sketches_tell_large_sets_apart():
+    """Sets of thousands of shingles that are far from similar differ in too many bits to
+    be compared, whatever their sketches' widths."""
+    rnd = np.random.default_rng(5)
+    for n, m in ((3000, 3000), (4000, 4500)):
+        common = rnd.integers(1, 1 << 63, 7 * n // 10, np.uint64)
+        x, y = (near_duplicates.parity_sketch(np.r_[common, rnd.integers(1, 1 << 63, k - len(common), np.uint64)]) for k in (n, m))
+        narrow, wide = sorted((x, y), key=len)
+        while len(wide) > len(narrow):
+            wide = wide[:len(wide) // 2] ^ wide[len(wide) // 2:]
+        differing = int(np.bitwise_count((narrow ^ wide).view(np.uint64)).sum())
+        assert n + m < 9 * differing <= 9 * (n + m - 2 * len(common))
+
+
+def test_blocks_that_no_other_set_has_are_not_counted_as_shared(spark):
+    """Only sets with common text are told of shared blocks, however many others there are."""
+    prose = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    texts = [prose(i) for i in range(300)] + [prose(0) + " end"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    chunks = near_duplicates.pack(rows).selectExpr("*", f"sequence(0L, {len(texts) - 1}L) parts")
+    (part,) = (r.part for r in near_duplicates.shared_blocks(chunks, 1).collect())
+    digests, times = near_duplicates.unpack_columns(part, np.uint64, np.uint32)
+    own = {int(d) for s in near_duplicates.shingle_sets(pa.RecordBatch.from_pydict({"text": [texts[0]]}))
+                                    for ds, _, _ in near_duplicates.block_digests(s) for d in ds}
+    assert 0 < len(digests) and set(map(int, digests)) <= own and set(times) == {2}
+
+
 def test_repeated_bytes(spark, docs, rows):
     length, data = 400, [(r[0], (r[1] or "").encode()) for r in rows]
     times = Counter(t[i:i + length] for _, t in data for i in range(len(t) - length + 1))
