@@ -2,7 +2,7 @@
 
 Each stage works on all documents that the one before it kept, and its decisions
 take effect. ``run`` stores every stage's result and reads it back for the next, so
-a stage that is lost is repeated from the last stored one.
+a stage that is lost is repeated from the last stored one. Earlier ones are deleted.
 """
 
 from __future__ import annotations
@@ -88,4 +88,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     work, docs = Workspace(spark), read_table(spark, root, "documents")
     for number, (_, stage) in enumerate(STAGES):
         docs = work.store(f"stage{number}", stage(spark, docs, root))
+        work.drop(f"stage{number - 1}")
     return docs

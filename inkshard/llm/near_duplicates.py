@@ -216,6 +216,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         sent, buckets, (np.uint64, np.uint32, np.int64, np.int32, np.float32, np.uint64, np.uint64), meet,
         "block long, first long, node long, n int, low long, high long"))
 
+    work.drop("chosen", "often")
+
     def alike(name: str, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar. Sketches rule out what differs in too
         many bits; the others are compared exactly, where b's text lies. A set travels
