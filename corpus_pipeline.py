@@ -43,9 +43,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     model = learn_from_documents(spark, docs)
     if not model[0]:
         return docs
-    found = identify(spark, carried(docs), model)
+    found = Workspace(spark).store("identified", identify(spark, carried(docs), model))
     fits = F.lit(False)
-    for lang, least in least_fits(spark, docs, model).items():
+    for lang, least in least_fits(found.select("carried.lang", "fit")).items():
         fits = fits | ((F.col("lang_pred") == lang) & (F.col("fit") >= least))
     return restored(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE) & fits), docs.columns)
 

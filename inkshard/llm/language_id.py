@@ -23,7 +23,6 @@ from inkshard.llm.corpus import extend, extended
 from inkshard.session import read_table
 
 UNKNOWN = "und"
-TRAINING_ROWS = 20_000
 LONGEST_WORD = 32
 WORDS_AT_ONCE = 1 << 14
 SMOOTHING = 0.5
@@ -117,18 +116,10 @@ def letter_words(batch: pa.RecordBatch, classes: np.ndarray):
     return words, np.array(owner, np.int64), len(pieces), parts
 
 
-def labelled_sample(docs: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` labelled documents (text, lang) at most, chosen by a hash."""
+def learn(spark: SparkSession, docs: DataFrame, pieces: list[str]) -> tuple:
+    """Piece probabilities by language from all labelled ``docs`` (text, lang). What
+    returns to the driver is one count a piece and language."""
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, rows / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-
-
-def learn(spark: SparkSession, docs: DataFrame, pieces: list[str], rows: int = TRAINING_ROWS) -> tuple:
-    """Piece probabilities by language from labelled ``docs`` (text, lang): at most
-    about ``rows`` of them, chosen by a hash. What returns to the driver is one count
-    a piece and language."""
-    sample = labelled_sample(docs, rows)
     keys, longest = fingerprints(pieces)
     known = spark.sparkContext.broadcast((pretokens.character_classes(), keys))
 
@@ -151,7 +142,7 @@ def learn(spark: SparkSession, docs: DataFrame, pieces: list[str], rows: int = T
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([lang] * len(seen)), "piece": pa.array(seen, pa.int32()), "n": pa.array(total[seen])})
 
-    found = sample.mapInArrow(count, "lang string, piece int, n double").groupBy("lang", "piece").agg(F.sum("n")).collect()
+    found = labelled.mapInArrow(count, "lang string, piece int, n double").groupBy("lang", "piece").agg(F.sum("n")).collect()
     languages = sorted({r[0] for r in found})
     counts = np.full((len(keys) + 1, len(languages)), SMOOTHING)
     for lang, piece, n in found:
@@ -201,11 +192,11 @@ def identify(spark: SparkSession, docs: DataFrame, model: tuple) -> DataFrame:
                                          StructField("fit", DoubleType())))
 
 
-def least_fits(spark: SparkSession, docs: DataFrame, model: tuple, rows: int = TRAINING_ROWS) -> dict[str, float]:
-    """The least fit by language that a text needs to count as one of it: what all but
-    one in a thousand labelled ``docs`` reach, with some room for other kinds of text,
-    and more room where few texts show the range."""
-    fits = identify(spark, labelled_sample(docs, rows), model).where("fit is not null").groupBy("lang").agg(
+def least_fits(found: DataFrame) -> dict[str, float]:
+    """The least fit by language that a text needs to count as one of it, from all labelled
+    texts in ``found`` (lang, fit): what all but one in a thousand reach, with some room for
+    other kinds of text, and more room where few texts show the range."""
+    fits = found.where("lang is not null and fit is not null").groupBy("lang").agg(
         F.percentile_approx("fit", 0.001), F.count(F.lit(1)))
     return {lang: least - ROOM - n ** -0.5 for lang, least, n in fits.collect()}
 

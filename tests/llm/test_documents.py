@@ -278,6 +278,15 @@ def test_empty_tables(spark):
     assert language_id.identify(spark, texts, model).first().lang_pred == language_id.UNKNOWN
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    """Among very many texts in one language, the only one in another counts as well."""
+    many = spark.range(100_000).selectExpr("concat('ab ', id) text", "'en' lang")
+    few = spark.createDataFrame([(f"{c}{c} {c}", c) for c in "cdefghij"], "text string, lang string")
+    languages, _, _, chances = language_id.learn(spark, many.unionByName(few), list("abcdefghij"))
+    assert languages == sorted([*"cdefghij", "en"])
+    assert chances.shape == (11, 9)
+
+
 def test_contractions_have_letters(spark):
     docs = spark.createDataFrame([("it's the dog's", "en"), ("'s", None), ("l' d'", None), ("' 1 !", None)], "text string, lang string")
     pieces = ["s", "t", " it", " the", " dog", "l", "d", " d"]
