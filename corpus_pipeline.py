@@ -21,6 +21,7 @@ from inkshard.llm.sequence_packing import pack_documents
 from inkshard.session import read_table
 
 LEAST_SCORE = 0.5
+PASSAGE_BYTES = 200  # about 35 words
 
 
 def carried(docs: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur more than once. Characters of
+    """Cut passages of 200 bytes or more that occur more than once. Characters of
     which a cut leaves only some bytes go whole. Every document stays."""
-    found = remove_repeated_bytes(spark, carried(docs))
+    found = remove_repeated_bytes(spark, carried(docs), PASSAGE_BYTES)
     left = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
     return restored(found.withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))), docs.columns)
 

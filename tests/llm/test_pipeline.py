@@ -46,6 +46,19 @@ def test_each_stage(spark, rows):
     assert {i for i, r in clean.items() if r != before[i]} == {84} and "hunter22x" not in clean[84].text
 
 
+def test_passages_of_some_fifty_words_are_cut(spark):
+    """Texts made up for the test: two share 51 words, two others only a short phrase."""
+    rnd = random.Random(5)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(3, 7))) for _ in range(n))
+    passage, phrase = prose(51), prose(12)
+    texts = [f"{prose(150)}{i} {shared} {i}{prose(150)}" for i, shared in enumerate((passage, passage, phrase, phrase))]
+    assert len(passage) < 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(corpus_pipeline.without_repeats(spark, docs, ""))
+    assert [found[i].text for i in (0, 1)] == [t.replace(f" {passage} ", "") for t in texts[:2]]
+    assert [found[i].text for i in (2, 3)] == texts[2:]
+
+
 def test_whole_run(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
