@@ -7,9 +7,11 @@ sketches must agree on a block. Documents of like size therefore meet by the dig
 of their blocks. Each needs only its rarest blocks for this, so that passages which
 many documents share bring none together. Candidates are then compared exactly.
 
-Many documents can still share a block without being similar. The rarer blocks that
-each has before a shared one all differ, and every one takes a shingle, so a pair with
-too many of them is ruled out before it is made.
+Many documents can still share a block without being similar. All that share one are
+first compared with a single document, the block's first. Similar pairs that this does
+not connect have a member outside the first one's component, so only such members meet
+the others: once for each first document, however many blocks it stands for, and only
+if their sketches differ in few enough bits.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ WORDS = 5
 SMALL_BAND = 64
 SLICE = 1 << 20
 SKETCH_BITS = 1024
+SLOT = 512
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -110,14 +113,6 @@ def block_digests(shingles: np.ndarray):
                (n + min(most, 5 * n // 4)) // 9 + 1)
 
 
-def earlier_places(places: np.ndarray) -> np.ndarray:
-    """For each block, the places of those before it as two words of 64 bits. Places
-    beyond 128 share bits, so the bits never count more blocks than there are."""
-    bits = np.zeros((len(places) + 1, 2), np.uint64)
-    bits[np.arange(1, len(places) + 1), (places >> np.uint64(6) & np.uint64(1)).astype(np.int64)] = np.uint64(1) << (places & np.uint64(63))
-    return np.bitwise_or.accumulate(bits)[:-1]
-
-
 def shared_blocks(chunks: DataFrame, buckets: int) -> DataFrame:
     """The digests of blocks that several sets have, with the number of these sets, for
     each chunk that has them. Of ``chunks``, the rows named in their parts count."""
@@ -174,59 +169,49 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         order, sent = np.argsort(known), []
         known, times = known[order], times[order]
         for shingles in sets_at(batch, rows):
-            for digests, places, needed in block_digests(shingles):
+            for digests, _, needed in block_digests(shingles):
                 at = np.minimum(np.searchsorted(known, digests), len(known) - 1)
                 often = np.where(known[at] == digests, times[at], 1).astype(np.uint32)
                 rarest = np.lexsort((digests, often))[:needed]
                 met = often[rarest] > 1
                 every = lambda value, dtype: np.full(met.sum(), value, dtype)
-                sent.append((digests[rarest][met], often[rarest][met], every(fingerprint(shingles), np.int64),
-                             every(len(shingles), np.int32), every(-np.log(often[rarest]).mean(), np.float32),
-                             *earlier_places(places[rarest])[met].T))
+                sent.append((digests[rarest][met], every(fingerprint(shingles), np.int64),
+                             every(-np.log(often[rarest]).mean(), np.float32)))
         columns = [np.concatenate(c) for c in zip(*sent)]
         yield from scatter(chunk, columns[0], buckets, *columns)
 
-    def meet(_, keys, often, nodes, sizes, rarity, low, high):
-        """Members of every block that several sets share, with the first of them: the
-        one with the most common content, which edited copies are most likely similar
-        to. Of blocks with the same members, the rarest counts."""
-        order = np.lexsort((nodes, rarity, keys, often))
-        keys, nodes, sizes, low, high = (c[order] for c in (keys, nodes, sizes, low, high))
-        fresh = np.r_[True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])]
-        keys, nodes, sizes, low, high = (c[fresh] for c in (keys, nodes, sizes, low, high))
+    def meet(_, keys, nodes, rarity):
+        """Members of every block that several sets share, each with the block's first:
+        the one with the most common content, which edited copies are most likely
+        similar to."""
+        order = np.lexsort((nodes, rarity, keys))
+        keys, nodes = keys[order], nodes[order]
         start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        size = np.diff(np.r_[start, len(keys)])
-        start, size = start[size > 1], size[size > 1]
-        if not len(start):
-            return
-        members = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        alike = np.add.reduceat(hashing.mix(nodes[members].view(np.uint64)), np.cumsum(size) - size)
-        once = np.zeros(len(start), bool)
-        once[np.unique(alike, return_index=True)[1]] = True
-        members = members[np.repeat(once, size)]
-        yield pa.RecordBatch.from_pydict({
-            "block": pa.array(np.repeat(alike[once], size[once]).view(np.int64)),
-            "first": pa.array(np.repeat(nodes[start[once]], size[once])), "node": pa.array(nodes[members]),
-            "n": pa.array(sizes[members]), "low": pa.array(low[members].view(np.int64)),
-            "high": pa.array(high[members].view(np.int64))})
+        first = np.repeat(nodes[start], np.diff(np.r_[start, len(keys)]))
+        order = np.lexsort((nodes, first))
+        first, nodes = first[order], nodes[order]
+        told = (first != nodes) & np.r_[True, (first[1:] != first[:-1]) | (nodes[1:] != nodes[:-1])]
+        yield pa.RecordBatch.from_pydict({"first": pa.array(first[told]), "node": pa.array(nodes[told])})
 
     asked = with_answers(chosen.withColumnRenamed("parts", "rows"), often).where("parts is not null")
     sent = each_chunk(asked, send, BUCKETED)
     shared = work.store("shared", exchange(
-        sent, buckets, (np.uint64, np.uint32, np.int64, np.int32, np.float32, np.uint64, np.uint64), meet,
-        "block long, first long, node long, n int, low long, high long"))
+        sent, buckets, (np.uint64, np.int64, np.float32), meet, "first long, node long").distinct())
 
     work.drop("chosen", "often")
 
+    known = nodes.where("node is not null").groupBy("node").agg(F.min(F.struct("chunk", "row", "n", "sketch")).alias("at"))
+
+    def near(x: str, y: str) -> Column:
+        """Whether two sets may be similar, by their sizes and sketches."""
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        return (5 * n >= 4 * m) & (5 * m >= 4 * n) & (
+            9 * differing_bits(F.col(f"{x}.sketch"), F.col(f"{y}.sketch")) <= n + m)
+
     def alike(name: str, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are similar. Sketches rule out what differs in too
-        many bits; the others are compared exactly, where b's text lies. A set travels
-        once to every chunk that asks for it, however many pairs it is in there."""
-        known = nodes.where("node is not null").groupBy("node").agg(F.min(F.struct("chunk", "row", "n", "sketch")).alias("at"))
-        side = lambda c: known.select(F.col("node").alias(c), F.col("at").alias(f"at_{c}"))
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(
-            "5 * at_a.n >= 4 * at_b.n and 5 * at_b.n >= 4 * at_a.n").where(
-            9 * differing_bits(F.col("at_a.sketch"), F.col("at_b.sketch")) <= F.col("at_a.n") + F.col("at_b.n"))
+        """The pairs (a, b) whose sets are similar, of those that ``near`` leaves. They are
+        compared exactly, where b's text lies. A set travels once to every chunk that asks
+        for it, however many pairs it is in there."""
         pairs = work.store(f"{name}_pairs", pairs.select(
             "a", "b", F.struct("at_a.chunk", "at_a.row").alias("from"), F.struct("at_b.chunk", "at_b.row").alias("to")))
         wanted = pairs.select("from.chunk", F.struct("from.row", F.col("a").alias("node")).alias("part")).distinct()
@@ -258,21 +243,27 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
         return work.store(f"{name}_links", each_chunk(with_answers(chunks, sent.unionByName(asked)), compare, "a long, b long"))
 
-    # The first member of a block is compared with all others. What this leaves in
-    # different components is then compared across them, unless the blocks before the
-    # shared one already differ too often. For the first block that a similar pair
-    # shares, they never do.
-    links = alike("first", shared.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+    side = lambda c: known.select(F.col("node").alias(c), F.col("at").alias(f"at_{c}"))
+    links = alike("first", shared.toDF("a", "b").join(side("a"), "a").join(side("b"), "b").where(near("at_a", "at_b")))
     roots = connected_components(work, "early", links)
-    placed = shared.join(roots, "node", "left").select("block", "node", "n", "low", "high", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("block").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
-    placed = work.store("placed", placed.join(mixed.where("least < most and members > 2").select("block"), "block"))
-    differing = F.bit_count(F.expr("x.low | y.low")) + F.bit_count(F.expr("x.high | y.high"))
-    across = placed.alias("x").join(placed.alias("y"), "block").where("x.root < y.root").where(
-        "5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n").where(9 * differing <= F.expr("x.n + y.n")).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = links.unionByName(alike("across", across))
+
+    # Whoever is not in the first one's component meets the others that share a block
+    # with it. Large groups lie in slots, so that no task has all of one.
+    root = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    placed = shared.join(root("first"), "first", "left").join(root("node"), "node", "left").select(
+        "first", "node", F.coalesce("node_root", "node").alias("root"),
+        (F.coalesce("node_root", "node") != F.coalesce("first_root", "first")).alias("outside"))
+    groups = placed.groupBy("first").agg(F.count(F.lit(1)).alias("members"), F.bool_or("outside").alias("mixed")).where(
+        "mixed and members > 1").select("first", F.ceil(F.col("members") / SLOT).cast("int").alias("slots"))
+    placed = work.store("placed", placed.join(groups, "first").join(known, "node"))
+    outside = placed.where("outside").withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
+    others = placed.withColumn("slot", F.expr("cast(pmod(node, slots) as int)"))
+    across = outside.alias("x").join(others.alias("y"), ["first", "slot"]).where(
+        "x.root <> y.root and (x.node < y.node or not y.outside)").where(near("x.at", "y.at")).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.at").alias("at_a"), F.col("y.at").alias("at_b"))
+    links = links.unionByName(alike("across", across.dropDuplicates(["a", "b"])))
     roots = connected_components(work, "final", links)
+    work.drop("shared", "placed", "first_pairs", "first_links", "across_pairs", "across_links")
 
     placed = nodes.drop("sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "chunk", "row")

@@ -105,6 +105,26 @@ def test_near_duplicates_among_edited_copies(spark):
     same([(r.doc_id, r.n_shingles, r.component_id) for r in found], expected)
 
 
+def test_sets_meet_once_however_many_blocks_they_share(spark, monkeypatch):
+    """Copies that are too different from each other share hundreds of blocks."""
+    rnd, stored, store = random.Random(13), {}, near_duplicates.Workspace.store
+
+    def counted(work, name, df, **options):
+        table = store(work, name, df, **options)
+        stored[name] = table.count()
+        return table
+
+    prose = lambda n: ["".join(rnd.choices("abcde", k=6)) for _ in range(n)]
+    base, rows = prose(390), []
+    for edits in [5] * 40 + [11] * 20:
+        at = set(rnd.sample(range(390), edits))
+        rows.append((len(rows), " ".join(prose(1)[0] if i in at else w for i, w in enumerate(base))))
+    monkeypatch.setattr(near_duplicates.Workspace, "store", counted)
+    found = near_duplicates.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    same([(r.doc_id, r.n_shingles, r.component_id) for r in found], groups_by_force(rows)[0])
+    assert 0 < stored["placed"] <= len(rows) ** 2 / 2
+
+
 def test_sketches_tell_large_sets_apart():
     """Sets of thousands of shingles that are far from similar differ in too many bits to
     be compared, whatever their sketches' widths."""
