@@ -234,10 +234,14 @@ class IdxWriter(DataSourceArrowWriter):
             raise FileExistsError(f"{self.folder} already exists")
         parent, _, name = self.folder.rpartition("/")
         self.staging = f"{parent}/_{name}-{uuid.uuid4().hex}"
+        # Tasks never make this folder, so one that outlives a failed write cannot bring it back.
+        fs, local = _fs(self.staging)
+        fs.create_dir(f"{local}/whole", recursive=True)
 
     def write(self, iterator) -> Written:
-        from inkshard.sources.idx_writer import header, write_bytes
+        from inkshard.sources.idx_writer import header
 
+        fs, local = _fs(self.staging)
         parts, held, first, size = [], [], None, 0
 
         def flush():
@@ -252,8 +256,10 @@ class IdxWriter(DataSourceArrowWriter):
                         raise ValueError(f"records from {first} on do not hold {dims[0]} x {dims[1]} pixels")
                 else:
                     data = [b.column("label").to_numpy().astype(np.uint8).tobytes() for b in held]
-                path = f"{self.staging}/{uuid.uuid4().hex}"
-                write_bytes(path, [header(kind, size, *dims), *data])
+                path = f"{local}/{uuid.uuid4().hex}"
+                with fs.open_output_stream(path) as out:
+                    for chunk in (header(kind, size, *dims), *data):
+                        out.write(chunk)
                 parts.append((first, kind, size, dims, path))
 
         for batch in iterator:
@@ -280,17 +286,18 @@ class IdxWriter(DataSourceArrowWriter):
                 self.abort(messages)
                 raise ValueError(f"record {b} was written twice")
         fs, local = _fs(self.staging)
-        fs.create_dir(f"{local}/whole", recursive=True)
         for first, kind, _, _, path in parts:
             suffix = {"images": "images-idx3-ubyte", "labels": "labels-idx1-ubyte"}[kind]
-            fs.move(_fs(path)[1], f"{local}/whole/part-{first:015d}-{suffix}")
+            fs.move(path, f"{local}/whole/part-{first:015d}-{suffix}")
         fs.move(f"{local}/whole", _fs(self.folder)[1])
         fs.delete_dir(local)
 
     def abort(self, messages) -> None:
         fs, local = _fs(self.staging)
         if fs.get_file_info(local).type != pafs.FileType.NotFound:
-            fs.delete_dir(local)
+            # Tasks may still be adding files under the old name.
+            fs.move(local, f"{local}-failed")
+            fs.delete_dir(f"{local}-failed")
 
 
 def register(spark) -> None:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,28 @@ def test_failed_write_leaves_nothing(spark, images, tmp_path):
         assert os.listdir(tmp_path) == []
 
 
+def test_task_that_outlives_a_failed_write_leaves_nothing(tmp_path):
+    writer = idx_files.IdxWriter({"path": f"{tmp_path}/set"}, ["sample_id", "label"])
+    rows = pa.RecordBatch.from_pydict({"sample_id": pa.array([0, 1]), "label": pa.array([3, 4])})
+
+    def late():
+        yield rows
+        writer.abort([])
+
+    with pytest.raises(FileNotFoundError):
+        writer.write(late())
+    assert os.listdir(tmp_path) == []
+
+
+def test_failure_before_the_writing_stage_leaves_nothing(spark, images, tmp_path):
+    idx_files.register(spark)
+    broken = images.withColumn("label", F.when(F.col("sample_id") == 499, F.raise_error(F.lit("made-up failure")))
+                               .otherwise(F.col("label")).cast("int")).repartition(4, "label").sortWithinPartitions("sample_id")
+    with pytest.raises(Exception, match="made-up failure"):
+        broken.write.format("idx").mode("append").save(f"{tmp_path}/set")
+    assert os.listdir(tmp_path) == []
+
+
 def test_training_from_files_equals_training_on_the_folder(spark, sf001, tmp_path):
     expected = {r["round"]: (r.loss, r.accuracy) for r in folder_jobs.train_digit_classifier(spark, sf001, rounds=3).collect()}
     found = storage_jobs.train_from_idx_storage(spark, sf001, copies=1, rounds=3, storage=str(tmp_path)).collect()
